@@ -24,10 +24,15 @@ DOC_TYPE = "wait-statistics"
 ID_CHUNK = 1 << 20
 
 
+def is_cursor_row(key: str = CURSOR_KEY, sub_key: str = CURSOR_SUB_KEY):
+    """Condition on settings rows that hold the export cursor (names compared by name_key)."""
+    return ((name_key("key_name") == F.lit(key.lower().rstrip(" ")))
+            & (name_key("sub_key_name") == F.lit(sub_key.lower().rstrip(" "))))
+
+
 def cursor_rows(meta: DataFrame, key: str = CURSOR_KEY, sub_key: str = CURSOR_SUB_KEY) -> DataFrame:
-    """Settings rows that hold the export cursor (names compared by name_key)."""
-    return meta.where((name_key("key_name") == F.lit(key.lower().rstrip(" ")))
-                      & (name_key("sub_key_name") == F.lit(sub_key.lower().rstrip(" "))))
+    """Settings rows that hold the export cursor."""
+    return meta.where(is_cursor_row(key, sub_key))
 
 
 def export_cursor(meta: DataFrame, key: str = CURSOR_KEY, sub_key: str = CURSOR_SUB_KEY) -> DataFrame:

@@ -64,6 +64,13 @@ CONFIG_HISTORY = StructType([
     StructField("alert_sent", BooleanType()),
 ])
 
+# Acknowledgement log of sent change reports.
+ACKS = StructType([
+    StructField("object_id", StringType()),
+    StructField("through_version", LongType()),
+    StructField("acked_at", TimestampType()),
+])
+
 TABLES = {
     "wait_samples": WAIT_SAMPLES,
     "server_deltas": SERVER_DELTAS,

@@ -1,0 +1,23 @@
+"""DuckDB SQL that states independently what some jobs return.
+
+Each ``<job>.sql`` file in this folder is a query over the fleet tables,
+registered as views under their table names.  The tests compare each job with
+its SQL; ``{ignored_wait_types}`` stands for the ignored wait-type list.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+from fleetlens.functions.waits import IGNORED_WAIT_TYPES
+
+_HERE = Path(__file__).parent
+
+
+def render(text: str) -> str:
+    ignored = ", ".join("'" + w + "'" for w in IGNORED_WAIT_TYPES)
+    return text.replace("{ignored_wait_types}", ignored)
+
+
+def oracle_queries() -> dict[str, str]:
+    return {p.stem: render(p.read_text()) for p in sorted(_HERE.glob("*.sql"))}
