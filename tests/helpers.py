@@ -25,8 +25,10 @@ def _norm(v):
     import pandas as pd
     if v is None:
         return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return float(f"{v:.9g}")
     if v is pd.NaT:
         return None
     if isinstance(v, pd.Timestamp):
