@@ -80,3 +80,12 @@ TABLES = {
     "config_polls": CONFIG_POLLS,
     "config_history": CONFIG_HISTORY,
 }
+
+
+def with_field(schema: StructType, name: str, type_name: str) -> StructType:
+    """A copy of ``schema`` with one more field (the original is left unchanged)."""
+    return StructType(list(schema.fields) + [StructField(name, _parse_type(type_name))])
+
+
+def _parse_type(type_name: str):
+    return StructType.fromDDL(f"x {type_name}").fields[0].dataType

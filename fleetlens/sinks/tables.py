@@ -28,8 +28,10 @@ from fleetlens.schemas import WAIT_DELTAS
 DELTA_KEY = ["server_name", "collect_time", "wait_type"]
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType, partition_cols=()) -> DataFrame:
-    """The table at ``path``, or an empty frame when it does not exist yet."""
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path`` (StructType or DDL schema), or an empty frame when it does not exist yet."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except AnalysisException:

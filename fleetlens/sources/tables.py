@@ -14,3 +14,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(TABLES[name]).format(fmt).load(table_path(data_dir, name))
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A path the file stream source accepts for table ``name``: a glob that matches the
+    table whether it is one file or a folder of files."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
