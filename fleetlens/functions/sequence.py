@@ -44,10 +44,18 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence, bucket:
         d = d.withColumn("_in_next", F.lead(payload).over(w))
 
     aggs = []
-    if prev:
-        aggs.append(F.max_by(payload, order_key).alias("_last"))
-    if nxt:
-        aggs.append(F.min_by(payload, order_key).alias("_first"))
+    if list(carry) == list(order) and len(carry) == 1:
+        # Carrying the sort column itself: plain min/max keep a hash aggregation.
+        c = carry[0]
+        if prev:
+            aggs.append(F.struct(F.max(c).alias(c)).alias("_last"))
+        if nxt:
+            aggs.append(F.struct(F.min(c).alias(c)).alias("_first"))
+    else:
+        if prev:
+            aggs.append(F.max_by(payload, order_key).alias("_last"))
+        if nxt:
+            aggs.append(F.min_by(payload, order_key).alias("_first"))
     edges = df.withColumn(b, bucket).groupBy(*keys, b).agg(*aggs)
     wb = Window.partitionBy(*keys).orderBy(b)
     sel = [*keys, b]

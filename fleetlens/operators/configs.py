@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.json_leaves import json_leaves, json_problem
 from fleetlens.functions.names import name_key
+from fleetlens.functions.partitions import spread
 from fleetlens.functions.sequence import with_neighbours, with_running_count
 
 TAG_SCHEMA = "array<struct<Key:string,Value:string>>"
@@ -29,7 +30,7 @@ POLL_COLS = ["poll_id", "object_kind", "observed_at"]
 
 def checked_polls(polls: DataFrame) -> DataFrame:
     """Polls with ``problem``: null when usable, else the reason it is rejected."""
-    return polls.withColumn("problem", json_problem("payload"))
+    return spread(polls).withColumn("problem", json_problem("payload"))
 
 
 def rejected_config_polls(polls: DataFrame) -> DataFrame:
