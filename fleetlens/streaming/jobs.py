@@ -37,6 +37,8 @@ EXPORTED = "id long, batch_no long, index_line string, record_line string"
 SERIES = ("bucket_start timestamp, cluster_group string, wait_type string, wait_sec decimal(26,2), "
           "wait_count long, gen long")
 TICK_GENERATIONS = "server_name string, collect_time timestamp, gen long"
+TICKS = "server_name string, collect_time timestamp"
+PROGRESS = "batch_id long, last_id long"
 SAMPLE_KEY = ["server_name", "collect_time", "wait_type"]
 
 
@@ -48,51 +50,64 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger=None, output_mode:
 
 # Counter deltas -----------------------------------------------------------------
 
+def _dates(df: DataFrame) -> list:
+    """Distinct collect dates of a micro-batch (a handful), for partition pruning."""
+    return [r[0] for r in df.select(F.to_date("collect_time")).distinct().collect()]
+
+
 def stream_counter_deltas(spark: SparkSession, samples_path: str, root: str, trigger=None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuous counter-delta capture.  Returns the significant deltas produced so far.
 
     Every batch stores its samples (exact repeats skipped, null-counter rows also
-    quarantined) and recomputes the deltas of the ticks it brought and of the tick
-    that follows each of them, since a late tick changes its successor's baseline.
-    Each recomputed tick's rows are written as a new generation, and the result is
-    the newest generation of every tick, so late or hours-late ticks end up compared
-    with the latest earlier tick of their server whatever the batch split.
+    quarantined) and adds its ticks to a tick index.  It then recomputes the ticks it
+    brought and the tick that follows each of them, since a late tick changes its
+    successor's baseline.  Neighbours come from the tick index, which is about one row
+    per 350 samples; sample rows are read only for the ticks involved, pruned to their
+    dates.  Each recomputed tick's rows are written as a new generation, and the
+    result is the newest generation of every tick, so late or hours-late ticks end up
+    compared with the latest earlier tick of their server whatever the batch split.
     """
-    store, out, marks, quarantine = (f"{root}/samples", f"{root}/deltas", f"{root}/ticks", f"{root}/quarantine")
+    store, index = f"{root}/samples", f"{root}/tick_index"
+    out, marks, quarantine = f"{root}/deltas", f"{root}/ticks", f"{root}/quarantine"
+    tick_cols = ["server_name", "collect_time"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(SAMPLE_KEY).withColumn("collect_date", F.to_date("collect_time"))
         rows.where(F.col("wait_time_ms").isNull() | F.col("waiting_tasks_count").isNull()) \
-            .write.mode("append").parquet(quarantine)
-        existing = read_or_empty(spark, store, WAIT_SAMPLES).select(*SAMPLE_KEY)
+            .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        dates = _dates(batch)
+        if not dates:
+            return
+        existing = (read_or_empty(spark, store, with_field(WAIT_SAMPLES, "collect_date", "date"))
+                    .where(F.col("collect_date").isin(dates)).select(*SAMPLE_KEY))
         rows.join(existing, SAMPLE_KEY, "left_anti").write.mode("append").partitionBy("collect_date").parquet(store)
+        new_ticks = batch.select(*tick_cols).distinct()
+        known = read_or_empty(spark, index, TICKS)
+        new_ticks.join(known, tick_cols, "left_anti").write.mode("append").parquet(index)
 
-        new_ticks = batch.select("server_name", "collect_time").distinct()
         servers = new_ticks.select("server_name").distinct()
-        all_rows = spark.read.schema(WAIT_SAMPLES).parquet(store).join(servers, "server_name", "left_semi")
-        paired = counters.pair_ticks(all_rows)
-        touched = paired.join(new_ticks, ["server_name", "collect_time"], "left_semi")
-        affected = (touched.select("server_name", "collect_time")
+        paired = counters.pair_ticks(read_or_empty(spark, index, TICKS).join(servers, "server_name", "left_semi"))
+        touched = paired.join(new_ticks, tick_cols, "left_semi")
+        affected = (touched.select(*tick_cols)
                     .unionByName(touched.where(F.col("next_time").isNotNull())
                                  .select("server_name", F.col("next_time").alias("collect_time")))
                     .distinct())
-        affected = affected.join(paired, ["server_name", "collect_time"], "inner")
-        span = affected.groupBy("server_name").agg(
-            F.min(F.coalesce("prev_time", "collect_time")).alias("lo"), F.max("collect_time").alias("hi"))
-        window_rows = (all_rows.join(span, "server_name", "inner")
-                       .where((F.col("collect_time") >= F.col("lo")) & (F.col("collect_time") <= F.col("hi")))
-                       .drop("lo", "hi"))
-        window_ticks = (paired.join(span, "server_name")
-                        .where((F.col("collect_time") >= F.col("lo")) & (F.col("collect_time") <= F.col("hi")))
-                        .select("server_name", "collect_time", "prev_time", "next_time"))
-        deltas = counters.significant_waits(counters.counter_deltas(window_rows, ticks=window_ticks))
-        deltas = deltas.join(affected.select("server_name", "collect_time"), ["server_name", "collect_time"],
-                             "left_semi")
+        affected_pairs = paired.join(affected, tick_cols, "left_semi")
+        needed = (affected_pairs.select(*tick_cols)
+                  .unionByName(affected_pairs.where(F.col("prev_time").isNotNull())
+                               .select("server_name", F.col("prev_time").alias("collect_time")))
+                  .distinct())
+        needed = cut_lineage(needed.join(paired, tick_cols, "inner"))
+        needed_dates = _dates(needed)
+        window_rows = (spark.read.schema(with_field(WAIT_SAMPLES, "collect_date", "date")).parquet(store)
+                       .where(F.col("collect_date").isin(needed_dates)).drop("collect_date")
+                       .join(needed.select(*tick_cols), tick_cols, "left_semi"))
+        deltas = counters.significant_waits(counters.counter_deltas(window_rows, ticks=needed))
+        deltas = deltas.join(affected, tick_cols, "left_semi")
         gen = F.lit(batch_id).cast("long")
         deltas.withColumn("gen", gen).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        affected.select("server_name", "collect_time", gen.alias("gen")) \
-            .write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
+        affected.select(*tick_cols, gen.alias("gen")).write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
 
     reader = spark.readStream.schema(WAIT_SAMPLES)
     if max_files_per_trigger:
@@ -116,23 +131,32 @@ def stream_consolidate(spark: SparkSession, deltas_path: str, fleet: DataFrame,
                        root: str, trigger=None) -> DataFrame:
     """Continuously pull new local deltas of registered servers into the central table.
 
-    The marks come from the central table as it was when the stream started; rows
-    already appended are skipped by key, and each batch's ids start above every id
-    stored so far.  Returns the appended central rows.
+    The marks come from the central table as it was when the stream started.  Rows
+    already appended are skipped by key, reading only the appended partitions of
+    the batch's dates; each batch's ids start above the last id recorded in a small
+    progress log.  A replayed batch rewrites its own folder.  Returns the appended rows.
     """
-    appended = f"{root}/appended"
+    appended, progress = f"{root}/appended", f"{root}/progress"
     base_start = consolidate.greatest_id(fleet)
+    stored = with_field(with_field(FLEET_WAITS, "batch", "long"), "collect_date", "date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Rows of earlier batches; a replayed batch rewrites its own folder from scratch.
-        done = read_or_empty(spark, appended, with_field(FLEET_WAITS, "batch", "long"))
-        done = done.where(F.col("batch") != F.lit(batch_id)).drop("batch")
-        start = max(base_start, consolidate.greatest_id(done))
+        done_progress = read_or_empty(spark, progress, PROGRESS).where(F.col("batch_id") < F.lit(batch_id))
+        start = max(base_start, done_progress.agg(F.max("last_id")).first()[0] or 0)
         rows = consolidate.pulled_rows(batch, fleet, servers)
+        dates = _dates(rows)
+        if not dates:
+            return
+        done = (read_or_empty(spark, appended, stored)
+                .where(F.col("collect_date").isin(dates) & (F.col("batch") != F.lit(batch_id))))
         rows = rows.join(done.select("server_name", "collect_time", "wait_type"),
                          ["server_name", "collect_time", "wait_type"], "left_anti")
-        consolidate.assign_ids(rows, start).select(*consolidate.FLEET_COLS) \
-            .write.mode("overwrite").parquet(f"{appended}/batch={batch_id}")
+        new = cut_lineage(consolidate.assign_ids(rows, start).select(*consolidate.FLEET_COLS))
+        new.withColumn("collect_date", F.to_date("collect_time")).write.mode("overwrite") \
+            .partitionBy("collect_date").parquet(f"{appended}/batch={batch_id}")
+        last = new.agg(F.max("id")).first()[0]
+        spark.createDataFrame([(batch_id, last if last is not None else start)], PROGRESS) \
+            .write.mode("overwrite").parquet(f"{progress}/batch={batch_id}")
 
     _run(spark.readStream.schema(SERVER_DELTAS).parquet(deltas_path), handle, f"{root}/checkpoint", trigger)
     return read_or_empty(spark, appended, FLEET_WAITS)
