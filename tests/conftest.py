@@ -31,3 +31,9 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def mid_dir(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def spark_session(spark):
+    """The shared session under a name Hypothesis tests can take as an argument."""
+    return spark
