@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.schemas import WAIT_SAMPLES
+
 
 def _bad() -> F.Column:
     ms, n = F.col("wait_time_ms"), F.col("waiting_tasks_count")
@@ -26,3 +28,13 @@ def quarantine_samples(samples: DataFrame, negatives: bool = True) -> DataFrame:
     null = ms.isNull() | n.isNull()
     reason = F.when(null, F.lit("null_counter")).otherwise(F.lit("negative_counter"))
     return samples.where(_bad() if negatives else null).withColumn("reason", reason)
+
+
+def read_counter_snapshots(spark: SparkSession, path: str, fmt: str = "parquet",
+                           source_tz: str = "UTC") -> DataFrame:
+    """Landed counter samples in Parquet, CSV (with header) or JSON lines, read with the
+    declared schema and validated as in ``valid_samples``."""
+    reader = spark.read.schema(WAIT_SAMPLES).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    return valid_samples(reader.load(path), source_tz)

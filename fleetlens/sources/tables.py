@@ -20,3 +20,13 @@ def stream_path(data_dir: str, name: str) -> str:
     """A path the file stream source accepts for table ``name``: a glob that matches the
     table whether it is one file or a folder of files."""
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def read_server_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every server's local delta table in one scan.
+
+    Each server's table is the folder ``<root>/source_server=<name>``; the folder
+    name becomes the ``source_server`` column, so the registry filter that follows
+    prunes the folders of unregistered servers before any file is read.
+    """
+    return spark.read.schema(TABLES["server_deltas"]).parquet(root).select(*TABLES["server_deltas"].fieldNames())
