@@ -91,3 +91,14 @@ def bulk_lines(fields: DataFrame) -> DataFrame:
         F.col("wait_sec").alias("WaitSec"), F.col("wait_count").alias("WaitCount")),
         {"ignoreNullFields": "false"})
     return fields.select("*", action.alias("index_line"), record.alias("record_line"))
+
+
+def export_backlog(enriched: DataFrame, cursor: int) -> DataFrame:
+    """Per registered server: central rows not yet exported (id above the cursor), the
+    oldest and newest of their times, and the server's newest central time."""
+    pending = F.col("id") > F.lit(cursor)
+    return enriched.groupBy("server_name", "cluster_group").agg(
+        F.sum(F.when(pending, 1).otherwise(0)).cast("long").alias("pending_rows"),
+        F.min(F.when(pending, F.col("collect_time"))).alias("oldest_pending"),
+        F.max(F.when(pending, F.col("collect_time"))).alias("newest_pending"),
+        F.max("collect_time").alias("newest_central"))

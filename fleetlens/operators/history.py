@@ -270,3 +270,16 @@ def waits_around_config_changes(history: DataFrame, fleet: DataFrame, hours: int
         F.coalesce(F.sum(F.when(before, F.col("wait_sec"))), zero).alias("sec_before"),
         F.coalesce(F.sum(F.when(~before, F.col("wait_sec"))), zero).alias("sec_after"))
     return sums.where((F.col("sec_before") > 0) | (F.col("sec_after") > 0))
+
+
+def daily_config_changes(history: DataFrame) -> DataFrame:
+    """Per UTC day of change_time: versions stored, objects changed, entries added and removed
+    (first versions count as new objects, not as changes)."""
+    log = config_change_log(history)
+    return log.groupBy(F.to_date("change_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.countDistinct(F.when(F.col("previous_version").isNotNull(), F.col("object_id"))).alias("objects_changed"),
+        F.sum(F.when(F.col("previous_version").isNull(), 1).otherwise(0)).cast("long").alias("new_objects"),
+        F.sum(F.when(F.col("previous_version").isNotNull(), F.size("added")).otherwise(0)).cast("long")
+        .alias("entries_added"),
+        F.sum(F.size("removed")).cast("long").alias("entries_removed"))

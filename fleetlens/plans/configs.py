@@ -143,6 +143,10 @@ def config_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.config_change_log(_history(spark, data_dir))
 
 
+def daily_config_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.daily_config_changes(_history(spark, data_dir))
+
+
 def path_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.path_churn(_history(spark, data_dir))
 

@@ -149,6 +149,12 @@ def export_pages(enriched: DataFrame, cursor: int, local_tz: str = "UTC") -> Dat
         "id", "batch_no", "index_line", "record_line")
 
 
+def export_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is still waiting to be exported, per registered server."""
+    enriched, meta = _enriched(spark, data_dir)
+    return export.export_backlog(enriched, export.cursor_value(meta))
+
+
 def write_bulk_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one payload folder per page; return per page its size and id range."""
     enriched, meta = _enriched(spark, data_dir)

@@ -187,3 +187,11 @@ def test_change_log_round_trip(spark, mid_dir):
         prev = entries.get((oid, r.previous_version), set()) if r.previous_version else set()
         rebuilt = (prev - {e.lower().rstrip(" ") for e in r.removed}) | {e.lower().rstrip(" ") for e in r.added}
         assert rebuilt == entries.get((oid, v), set())
+
+
+def test_daily_config_changes_counts(spark):
+    hist = history_df(spark, [group({"x": 1}), group({"x": 2}), group({"x": 2, "y": 3})])
+    rows = history.daily_config_changes(hist).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.versions, r.objects_changed, r.new_objects, r.entries_added, r.entries_removed) == (3, 1, 1, 2, 1)
