@@ -11,7 +11,7 @@ from fleetlens.sources.tables import read_table
 
 UTC = dt.timezone.utc
 
-# The tables' reference time: samples and polls run up to this instant.
+# The tables' as-of time: samples and polls run up to this instant.
 AS_OF = dt.datetime(2026, 4, 12, tzinfo=UTC)
 
 

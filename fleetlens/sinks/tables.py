@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from fleetlens.schemas import WAIT_DELTAS
+from fleetlens.session import cut_lineage
 
 DELTA_KEY = ["server_name", "collect_time", "wait_type"]
 
@@ -39,14 +40,23 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def append_new(rows: DataFrame, path: str, key, schema: StructType, partition_by=None) -> None:
-    """Append the rows whose key the table at ``path`` does not hold yet."""
+    """Append the rows whose key the table at ``path`` does not hold yet.
+
+    When the table is partitioned by ``collect_date``, only the partitions of the
+    incoming rows' dates are read for the comparison.
+    """
     spark = rows.sparkSession
     full_schema = schema
     if partition_by:
         full_schema = StructType(list(schema.fields) + [
             f for f in rows.schema.fields if f.name in partition_by and f.name not in schema.fieldNames()])
-    existing = read_or_empty(spark, path, full_schema).select(*key)
-    new = rows.join(existing, list(key), "left_anti")
+    existing = read_or_empty(spark, path, full_schema)
+    if partition_by and "collect_date" in partition_by:
+        # Materialise once, so listing the dates does not compute the rows twice.
+        rows = cut_lineage(rows)
+        dates = [r[0] for r in rows.select("collect_date").distinct().collect()]
+        existing = existing.where(F.col("collect_date").isin(dates))
+    new = rows.join(existing.select(*key), list(key), "left_anti")
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -5,7 +5,7 @@ processes every micro-batch in ``foreachBatch``.  A batch's writes are keyed by
 its batch id or filtered by an anti-join against what is already stored, so a
 batch replayed after a failure, or a query restarted from its checkpoint,
 neither loses nor repeats output.  State lives in tables in the shared folder,
-never on the driver: the stored samples (counter deltas), the central table
+never in driver memory: the stored samples (counter deltas), the central table
 (consolidation), the settings snapshots (export cursor) and the version store
 (configuration capture).  The series stream keeps Spark's own aggregation state
 with a watermark.
