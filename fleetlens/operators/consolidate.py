@@ -41,16 +41,38 @@ def read_fleet_deltas(deltas: DataFrame, db_servers: DataFrame) -> DataFrame:
 
 def server_watermarks(fleet: DataFrame, db_servers: DataFrame) -> DataFrame:
     """Per registry entry, the latest central collect_time, or 1900-01-01 without rows."""
-    latest = fleet.groupBy(name_key("server_name").alias("name_key")).agg(
-        F.max("collect_time").alias("latest"))
+    return registry_marks(central_marks(fleet), db_servers)
+
+
+def central_marks(fleet: DataFrame) -> DataFrame:
+    """The central table summarised for pulling: per name key its latest collect_time,
+    and the greatest id.  A job that appends keeps this small table up to date, so
+    later pulls need not scan the central table."""
+    return fleet.groupBy(name_key("server_name").alias("name_key")).agg(
+        F.max("collect_time").alias("latest"), F.max("id").alias("last_id"))
+
+
+def advance_marks(marks: DataFrame, appended: DataFrame) -> DataFrame:
+    """Marks after ``appended`` rows were added to the central table."""
+    return (marks.unionByName(central_marks(appended)).groupBy("name_key")
+            .agg(F.max("latest").alias("latest"), F.max("last_id").alias("last_id")))
+
+
+def registry_marks(marks: DataFrame, db_servers: DataFrame) -> DataFrame:
+    """Per registry entry, the mark to pull after (1900-01-01 when it has no central rows)."""
     reg = registry(db_servers).select("name_key", "server_name")
-    return reg.join(latest, "name_key", "left").select(
+    return reg.join(marks.select("name_key", "latest"), "name_key", "left").select(
         "server_name", F.coalesce("latest", F.lit(NO_MARK)).alias("mark"), "name_key")
 
 
-def incremental_pull(deltas: DataFrame, fleet: DataFrame, db_servers: DataFrame) -> DataFrame:
-    """Registered servers' local rows strictly newer than their own server's mark."""
-    marks = sized_broadcast(server_watermarks(fleet, db_servers).select("name_key", "mark"))
+def incremental_pull(deltas: DataFrame, fleet: DataFrame, db_servers: DataFrame,
+                     marks: DataFrame | None = None) -> DataFrame:
+    """Registered servers' local rows strictly newer than their own server's mark.
+
+    ``marks`` (from ``central_marks``) replaces the scan of the central table."""
+    if marks is None:
+        marks = central_marks(fleet)
+    marks = sized_broadcast(registry_marks(marks, db_servers).select("name_key", "mark"))
     floor = marks.agg(F.min("mark")).first()[0]
     rows = deltas
     if floor is not None:
@@ -80,10 +102,11 @@ def assign_ids(rows: DataFrame, start: int) -> DataFrame:
     return numbered.withColumn("id", (F.lit(start) + F.col("_rank")).cast("long")).drop("_rank")
 
 
-def pulled_rows(deltas: DataFrame, fleet: DataFrame, db_servers: DataFrame) -> DataFrame:
+def pulled_rows(deltas: DataFrame, fleet: DataFrame, db_servers: DataFrame,
+                marks: DataFrame | None = None) -> DataFrame:
     """New central rows without ids: pulled, own rows only, each key once, registry spelling."""
     reg = sized_broadcast(registry(db_servers).select("name_key", F.col("server_name").alias("reg_name")))
-    pulled = own_server_rows(incremental_pull(deltas, fleet, db_servers))
+    pulled = own_server_rows(incremental_pull(deltas, fleet, db_servers, marks))
     keyed = (pulled.withColumn("name_key", name_key("source_server"))
              .dropDuplicates(["name_key", "collect_time", "wait_type"]))
     return keyed.join(reg, "name_key", "inner").select(
@@ -91,8 +114,8 @@ def pulled_rows(deltas: DataFrame, fleet: DataFrame, db_servers: DataFrame) -> D
 
 
 def consolidate_fleet_waits(deltas: DataFrame, fleet: DataFrame, db_servers: DataFrame,
-                            start: int | None = None) -> DataFrame:
+                            start: int | None = None, marks: DataFrame | None = None) -> DataFrame:
     """Rows to append to the central table, with fresh increasing ids."""
     if start is None:
-        start = greatest_id(fleet)
-    return assign_ids(pulled_rows(deltas, fleet, db_servers), start).select(*FLEET_COLS)
+        start = (marks.agg(F.max("last_id")).first()[0] or 0) if marks is not None else greatest_id(fleet)
+    return assign_ids(pulled_rows(deltas, fleet, db_servers, marks), start).select(*FLEET_COLS)

@@ -6,14 +6,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from fleetlens.operators import analytics, consolidate, export, registry
 from fleetlens.plans.common import AS_OF, tables
-from fleetlens.schemas import FLEET_WAITS
+from fleetlens.schemas import FLEET_WAITS, with_field
 from fleetlens.session import cut_lineage, run_dir
 from fleetlens.sinks.settings import commit_export_cursor as _commit
-from fleetlens.sinks.tables import append_new, write_bulk_files as _write_files, write_snapshot
+from fleetlens.sinks.tables import append_new, read_or_empty, write_bulk_files as _write_files, write_snapshot
 from fleetlens.sources.tables import table_path
 
 FLEET_KEY = ["server_name", "collect_time", "wait_type"]
@@ -92,14 +93,31 @@ def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
     return found
 
 
+MARKS = "name_key string, latest timestamp, last_id long"
+
+
 def append_pulled(spark: SparkSession, deltas: DataFrame, servers: DataFrame, base_paths: list[str],
-                  append_path: str) -> DataFrame:
+                  append_path: str, marks_path: str | None = None) -> DataFrame:
     """Pull new rows into the central table (base paths plus ``append_path``) in one
-    partitioned append; rows already there are never added again."""
+    partitioned append; rows already there are never added again.
+
+    The pull reads its marks from ``marks_path`` (default ``<append_path>_marks``),
+    one row per server plus the greatest id, instead of scanning the central table;
+    the first run builds them from the table, and every append moves them forward.
+    """
+    marks_path = marks_path or f"{append_path}_marks"
     current = central_table(spark, base_paths + existing_paths(spark, [append_path]))
-    new = consolidate.consolidate_fleet_waits(deltas, current, servers)
+    stored = read_or_empty(spark, marks_path, with_field(StructType.fromDDL(MARKS), "gen", "long"))
+    if stored.isEmpty():
+        marks, gen = cut_lineage(consolidate.central_marks(current)), 0
+    else:
+        gen = stored.agg(F.max("gen")).first()[0]
+        marks = stored.where(F.col("gen") == gen).drop("gen")
+    new = cut_lineage(consolidate.consolidate_fleet_waits(deltas, current, servers, marks=marks))
     rows = new.withColumn("collect_date", F.to_date("collect_time"))
     append_new(rows, append_path, FLEET_KEY, FLEET_WAITS, partition_by=["collect_date"])
+    (consolidate.advance_marks(marks, new).withColumn("gen", F.lit(gen + 1).cast("long"))
+     .write.mode("overwrite").parquet(f"{marks_path}/gen={gen + 1}"))
     return central_table(spark, base_paths + [append_path])
 
 

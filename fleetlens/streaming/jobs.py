@@ -137,13 +137,15 @@ def stream_consolidate(spark: SparkSession, deltas_path: str, fleet: DataFrame,
     progress log.  A replayed batch rewrites its own folder.  Returns the appended rows.
     """
     appended, progress = f"{root}/appended", f"{root}/progress"
-    base_start = consolidate.greatest_id(fleet)
+    # The central table is summarised once; batches read the small marks table.
+    marks = cut_lineage(consolidate.central_marks(fleet))
+    base_start = marks.agg(F.max("last_id")).first()[0] or 0
     stored = with_field(with_field(FLEET_WAITS, "batch", "long"), "collect_date", "date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done_progress = read_or_empty(spark, progress, PROGRESS).where(F.col("batch_id") < F.lit(batch_id))
         start = max(base_start, done_progress.agg(F.max("last_id")).first()[0] or 0)
-        rows = consolidate.pulled_rows(batch, fleet, servers)
+        rows = consolidate.pulled_rows(batch, fleet, servers, marks)
         dates = _dates(rows)
         if not dates:
             return
