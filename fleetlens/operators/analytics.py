@@ -170,3 +170,45 @@ def wait_forecast(enriched: DataFrame, history_days: int = 28, season_days: int
         F.greatest(F.lit(0.0), (trend + season) / 2).alias("forecast_wait_sec"),
         (F.col("sy") / F.lit(n)).alias("mean_daily_wait_sec"),
         F.col("days_with_rows").cast("long").alias("days_with_rows"))
+
+
+def wait_family(col: str = "wait_type"):
+    """Column: the wait family of a wait type (first matching rule), else 'other'."""
+    from fleetlens.functions.waits import WAIT_FAMILIES
+    name = F.upper(F.col(col))
+    expr = None
+    for family, patterns in WAIT_FAMILIES:
+        cond = None
+        for pat in patterns:
+            c = name.startswith(pat) if pat.endswith("_") else (name == F.lit(pat))
+            cond = c if cond is None else (cond | c)
+        expr = F.when(cond, F.lit(family)) if expr is None else expr.when(cond, F.lit(family))
+    return expr.otherwise(F.lit("other"))
+
+
+def cluster_wait_categories(enriched: DataFrame) -> DataFrame:
+    """Per UTC day, cluster and wait family: wait seconds, counts, and the family's share
+    of the cluster's daily wait time."""
+    daily = (enriched.groupBy(F.to_date("collect_time").alias("day"), "cluster_group",
+                              wait_family().alias("wait_family"))
+             .agg(F.sum("wait_sec").alias("wait_sec"), F.sum("wait_count").alias("wait_count")))
+    total = F.sum("wait_sec").over(Window.partitionBy("day", "cluster_group"))
+    return daily.select("day", "cluster_group", "wait_family", "wait_sec", "wait_count",
+                        F.when(total == 0, F.lit(None))
+                        .otherwise(F.col("wait_sec").cast("double") / total.cast("double")).alias("share"))
+
+
+def sync_commit_overhead(fleet: DataFrame, sync_type: str = "HADR_SYNC_COMMIT",
+                         log_type: str = "WRITELOG") -> DataFrame:
+    """Per server and UTC day: seconds waited for synchronous replicas to harden commits
+    against seconds waited for the local log write, and their ratio (null without log
+    waits).  A ratio that jumps shows replica traffic slowing every commit."""
+    rows = fleet.where(F.col("wait_type").isin(sync_type, log_type))
+    per_day = rows.groupBy("server_name", F.to_date("collect_time").alias("day")).agg(
+        F.coalesce(F.sum(F.when(F.col("wait_type") == sync_type, F.col("wait_sec"))),
+                   F.lit(0).cast("decimal(26,2)")).alias("sync_commit_sec"),
+        F.coalesce(F.sum(F.when(F.col("wait_type") == log_type, F.col("wait_sec"))),
+                   F.lit(0).cast("decimal(26,2)")).alias("log_write_sec"))
+    return per_day.withColumn(
+        "ratio", F.when(F.col("log_write_sec") == 0, F.lit(None))
+        .otherwise(F.col("sync_commit_sec").cast("double") / F.col("log_write_sec").cast("double")))

@@ -236,6 +236,18 @@ def wait_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.wait_forecast(enriched)
 
 
+def cluster_wait_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's daily wait time by wait family."""
+    enriched, _ = _enriched(spark, data_dir)
+    return analytics.cluster_wait_categories(enriched)
+
+
+def sync_commit_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replica commit waits against local log waits, per server and day."""
+    (fleet,) = tables(spark, data_dir, "fleet_waits")
+    return analytics.sync_commit_overhead(fleet)
+
+
 def wait_share_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
     (fleet,) = tables(spark, data_dir, "fleet_waits")
     return analytics.wait_share_by_server(fleet)

@@ -162,3 +162,22 @@ def test_waits_around_changes(spark, mid_dir):
     got = {(r.object_id, r.version, r.server_name, r.wait_type): (r.sec_before, r.sec_after)
            for r in cjobs.waits_around_config_changes(spark, mid_dir).collect()}
     assert got == expected
+
+
+def test_wait_categories_add_up(spark, mid_dir):
+    from fleetlens.operators.analytics import wait_family
+    f = enriched(mid_dir)
+    f["day"] = f.collect_time.map(lambda t: utc_naive(t).date())
+    totals = f.groupby(["day", "cluster_group"], dropna=False).wait_sec.sum()
+    rows = fjobs.cluster_wait_categories(spark, mid_dir).collect()
+    sums = defaultdict(float)
+    for r in rows:
+        sums[(r.day, r.cluster_group)] += float(r.wait_sec)
+    for (d, c), v in totals.items():
+        c = None if isinstance(c, float) and math.isnan(c) else c
+        assert abs(sums[(d, c)] - float(v)) < 1e-6
+    fam = {r.wait_type: r.f for r in spark.createDataFrame(
+        [("LCK_M_X",), ("pageiolatch_sh",), ("WRITELOG",), ("WRITELOGX",), ("HADR_SYNC_COMMIT",), ("FOO",)],
+        "wait_type string").select("wait_type", wait_family().alias("f")).collect()}
+    assert fam == {"LCK_M_X": "lock", "pageiolatch_sh": "buffer_io", "WRITELOG": "log_io", "WRITELOGX": "other",
+                   "HADR_SYNC_COMMIT": "replication", "FOO": "other"}
