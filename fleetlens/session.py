@@ -41,12 +41,18 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster this is ``spark.checkpoint.dir``.  Only when the session has
     none (a local test run) is a fresh temporary folder created and registered.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    base = conf_dir or sc_dir
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        try:
+            base = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            base = None
     if not base:
         base = tempfile.mkdtemp(prefix="fleetlens-")
-        spark.sparkContext.setCheckpointDir(base)
+        try:
+            spark.sparkContext.setCheckpointDir(base)
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            pass
         spark.conf.set("spark.checkpoint.dir", base)
     return base.rstrip("/")
 
