@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql.types import (
+    ByteType, DataType, DecimalType, IntegerType, LongType, ShortType, StructType, TimestampNTZType,
+    TimestampType,
+)
+
 from fleetlens.schemas import TABLES
 
 
@@ -11,9 +16,46 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).format(fmt).load(table_path(data_dir, name))
+class SchemaMismatch(ValueError):
+    """A landed table lacks a declared column or stores it with an incompatible type."""
+
+
+def check_schema(found: StructType, declared: StructType, name: str) -> None:
+    """Raise ``SchemaMismatch`` when ``found`` lacks a declared column or types it differently
+    (integer widths and timestamp flavours may differ; they are cast on read)."""
+    have = {f.name: f.dataType for f in found.fields}
+    problems = []
+    for f in declared.fields:
+        if f.name not in have:
+            problems.append(f"missing column {f.name}")
+        elif not _compatible(have[f.name], f.dataType):
+            problems.append(f"{f.name} is {have[f.name].simpleString()}, expected {f.dataType.simpleString()}")
+    if problems:
+        raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+
+
+def _compatible(have: DataType, want: DataType) -> bool:
+    if have == want:
+        return True
+    integral = (ByteType, ShortType, IntegerType, LongType)
+    if isinstance(want, LongType) and isinstance(have, integral):
+        return True
+    if isinstance(want, TimestampType) and isinstance(have, (TimestampType, TimestampNTZType)):
+        return True
+    return isinstance(want, DecimalType) and isinstance(have, DecimalType) and have.scale == want.scale
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet",
+               validate: bool = True) -> DataFrame:
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    For Parquet the files' own schema (their footers only) is checked first, so a
+    missing or retyped column fails loudly instead of reading as nulls.
+    """
+    path = table_path(data_dir, name)
+    if validate and fmt == "parquet":
+        check_schema(spark.read.parquet(path).schema, TABLES[name], name)
+    return spark.read.schema(TABLES[name]).format(fmt).load(path)
 
 
 def stream_path(data_dir: str, name: str) -> str:

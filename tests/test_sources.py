@@ -34,3 +34,20 @@ def test_server_tables_in_one_scan(spark):
     kept = read_fleet_deltas(tables, servers)
     assert sorted(r.source_server for r in kept.collect()) == ["a", "b"]
     assert kept.where(F.col("server_name") != F.col("source_server")).count() == 0
+
+
+def test_schema_check_reports_missing_and_retyped_columns(spark):
+    import os
+
+    import pytest
+
+    from fleetlens.sources.tables import SchemaMismatch, read_table
+    folder = tempfile.mkdtemp(prefix="tables-")
+    # A made-up table that lost a counter column and stores the other as text.
+    spark.createDataFrame([("s", ts(0), "W", "12")], "server_name string, collect_time timestamp, "
+                          "wait_type string, wait_time_ms string") \
+        .write.parquet(os.path.join(folder, "wait_samples.parquet"))
+    with pytest.raises(SchemaMismatch) as err:
+        read_table(spark, folder, "wait_samples")
+    assert "missing column waiting_tasks_count" in str(err.value)
+    assert "wait_time_ms is string" in str(err.value)
