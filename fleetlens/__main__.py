@@ -19,6 +19,7 @@ MODULES = (waits, fleet, configs, streams)
 
 
 def find_job(name: str):
+    """The job function called ``name``."""
     for module in MODULES:
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_"):
@@ -27,6 +28,7 @@ def find_job(name: str):
 
 
 def main(argv=None) -> int:
+    """Parse the command line, run the job, show or write its result."""
     parser = argparse.ArgumentParser(prog="fleetlens", description="Run one fleetlens job.")
     parser.add_argument("job")
     parser.add_argument("data_dir")

@@ -48,6 +48,7 @@ def number_text(d: decimal.Decimal) -> str:
 
 
 def scalar_text(v) -> str | None:
+    """Text of a JSON scalar (None for JSON null)."""
     if v is None:
         return None
     if v is True:

@@ -64,6 +64,7 @@ def read_config_snapshots(polls: DataFrame) -> DataFrame:
 
 
 def has_tag(obj: Column, key: str, value: str) -> Column:
+    """Column: the object's Tags hold key = value exactly."""
     tags = F.try_variant_get(obj, "$.Tags", TAG_SCHEMA)
     return F.coalesce(F.exists(tags, lambda t: (t["Key"] == F.lit(key)) & (t["Value"] == F.lit(value))),
                       F.lit(False))
@@ -76,6 +77,7 @@ def tagged_snapshots(polls: DataFrame, key: str = "Owner", value: str = "DBA") -
 
 
 def filter_by_tag(polls: DataFrame, key: str = "Owner", value: str = "DBA") -> DataFrame:
+    """Polled objects tagged Owner = DBA."""
     return tagged_snapshots(polls, key, value).select("poll_id", "object_id")
 
 
@@ -94,6 +96,7 @@ def leaf_key_set(leaves: Column) -> Column:
 
 
 def with_leaf_keys(df: DataFrame, json_col: str = "config_json") -> DataFrame:
+    """Add ``keys``: the comparison key set of the document's leaves."""
     return df.withColumn("keys", leaf_key_set(json_leaves(json_col)))
 
 

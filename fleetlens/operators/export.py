@@ -42,6 +42,7 @@ def export_cursor(meta: DataFrame, key: str = CURSOR_KEY, sub_key: str = CURSOR_
 
 
 def cursor_value(meta: DataFrame, key: str = CURSOR_KEY, sub_key: str = CURSOR_SUB_KEY) -> int:
+    """The export cursor as a number."""
     return export_cursor(meta, key, sub_key).first()[0]
 
 

@@ -142,6 +142,7 @@ def change_report(history: DataFrame) -> DataFrame:
 
 
 def html_escape(c: Column) -> Column:
+    """Column with &, < and > escaped for HTML."""
     return F.replace(F.replace(F.replace(c, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")),
                      F.lit(">"), F.lit("&gt;"))
 

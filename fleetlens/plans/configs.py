@@ -20,31 +20,37 @@ VERSION_COLS = ["object_id", "version", "change_time", "config_json", "alert_sen
 # Polls -----------------------------------------------------------------------
 
 def read_config_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One snapshot per usable poll and polled object."""
     (polls,) = tables(spark, data_dir, "config_polls")
     return configs.read_config_snapshots(polls)
 
 
 def rejected_config_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls that cannot be used, with the reason."""
     (polls,) = tables(spark, data_dir, "config_polls")
     return configs.rejected_config_polls(polls)
 
 
 def filter_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polled objects tagged Owner = DBA."""
     (polls,) = tables(spark, data_dir, "config_polls")
     return configs.filter_by_tag(polls)
 
 
 def flatten_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path/value leaves of every polled configuration document."""
     (polls,) = tables(spark, data_dir, "config_polls")
     return configs.flatten_configs(configs.read_config_snapshots(polls))
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tagged poll, whether it differs from the object's latest stored version."""
     polls, hist = tables(spark, data_dir, "config_polls", "config_history")
     return configs.detect_changes(polls, hist)
 
 
 def build_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions from polls alone: first poll and every change of leaf set."""
     (polls,) = tables(spark, data_dir, "config_polls")
     return configs.build_version_history(polls)
 
@@ -60,6 +66,7 @@ def capture_config_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serialize_objects(spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """The server registry as configuration snapshots, so it can be put under change control."""
     (servers,) = tables(spark, data_dir, "db_servers")
     return configs.serialize_objects(servers.select("id", "server_name", "cluster_group"), "id", now)
 
@@ -82,6 +89,7 @@ def stored_leaves(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_config_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store new versions with their leaves and return the stored leaves."""
     polls, hist = tables(spark, data_dir, "config_polls", "config_history")
     path = f"{run_dir(spark, 'write_config_versions')}/versions"
     store_versions(configs.capture_config_versions(polls, hist), path)
@@ -96,38 +104,47 @@ def _history(spark, data_dir):
 
 
 def version_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaves of every stored version."""
     return history.version_leaves(_history(spark, data_dir))
 
 
 def latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest stored version of each object."""
     return history.latest_versions(_history(spark, data_dir))
 
 
 def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored versions not yet alerted."""
     return history.pending_changes(_history(spark, data_dir))
 
 
 def latest_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per object, highest pending version and latest pending change time."""
     return history.latest_pending(_history(spark, data_dir))
 
 
 def previous_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored version with the object's greatest earlier version."""
     return history.previous_version(_history(spark, data_dir))
 
 
 def object_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display name of each stored version from its Name tag."""
     return history.object_names(_history(spark, data_dir))
 
 
 def added_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries each stored version added against its previous version."""
     return history.added_values(_history(spark, data_dir))
 
 
 def removed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries each stored version removed against its previous version."""
     return history.removed_values(_history(spark, data_dir))
 
 
 def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per object with pending versions: the latest one against the version before."""
     return history.change_report(_history(spark, data_dir))
 
 
@@ -140,26 +157,32 @@ def render_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def config_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored version with what it added and removed."""
     return history.config_change_log(_history(spark, data_dir))
 
 
 def daily_config_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configuration churn per day."""
     return history.daily_config_changes(_history(spark, data_dir))
 
 
 def path_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configuration paths that change most often, and across how many objects."""
     return history.path_churn(_history(spark, data_dir))
 
 
 def instance_state_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each instance stayed in each run state."""
     return history.instance_state_intervals(_history(spark, data_dir))
 
 
 def open_ingress_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Security groups whose latest version accepts traffic from anywhere."""
     return history.open_ingress_rules(_history(spark, data_dir))
 
 
 def waits_around_config_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Server waits in the day before and after each instance change."""
     hist, fleet = tables(spark, data_dir, "config_history", "fleet_waits")
     return history.waits_around_config_changes(hist, fleet)
 
@@ -181,6 +204,7 @@ def send_report(hist: DataFrame, out: str, now: dt.datetime) -> DataFrame:
 
 
 def report_config_changes(spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """Send the change report (outbox) and acknowledge what it showed."""
     hist = _history(spark, data_dir)
     return send_report(hist, run_dir(spark, "report_config_changes"), now)
 

@@ -23,17 +23,20 @@ FLEET_KEY = ["server_name", "collect_time", "wait_type"]
 # Registry -------------------------------------------------------------------
 
 def read_servers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The server registry, one entry per name."""
     (servers,) = tables(spark, data_dir, "db_servers")
     return registry.read_servers(servers)
 
 
 def registry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Servers with data but no registration, names registered twice, registrations without data."""
     servers, samples, deltas, fleet = tables(spark, data_dir, "db_servers", "wait_samples", "server_deltas",
                                              "fleet_waits")
     return registry.registry_gaps(servers, samples, deltas, fleet)
 
 
 def enrich_with_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Central rows of registered servers with their cluster."""
     fleet, servers = tables(spark, data_dir, "fleet_waits", "db_servers")
     return registry.enrich_with_cluster(fleet, servers)
 
@@ -41,26 +44,31 @@ def enrich_with_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 # Consolidation ----------------------------------------------------------------
 
 def own_server_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local delta rows stamped with the server they were read from."""
     (deltas,) = tables(spark, data_dir, "server_deltas")
     return consolidate.own_server_rows(deltas)
 
 
 def read_fleet_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local delta rows of registered servers."""
     deltas, servers = tables(spark, data_dir, "server_deltas", "db_servers")
     return consolidate.read_fleet_deltas(deltas, servers)
 
 
 def server_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered server's latest central time."""
     fleet, servers = tables(spark, data_dir, "fleet_waits", "db_servers")
     return consolidate.server_watermarks(fleet, servers).drop("name_key")
 
 
 def incremental_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local delta rows strictly newer than their server's central mark."""
     deltas, fleet, servers = tables(spark, data_dir, "server_deltas", "fleet_waits", "db_servers")
     return consolidate.incremental_pull(deltas, fleet, servers)
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids for the rows a pull would append."""
     deltas, fleet, servers = tables(spark, data_dir, "server_deltas", "fleet_waits", "db_servers")
     rows = consolidate.pulled_rows(deltas, fleet, servers)
     return consolidate.assign_ids(rows, consolidate.greatest_id(fleet)).select(
@@ -68,6 +76,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_fleet_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows to append to the central table, with fresh ids."""
     deltas, fleet, servers = tables(spark, data_dir, "server_deltas", "fleet_waits", "db_servers")
     return consolidate.consolidate_fleet_waits(deltas, fleet, servers)
 
@@ -131,6 +140,7 @@ def append_fleet_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 # Export -----------------------------------------------------------------------
 
 def export_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last exported central id."""
     (meta,) = tables(spark, data_dir, "meta_config")
     return export.export_cursor(meta)
 
@@ -141,21 +151,25 @@ def _enriched(spark, data_dir):
 
 
 def next_export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next page of 1000 central rows to export."""
     enriched, meta = _enriched(spark, data_dir)
     return export.next_export_batch(enriched, export.cursor_value(meta))
 
 
 def plan_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every remaining export row with its page number."""
     enriched, meta = _enriched(spark, data_dir)
     return export.plan_export_batches(enriched, export.cursor_value(meta)).select("id", "batch_no")
 
 
 def export_fields(spark: SparkSession, data_dir: str, local_tz: str = "UTC") -> DataFrame:
+    """Search-document fields of every registered central row."""
     enriched, _ = _enriched(spark, data_dir)
     return export.export_fields(enriched, local_tz).select("id", "collect_date", "doc_id", "index_name", "doc_type")
 
 
 def bulk_lines(spark: SparkSession, data_dir: str, local_tz: str = "UTC") -> DataFrame:
+    """Bulk action and document lines of every registered central row."""
     enriched, _ = _enriched(spark, data_dir)
     return export.bulk_lines(export.export_fields(enriched, local_tz)).select("id", "index_line", "record_line")
 
@@ -197,6 +211,7 @@ def run_export(spark: SparkSession, enriched: DataFrame, meta: DataFrame, out: s
 
 
 def export_wait_documents(spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """Export everything above the cursor, then advance the cursor."""
     enriched, meta = _enriched(spark, data_dir)
     pages, _ = run_export(spark, enriched, meta, run_dir(spark, "export_wait_documents"), now)
     return pages
@@ -212,26 +227,31 @@ def commit_export_cursor(spark: SparkSession, data_dir: str, now: dt.datetime =
 # Fleet analytics --------------------------------------------------------------
 
 def cluster_wait_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute wait series per cluster and wait type."""
     enriched, _ = _enriched(spark, data_dir)
     return analytics.cluster_wait_series(enriched)
 
 
 def top_waits_per_cluster_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest wait types per cluster and day."""
     enriched, _ = _enriched(spark, data_dir)
     return analytics.top_waits_per_cluster_day(enriched)
 
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of wait seconds per cluster and wait type."""
     enriched, _ = _enriched(spark, data_dir)
     return analytics.approx_wait_quantiles(enriched)
 
 
 def approx_active_servers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct servers reporting per cluster and hour."""
     enriched, _ = _enriched(spark, data_dir)
     return analytics.approx_active_servers(enriched)
 
 
 def wait_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day wait seconds per cluster and wait type."""
     enriched, _ = _enriched(spark, data_dir)
     return analytics.wait_forecast(enriched)
 
@@ -249,15 +269,18 @@ def sync_commit_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wait_share_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's daily wait seconds per type and their share."""
     (fleet,) = tables(spark, data_dir, "fleet_waits")
     return analytics.wait_share_by_server(fleet)
 
 
 def compare_wait_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wait seconds per hour in two periods and their ratio."""
     (fleet,) = tables(spark, data_dir, "fleet_waits")
     return analytics.compare_wait_periods(fleet)
 
 
 def wait_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours far above a server's own baseline."""
     (fleet,) = tables(spark, data_dir, "fleet_waits")
     return analytics.wait_anomalies(fleet)

@@ -15,9 +15,11 @@ _HERE = Path(__file__).parent
 
 
 def render(text: str) -> str:
+    """SQL text with the ignored wait-type list filled in."""
     ignored = ", ".join("'" + w + "'" for w in IGNORED_WAIT_TYPES)
     return text.replace("{ignored_wait_types}", ignored)
 
 
 def oracle_queries() -> dict[str, str]:
+    """Every job's SQL, by job name."""
     return {p.stem: render(p.read_text()) for p in sorted(_HERE.glob("*.sql"))}

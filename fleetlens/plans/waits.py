@@ -27,31 +27,37 @@ def read_wait_samples(spark: SparkSession, data_dir: str, source_tz: str = "UTC"
 
 
 def pair_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tick with the server's previous and next tick."""
     (samples,) = tables(spark, data_dir, "wait_samples")
     return counters.pair_ticks(samples)
 
 
 def exclude_benign_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples without idle or background wait types."""
     (samples,) = tables(spark, data_dir, "wait_samples")
     return counters.exclude_benign_waits(samples)
 
 
 def active_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct complete counters with wait time, in seconds."""
     (samples,) = tables(spark, data_dir, "wait_samples")
     return counters.active_counters(samples)
 
 
 def counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed tick-to-tick change of every counter."""
     (samples,) = tables(spark, data_dir, "wait_samples")
     return counters.counter_deltas(samples)
 
 
 def significant_waits(spark: SparkSession, data_dir: str, min_ms: int = MIN_DELTA_MS) -> DataFrame:
+    """Deltas above the threshold, as stored seconds."""
     (samples,) = tables(spark, data_dir, "wait_samples")
     return counters.wait_deltas(samples, min_ms=min_ms)
 
 
 def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the counter collector behaved, per server."""
     (samples,) = tables(spark, data_dir, "wait_samples")
     return counters.collector_health(samples)
 

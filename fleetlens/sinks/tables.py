@@ -113,4 +113,5 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
 
 
 def append_log(df: DataFrame, path: str) -> None:
+    """Append rows to a log table."""
     df.write.mode("append").parquet(path)
