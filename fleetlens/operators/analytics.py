@@ -136,14 +136,33 @@ def wait_anomalies(fleet: DataFrame, split="2026-03-29", min_training_hours: int
         "server_name", "wait_type", "hour", F.col("v").alias("wait_sec"), "mean", "std")
 
 
-def wait_forecast(enriched: DataFrame, history_days: int = 28, season_days: int = 7) -> DataFrame:
+def holt_weights(n: int, alpha: float, beta: float) -> list[float]:
+    """Weights w such that Holt's level-and-trend smoothing of y_1..y_n (level started
+    at y_1, trend at 0) forecasts sum(w_i * y_i) for the next step.
+
+    The method is linear in the observations, so running it once per unit vector
+    gives its weights; applying them is then a plain weighted sum per series.
+    """
+    weights = []
+    for i in range(n):
+        level, trend = (1.0 if i == 0 else 0.0), 0.0
+        for j in range(1, n):
+            y = 1.0 if j == i else 0.0
+            prev = level
+            level = alpha * y + (1 - alpha) * (level + trend)
+            trend = beta * (level - prev) + (1 - beta) * trend
+        weights.append(level + trend)
+    return weights
+
+
+def wait_forecast(enriched: DataFrame, history_days: int = 28, alpha: float = 0.5,
+                  beta: float = 0.1) -> DataFrame:
     """Next-day wait seconds per cluster and wait type.
 
-    The daily totals of the last ``history_days`` days before the cluster's next day
-    (days without rows count 0) are fitted with a least-squares line; the forecast
-    is the line's value for the next day, blended half-and-half with the mean of the
-    same weekday in the window (weekly season), and never below 0.  All sums are
-    plain aggregates, so any number of series fits in one pass.
+    Daily totals of the ``history_days`` days up to the cluster's last day with data
+    (days without rows count 0) are smoothed with Holt's level-and-trend method; the
+    forecast is the smoothed level plus trend, never below 0.  Because the method is
+    linear, it runs as one weighted sum per series: no per-series loop and no UDF.
     """
     daily = (enriched.groupBy("cluster_group", "wait_type", F.to_date("collect_time").alias("day"))
              .agg(F.sum("wait_sec").cast("double").alias("y")))
@@ -151,24 +170,15 @@ def wait_forecast(enriched: DataFrame, history_days: int = 28, season_days: int
     d = daily.join(last, "cluster_group", "left")
     d = d.withColumn("x", F.datediff("day", "last_day") + F.lit(history_days))  # 1..history_days
     d = d.where(F.col("x") >= 1)
-    nxt = F.lit(history_days + 1)
-    same_weekday = ((nxt - F.col("x")) % season_days) == 0
-    n = float(history_days)
-    sx = sum(range(1, history_days + 1))
-    sxx = sum(i * i for i in range(1, history_days + 1))
+    weights = F.array(*[F.lit(w) for w in holt_weights(history_days, alpha, beta)])
     g = d.groupBy("cluster_group", "wait_type", "last_day").agg(
-        F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.when(same_weekday, F.col("y")).otherwise(0.0)).alias("season_sum"),
+        F.sum(F.col("y") * F.element_at(weights, F.col("x").cast("int"))).alias("holt"),
+        F.sum("y").alias("sy"),
         F.count(F.lit(1)).alias("days_with_rows"))
-    slope = (F.lit(n) * F.col("sxy") - F.lit(float(sx)) * F.col("sy")) / F.lit(n * sxx - sx * sx)
-    intercept = (F.col("sy") - slope * F.lit(float(sx))) / F.lit(n)
-    trend = intercept + slope * nxt
-    season_n = len([i for i in range(1, history_days + 1) if (history_days + 1 - i) % season_days == 0])
-    season = F.col("season_sum") / F.lit(float(max(season_n, 1)))
     return g.select(
         "cluster_group", "wait_type", F.date_add("last_day", 1).alias("forecast_day"),
-        F.greatest(F.lit(0.0), (trend + season) / 2).alias("forecast_wait_sec"),
-        (F.col("sy") / F.lit(n)).alias("mean_daily_wait_sec"),
+        F.greatest(F.lit(0.0), F.col("holt")).alias("forecast_wait_sec"),
+        (F.col("sy") / F.lit(float(history_days))).alias("mean_daily_wait_sec"),
         F.col("days_with_rows").cast("long").alias("days_with_rows"))
 
 
