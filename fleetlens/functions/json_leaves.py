@@ -84,9 +84,16 @@ class _Obj:
         self.pairs = pairs
 
 
+def _no_constants(name: str):
+    raise ValueError(f"not standard JSON: {name}")
+
+
 def _parse(text: str):
-    """Parse keeping every key/value pair of every object, numbers as Decimal."""
-    return json.loads(text, object_pairs_hook=_Obj, parse_float=decimal.Decimal)
+    """Parse standard JSON keeping every key/value pair of every object, numbers as Decimal.
+
+    ``NaN`` and ``Infinity`` are not JSON and are rejected, as Spark's parsers do.
+    """
+    return json.loads(text, object_pairs_hook=_Obj, parse_float=decimal.Decimal, parse_constant=_no_constants)
 
 
 def problem(text: str | None) -> str | None:

@@ -94,6 +94,8 @@ def test_reject_reasons(spark):
                              group({"ok": 1})])
     got = {r.poll_id: r.reason for r in configs.rejected_config_polls(polls).collect()}
     assert got == {1: "null", 2: "malformed", 3: "duplicate_key", 4: "too_deep"}
+    odd = polls_df(spark, ['{"GroupId":"sg-1","a":NaN}', '{"GroupId":"sg-1","a":Infinity}'])
+    assert {r.reason for r in configs.rejected_config_polls(odd).collect()} == {"malformed"}
 
 
 def test_tag_filter_is_exact(spark):
