@@ -102,7 +102,10 @@ def problem(text: str | None) -> str | None:
         return "null"
     try:
         doc = _parse(text)
-    except (ValueError, RecursionError):
+    except RecursionError:
+        # Nested deeper than the parser's recursion limit, far beyond MAX_DEPTH.
+        return "too_deep"
+    except ValueError:
         return "malformed"
     stack = [doc]
     while stack:
