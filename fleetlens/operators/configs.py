@@ -22,6 +22,7 @@ from fleetlens.functions.json_leaves import json_leaves, json_problem
 from fleetlens.functions.names import name_key
 from fleetlens.functions.partitions import spread
 from fleetlens.functions.sequence import with_neighbours, with_running_count
+from fleetlens.session import cut_lineage
 
 TAG_SCHEMA = "array<struct<Key:string,Value:string>>"
 ID_FIELDS = {"instance": "$.InstanceId", "security_group": "$.GroupId"}
@@ -141,7 +142,7 @@ def _versions(snaps: DataFrame, stored: DataFrame | None) -> DataFrame:
 def build_version_history(polls: DataFrame) -> DataFrame:
     """Versions from polls alone: each object's first poll and every poll whose leaf set
     differs from the poll before (A, A, B, A gives three versions)."""
-    return _versions(with_leaf_keys(tagged_snapshots(polls)), None)
+    return _versions(cut_lineage(with_leaf_keys(tagged_snapshots(polls))), None)
 
 
 def capture_config_versions(polls: DataFrame, history: DataFrame) -> DataFrame:
@@ -154,8 +155,11 @@ def capture_config_versions(polls: DataFrame, history: DataFrame) -> DataFrame:
         stored.select("object_id", "stored_time", "stored_json"), "object_id", "left")
     newer = (F.col("stored_time").isNull() | (F.col("observed_at") > F.col("stored_time"))
              | ((F.col("observed_at") == F.col("stored_time")) & (F.col("config_json") > F.col("stored_json"))))
-    snaps = with_leaf_keys(snaps.where(newer).drop("stored_time", "stored_json"))
-    new = _versions(snaps, stored.select("object_id", "stored_version", "stored_keys"))
+    # Materialised once: the sequence steps read the snapshots twice, and the JSON
+    # work behind them should run once.
+    snaps = cut_lineage(with_leaf_keys(snaps.where(newer).drop("stored_time", "stored_json")))
+    stored = cut_lineage(stored.select("object_id", "stored_version", "stored_keys"))
+    new = _versions(snaps, stored)
     return new.withColumn("alert_sent", F.lit(False))
 
 

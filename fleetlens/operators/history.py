@@ -18,6 +18,7 @@ from fleetlens.functions.json_leaves import json_leaves
 from fleetlens.functions.names import host_key, name_key
 from fleetlens.functions.sequence import with_neighbours, with_running_count
 from fleetlens.operators.configs import TAG_SCHEMA
+from fleetlens.session import cut_lineage
 
 # Versions per chunk when one object's history is split over tasks.
 VERSION_CHUNK = 4096
@@ -83,7 +84,8 @@ def version_entries(history: DataFrame) -> DataFrame:
 
 
 def _diffs(history: DataFrame):
-    entries = version_entries(history)
+    # Entries are read four times below; materialise them so each document is parsed once.
+    entries = cut_lineage(version_entries(history))
     pairs = previous_version(history)
     prev_entries = entries.select("object_id", F.col("version").alias("previous_version"), "key")
     added = (entries.join(pairs, ["object_id", "version"], "inner")
