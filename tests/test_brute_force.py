@@ -181,3 +181,57 @@ def test_wait_categories_add_up(spark, mid_dir):
         "wait_type string").select("wait_type", wait_family().alias("f")).collect()}
     assert fam == {"LCK_M_X": "lock", "pageiolatch_sh": "buffer_io", "WRITELOG": "log_io", "WRITELOGX": "other",
                    "HADR_SYNC_COMMIT": "replication", "FOO": "other"}
+
+
+def _version_leaf_sets(mid_dir):
+    from fleetlens.functions.json_leaves import leaves
+    h = load(mid_dir, "config_history")
+    out = {}
+    for r in h.itertuples():
+        out[(r.object_id, r.version)] = leaves(r.config_json) or []
+    prev = {}
+    for oid, g in h.groupby("object_id"):
+        vs = sorted(g.version)
+        for a, b in zip([None] + vs, vs):
+            prev[(oid, b)] = a
+    return out, prev
+
+
+def test_added_and_removed_entries(spark, mid_dir):
+    leaves_of, prev = _version_leaf_sets(mid_dir)
+
+    def entries(k):
+        by_key = {}
+        for p, v in leaves_of.get(k, []):
+            text = p + " : " + ("" if v is None else v)
+            by_key.setdefault(key(text), []).append(text)
+        return {kk: min(v) for kk, v in by_key.items()}
+
+    want_added, want_removed = set(), set()
+    for k, p in prev.items():
+        cur = entries(k)
+        before = entries((k[0], p)) if p is not None else {}
+        want_added |= {(k[0], k[1], cur[x]) for x in cur.keys() - before.keys()}
+        want_removed |= {(k[0], k[1], before[x]) for x in before.keys() - cur.keys()}
+    got_added = {tuple(r) for r in cjobs.added_values(spark, mid_dir).collect()}
+    got_removed = {tuple(r) for r in cjobs.removed_values(spark, mid_dir).collect()}
+    assert got_added == want_added and got_removed == want_removed
+
+
+def test_path_churn(spark, mid_dir):
+    leaves_of, prev = _version_leaf_sets(mid_dir)
+
+    def leaf_keys(k):
+        return {(key(p), v is None, key(v) if v is not None else "") for p, v in leaves_of.get(k, [])}
+
+    changes, objects = defaultdict(int), defaultdict(set)
+    for k, p in prev.items():
+        if p is None:
+            continue
+        diff = leaf_keys(k) ^ leaf_keys((k[0], p))
+        for path in {d[0] for d in diff}:
+            changes[path] += 1
+            objects[path].add(k[0])
+    want = {(pth, n, len(objects[pth])) for pth, n in changes.items()}
+    got = {tuple(r) for r in cjobs.path_churn(spark, mid_dir).collect()}
+    assert got == want
