@@ -10,8 +10,11 @@ never in driver memory: the stored samples (counter deltas), the central table
 (configuration capture).  The series stream keeps Spark's own aggregation state
 with a watermark.
 
-``trigger`` defaults to ``availableNow``: process all available input and stop.
-A long-running deployment passes e.g. ``{"processingTime": "15 seconds"}``.
+``trigger`` defaults to ``availableNow``: process all available input and stop,
+then return what was written.  A long-running deployment passes e.g.
+``{"processingTime": "15 seconds"}``; the query is then left running (find it in
+``spark.streams``) and its output is read at any time with the matching
+``read_stream_*`` function.
 """
 
 from __future__ import annotations
@@ -42,10 +45,16 @@ PROGRESS = "batch_id long, last_id long"
 SAMPLE_KEY = ["server_name", "collect_time", "wait_type"]
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, trigger=None, output_mode: str = "append") -> None:
+def _run(stream: DataFrame, handler, checkpoint: str, trigger=None, output_mode: str = "append"):
+    """Start the stream.  A trigger that ends by itself (availableNow, once) is waited for;
+    a continuous one is left running and its query handle returned (see ``spark.streams``)."""
+    trigger = trigger or AVAILABLE_NOW
     query = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
-             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
-    query.awaitTermination()
+             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    if trigger.get("availableNow") or trigger.get("once"):
+        query.awaitTermination()
+        return None
+    return query
 
 
 # Counter deltas -----------------------------------------------------------------
@@ -161,7 +170,12 @@ def stream_consolidate(spark: SparkSession, deltas_path: str, fleet: DataFrame,
             .write.mode("overwrite").parquet(f"{progress}/batch={batch_id}")
 
     _run(spark.readStream.schema(SERVER_DELTAS).parquet(deltas_path), handle, f"{root}/checkpoint", trigger)
-    return read_or_empty(spark, appended, FLEET_WAITS)
+    return read_stream_appended(spark, root)
+
+
+def read_stream_appended(spark: SparkSession, root: str) -> DataFrame:
+    """Central rows appended so far by the consolidation stream under ``root``."""
+    return read_or_empty(spark, f"{root}/appended", FLEET_WAITS)
 
 
 # Bulk export ---------------------------------------------------------------------
@@ -195,7 +209,12 @@ def stream_bulk_export(spark: SparkSession, fleet_path: str, servers: DataFrame,
             .write.mode("overwrite").parquet(f"{settings}/snap={batch_id}")
 
     _run(spark.readStream.schema(FLEET_WAITS).parquet(fleet_path), handle, f"{root}/checkpoint", trigger)
-    return read_or_empty(spark, exported, EXPORTED)
+    return read_stream_exports(spark, root)
+
+
+def read_stream_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Rows exported so far by the bulk-export stream under ``root``."""
+    return read_or_empty(spark, f"{root}/exported", EXPORTED)
 
 
 # Configuration capture ---------------------------------------------------------------
@@ -218,7 +237,12 @@ def stream_config_changes(spark: SparkSession, polls_path: str, history: DataFra
             .write.mode("append").parquet(versions)
 
     _run(spark.readStream.schema(CONFIG_POLLS).parquet(polls_path), handle, f"{root}/checkpoint", trigger)
-    return read_or_empty(spark, versions, CONFIG_HISTORY)
+    return read_stream_versions(spark, root)
+
+
+def read_stream_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Versions stored so far by the configuration stream under ``root``."""
+    return read_or_empty(spark, f"{root}/versions", CONFIG_HISTORY)
 
 
 # Cluster series -------------------------------------------------------------------------
@@ -247,7 +271,12 @@ def stream_cluster_series(spark: SparkSession, fleet_path: str, servers: DataFra
             .parquet(f"{out}/batch={batch_id}")
 
     _run(series, handle, f"{root}/checkpoint", trigger, output_mode="update")
-    rows = read_or_empty(spark, out, SERIES)
+    return read_stream_series(spark, root)
+
+
+def read_stream_series(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster series maintained so far by the series stream under ``root``."""
+    rows = read_or_empty(spark, f"{root}/series", SERIES)
     # A null cluster is its own group, so the newest generation is found with a
     # window (nulls partition together) rather than an equi-join.
     newest = F.max("gen").over(Window.partitionBy("bucket_start", "cluster_group", "wait_type"))

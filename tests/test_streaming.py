@@ -72,3 +72,20 @@ def test_series_stream_equals_batch(spark, small_dir):
     got, _ = rows_of(jobs.stream_cluster_series(spark, stream_path(small_dir, "fleet_waits"), servers,
                                                 tempfile.mkdtemp(prefix="stream-")))
     assert got == expected
+
+
+def test_continuous_trigger_keeps_running_until_stopped(spark, small_dir):
+    import time
+    root = tempfile.mkdtemp(prefix="stream-")
+    servers = read_table(spark, small_dir, "db_servers")
+    jobs.stream_cluster_series(spark, stream_path(small_dir, "fleet_waits"), servers, root,
+                               trigger={"processingTime": "1 second"})
+    try:
+        deadline = time.time() + 60
+        while jobs.read_stream_series(spark, root).count() == 0 and time.time() < deadline:
+            time.sleep(1)
+        assert len(spark.streams.active) == 1
+        assert jobs.read_stream_series(spark, root).count() > 0
+    finally:
+        for q in spark.streams.active:
+            q.stop()
