@@ -170,3 +170,20 @@ def serialize_objects(rows: DataFrame, id_col: str = "id", now: dt.datetime | No
     doc = F.to_json(F.struct(*[F.col(c) for c in rows.columns]), {"ignoreNullFields": "false"})
     return rows.select(F.col(id_col).cast("string").alias("object_id"),
                        F.lit(now).cast("timestamp").alias("observed_at"), doc.alias("config_json"))
+
+
+def vanished_objects(polls: DataFrame, history: DataFrame, grace_hours: int = 24) -> DataFrame:
+    """Objects the tagged polls stopped reporting: stored or polled objects whose last tagged
+    poll is more than ``grace_hours`` before the newest poll of any object, or that no
+    tagged poll reported at all.  Change capture never records such a disappearance
+    (a deleted object, or one that lost its owner tag, is simply not polled)."""
+    tagged = tagged_snapshots(polls).groupBy("object_id").agg(F.max("observed_at").alias("last_seen"))
+    newest = polls.agg(F.max("observed_at")).first()[0]
+    stored = history.groupBy("object_id").agg(F.max("version").alias("last_version"),
+                                              F.max("change_time").alias("last_change"))
+    both = stored.join(tagged, "object_id", "full_outer")
+    cutoff = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {grace_hours} HOURS")
+    gone = F.col("last_seen").isNull() | (F.col("last_seen") < cutoff)
+    return both.where(gone).select("object_id", "last_version", "last_change", "last_seen",
+                                   F.when(F.col("last_seen").isNull(), F.lit("never_polled"))
+                                   .otherwise(F.lit("stopped")).alias("status"))

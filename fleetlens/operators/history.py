@@ -286,3 +286,27 @@ def daily_config_changes(history: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("previous_version").isNotNull(), F.size("added")).otherwise(0)).cast("long")
         .alias("entries_added"),
         F.sum(F.size("removed")).cast("long").alias("entries_removed"))
+
+
+def config_inventory(history: DataFrame) -> DataFrame:
+    """The latest stored state of every object as typed columns: kind, name, instance type,
+    run state, zone, private address, group name, inbound rule count and leaf count."""
+    latest = (history.groupBy("object_id")
+              .agg(F.max_by(F.struct("version", "change_time", "config_json"), "version").alias("h"))
+              .select("object_id", "h.version", "h.change_time", "h.config_json"))
+    names = object_names(latest.withColumn("alert_sent", F.lit(None).cast("boolean")))
+    doc = F.try_parse_json("config_json")
+
+    def text(path):
+        return F.try_variant_get(doc, path, "string")
+    kind = (F.when(F.col("object_id").startswith("i-"), F.lit("instance"))
+            .when(F.col("object_id").startswith("sg-"), F.lit("security_group")).otherwise(F.lit("other")))
+    return latest.join(names, ["object_id", "version"], "left").select(
+        "object_id", kind.alias("kind"), "object_name", "version", "change_time",
+        text("$.InstanceType").alias("instance_type"), text("$.State.Name").alias("state"),
+        text("$.Placement.AvailabilityZone").alias("availability_zone"),
+        text("$.PrivateIpAddress").alias("private_ip"), text("$.GroupName").alias("group_name"),
+        F.when(F.try_variant_get(doc, "$.IpPermissions", "array<variant>").isNotNull(),
+               F.size(F.try_variant_get(doc, "$.IpPermissions", "array<variant>"))).alias("inbound_rules"),
+        F.size(F.coalesce(json_leaves("config_json"),
+                          F.array().cast("array<struct<path:string,value:string>>"))).alias("leaves"))

@@ -166,6 +166,17 @@ def daily_config_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.daily_config_changes(_history(spark, data_dir))
 
 
+def config_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest stored state of every object as typed columns."""
+    return history.config_inventory(_history(spark, data_dir))
+
+
+def vanished_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects the tagged polls stopped reporting."""
+    polls, hist = tables(spark, data_dir, "config_polls", "config_history")
+    return configs.vanished_objects(polls, hist)
+
+
 def path_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Configuration paths that change most often, and across how many objects."""
     return history.path_churn(_history(spark, data_dir))

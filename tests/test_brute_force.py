@@ -235,3 +235,36 @@ def test_path_churn(spark, mid_dir):
     want = {(pth, n, len(objects[pth])) for pth, n in changes.items()}
     got = {tuple(r) for r in cjobs.path_churn(spark, mid_dir).collect()}
     assert got == want
+
+
+def test_config_inventory(spark, mid_dir):
+    from fleetlens.functions.json_leaves import leaves
+    h = load(mid_dir, "config_history")
+    latest = h.sort_values("version").groupby("object_id").tail(1)
+    want = {}
+    for r in latest.itertuples():
+        doc = json.loads(r.config_json)
+        state = doc.get("State") if isinstance(doc.get("State"), dict) else {}
+        place = doc.get("Placement") if isinstance(doc.get("Placement"), dict) else {}
+        perms = doc.get("IpPermissions")
+        want[r.object_id] = (r.version, first_name(doc, r.object_id), doc.get("InstanceType"), state.get("Name"),
+                             place.get("AvailabilityZone"), doc.get("GroupName"),
+                             len(perms) if isinstance(perms, list) else None, len(leaves(r.config_json)))
+    got = {r.object_id: (r.version, r.object_name, r.instance_type, r.state, r.availability_zone, r.group_name,
+                         r.inbound_rules, r.leaves)
+           for r in cjobs.config_inventory(spark, mid_dir).collect()}
+    assert got == want
+
+
+def test_vanished_objects(spark, mid_dir):
+    from fleetlens.operators.configs import tagged_snapshots
+    from fleetlens.sources.tables import read_table
+    polls = read_table(spark, mid_dir, "config_polls")
+    seen = {r.object_id: r.t for r in tagged_snapshots(polls).groupBy("object_id")
+            .agg(__import__("pyspark.sql.functions", fromlist=["max"]).max("observed_at").alias("t")).collect()}
+    newest = max(utc_naive(t) for t in load(mid_dir, "config_polls").observed_at)
+    stored = set(load(mid_dir, "config_history").object_id)
+    want = {o for o in stored | set(seen)
+            if o not in seen or utc_naive(seen[o]) < newest - pd.Timedelta(hours=24)}
+    got = {r.object_id for r in cjobs.vanished_objects(spark, mid_dir).collect()}
+    assert got == want
