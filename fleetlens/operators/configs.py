@@ -172,18 +172,31 @@ def serialize_objects(rows: DataFrame, id_col: str = "id", now: dt.datetime | No
                        F.lit(now).cast("timestamp").alias("observed_at"), doc.alias("config_json"))
 
 
-def vanished_objects(polls: DataFrame, history: DataFrame, grace_hours: int = 24) -> DataFrame:
-    """Objects the tagged polls stopped reporting: stored or polled objects whose last tagged
-    poll is more than ``grace_hours`` before the newest poll of any object, or that no
-    tagged poll reported at all.  Change capture never records such a disappearance
-    (a deleted object, or one that lost its owner tag, is simply not polled)."""
-    tagged = tagged_snapshots(polls).groupBy("object_id").agg(F.max("observed_at").alias("last_seen"))
+def vanished_objects(polls: DataFrame, history: DataFrame, grace_hours: int = 24,
+                     missed_intervals: int = 3) -> DataFrame:
+    """Objects the tagged polls stopped reporting.
+
+    An object has vanished when no tagged poll reported it, or when the time since
+    its last tagged poll (up to the newest poll of any object) exceeds both
+    ``grace_hours`` and ``missed_intervals`` times its own mean interval between
+    polls.  Objects are not in every collector run, so the bound follows each
+    object's own cadence.  Change capture never records such a disappearance: a
+    deleted object, or one that lost its owner tag, is simply not polled.
+    """
+    seen = tagged_snapshots(polls).groupBy("object_id").agg(
+        F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("polls"))
     newest = polls.agg(F.max("observed_at")).first()[0]
     stored = history.groupBy("object_id").agg(F.max("version").alias("last_version"),
                                               F.max("change_time").alias("last_change"))
-    both = stored.join(tagged, "object_id", "full_outer")
-    cutoff = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {grace_hours} HOURS")
-    gone = F.col("last_seen").isNull() | (F.col("last_seen") < cutoff)
-    return both.where(gone).select("object_id", "last_version", "last_change", "last_seen",
-                                   F.when(F.col("last_seen").isNull(), F.lit("never_polled"))
-                                   .otherwise(F.lit("stopped")).alias("status"))
+    both = stored.join(seen, "object_id", "full_outer")
+    secs = F.unix_timestamp
+    mean_gap = F.when(F.col("polls") > 1, (secs("last_seen") - secs("first_seen")) / (F.col("polls") - 1))
+    allowed = F.greatest(F.lit(grace_hours * 3600.0),
+                         F.coalesce(mean_gap * F.lit(missed_intervals), F.lit(0.0)))
+    silent = F.unix_timestamp(F.lit(newest).cast("timestamp")) - secs("last_seen")
+    gone = F.col("last_seen").isNull() | (silent > allowed)
+    return both.where(gone).select(
+        "object_id", "last_version", "last_change", "last_seen",
+        (silent / F.lit(3600.0)).alias("hours_silent"),
+        F.when(F.col("last_seen").isNull(), F.lit("never_polled")).otherwise(F.lit("stopped")).alias("status"))

@@ -257,14 +257,23 @@ def test_config_inventory(spark, mid_dir):
 
 
 def test_vanished_objects(spark, mid_dir):
+    from pyspark.sql import functions as F
+
     from fleetlens.operators.configs import tagged_snapshots
     from fleetlens.sources.tables import read_table
     polls = read_table(spark, mid_dir, "config_polls")
-    seen = {r.object_id: r.t for r in tagged_snapshots(polls).groupBy("object_id")
-            .agg(__import__("pyspark.sql.functions", fromlist=["max"]).max("observed_at").alias("t")).collect()}
+    seen = {r.object_id: [utc_naive(x) for x in r.ts] for r in tagged_snapshots(polls).groupBy("object_id")
+            .agg(F.collect_list("observed_at").alias("ts")).collect()}
     newest = max(utc_naive(t) for t in load(mid_dir, "config_polls").observed_at)
     stored = set(load(mid_dir, "config_history").object_id)
-    want = {o for o in stored | set(seen)
-            if o not in seen or utc_naive(seen[o]) < newest - pd.Timedelta(hours=24)}
+    want = set()
+    for o in stored | set(seen):
+        if o not in seen:
+            want.add(o)
+            continue
+        ts = sorted(seen[o])
+        gap = (ts[-1] - ts[0]).total_seconds() / (len(ts) - 1) if len(ts) > 1 else 0.0
+        if (newest - ts[-1]).total_seconds() > max(24 * 3600.0, 3 * gap):
+            want.add(o)
     got = {r.object_id for r in cjobs.vanished_objects(spark, mid_dir).collect()}
     assert got == want
