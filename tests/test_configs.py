@@ -197,3 +197,15 @@ def test_daily_config_changes_counts(spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r.versions, r.objects_changed, r.new_objects, r.entries_added, r.entries_removed) == (3, 1, 1, 2, 1)
+
+
+def test_rendered_row_is_exact(spark):
+    import datetime as dt
+    report = spark.createDataFrame(
+        [(dt.datetime(2026, 3, 1, 12, 0, 5), "a<b", "i-1", 2, 1, ["x : 1 & 2"], ["y : >"])],
+        "change_time timestamp, object_name string, object_id string, current_version long, "
+        "previous_version long, added array<string>, removed array<string>")
+    row = history.render_change_report(report).first()
+    assert row.html == ("<tr><td>2026-03-01 12:00:05</td><td>a&lt;b</td><td>i-1</td>"
+                        "<td><table><tr><td>x : 1 &amp; 2</td></tr></table></td>"
+                        "<td><table><tr><td>y : &gt;</td></tr></table></td></tr>")

@@ -60,3 +60,30 @@ def test_pages_cover_each_eligible_row_once(spark_session, ids, cursor, size):
     eligible = sorted(i for i in ids if i > cursor)
     assert sorted(planned) == eligible
     assert [planned[i] for i in eligible] == [k // size for k in range(len(eligible))]
+
+
+def recursive_leaves(node, path=None, root=True):
+    """A plain recursive walk, written independently of the iterative helper."""
+    out = []
+    if isinstance(node, dict):
+        for k, v in node.items():
+            out += recursive_leaves(v, k if path is None else f"{path} -> {k}", False)
+    elif isinstance(node, list):
+        for i, v in enumerate(node):
+            seg = str(i) if root else "#"
+            out += recursive_leaves(v, seg if path is None else f"{path} -> {seg}", False)
+    elif path is not None:
+        if node is None:
+            out.append((path, None))
+        elif node is True or node is False:
+            out.append((path, "true" if node else "false"))
+        else:
+            out.append((path, str(node)))
+    return out
+
+
+@given(st.one_of(st.dictionaries(st.text("abc", min_size=1, max_size=2), docs, max_size=5),
+                 st.lists(docs, max_size=4)))
+@settings(max_examples=300, deadline=None)
+def test_iterative_walk_equals_recursive_walk(doc):
+    assert sorted(leaves(json.dumps(doc)), key=str) == sorted(recursive_leaves(doc), key=str)
