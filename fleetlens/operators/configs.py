@@ -30,7 +30,10 @@ POLL_COLS = ["poll_id", "object_kind", "observed_at"]
 
 
 def checked_polls(polls: DataFrame) -> DataFrame:
-    """Polls with ``problem``: null when usable, else the reason it is rejected."""
+    """Polls with ``problem``: null when usable, else the reason it is rejected.
+    Polls that already carry ``problem`` are returned unchanged."""
+    if "problem" in polls.columns:
+        return polls
     return spread(polls).withColumn("problem", json_problem("payload"))
 
 

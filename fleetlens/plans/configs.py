@@ -59,6 +59,7 @@ def capture_config_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """New versions, with the rejected polls quarantined and the versions stored with their leaves."""
     polls, hist = tables(spark, data_dir, "config_polls", "config_history")
     base = run_dir(spark, "capture_config_versions")
+    polls = cut_lineage(configs.checked_polls(polls))   # each payload is checked once
     configs.rejected_config_polls(polls).write.mode("overwrite").parquet(f"{base}/rejected")
     new = cut_lineage(configs.capture_config_versions(polls, hist))
     store_versions(new, f"{base}/versions")
