@@ -277,3 +277,54 @@ def test_vanished_objects(spark, mid_dir):
             want.add(o)
     got = {r.object_id for r in cjobs.vanished_objects(spark, mid_dir).collect()}
     assert got == want
+
+
+def test_apply_retention(spark, mid_dir):
+    from collections import Counter
+
+    from fleetlens.plans import waits as wjobs
+    d = load(mid_dir, "server_deltas")
+    cutoff = pd.Timestamp("2026-04-05").to_pydatetime()
+    want = Counter((r.source_server, r.server_name, utc_naive(r.collect_time), r.wait_type, r.wait_sec, r.wait_count)
+                   for r in d.itertuples() if utc_naive(r.collect_time) > cutoff)
+    got = Counter(tuple(r) for r in wjobs.apply_retention(spark, mid_dir).collect())
+    assert got == want
+
+
+def test_collector_keeps_fourteen_days_of_significant_waits(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from fleetlens.plans import waits as wjobs
+    cutoff = pd.Timestamp("2026-03-29", tz="UTC").to_pydatetime()
+    want = {tuple(r) for r in wjobs.significant_waits(spark, small_dir).where(F.col("collect_time") > cutoff).collect()}
+    got = {tuple(r) for r in wjobs.collect_wait_deltas(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_detect_changes(spark, mid_dir):
+    from fleetlens.functions.json_leaves import leaves
+    from fleetlens.operators.configs import tagged_snapshots
+    from fleetlens.sources.tables import read_table
+
+    def keys(text):
+        return {(key(p), v is None, key(v) if v is not None else "") for p, v in (leaves(text) or [])}
+    h = load(mid_dir, "config_history")
+    latest = {r.object_id: keys(r.config_json) for r in h.sort_values("version").groupby("object_id").tail(1).itertuples()}
+    snaps = tagged_snapshots(read_table(spark, mid_dir, "config_polls")).collect()
+    want = {(r.poll_id, r.object_id, r.object_id not in latest or keys(r.config_json) != latest[r.object_id])
+            for r in snaps}
+    got = {tuple(r) for r in cjobs.detect_changes(spark, mid_dir).collect()}
+    assert got == want
+
+
+def test_serialize_objects(spark, mid_dir):
+    servers = load(mid_dir, "db_servers")
+    got = {r.object_id: r for r in cjobs.serialize_objects(spark, mid_dir).collect()}
+    assert len(got) == len(servers)
+    for r in servers.itertuples():
+        row = got[str(r.id)]
+        doc = json.loads(row.config_json)
+        assert list(doc) == ["id", "server_name", "cluster_group"]
+        assert doc == {"id": r.id, "server_name": r.server_name,
+                       "cluster_group": None if pd.isna(r.cluster_group) else r.cluster_group}
+        assert row.observed_at == pd.Timestamp("2026-04-12").to_pydatetime()
