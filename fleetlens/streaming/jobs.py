@@ -45,6 +45,13 @@ PROGRESS = "batch_id long, last_id long"
 SAMPLE_KEY = ["server_name", "collect_time", "wait_type"]
 
 
+def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None):
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, trigger=None, output_mode: str = "append"):
     """Start the stream.  A trigger that ends by itself (availableNow, once) is waited for;
     a continuous one is left running and its query handle returned (see ``spark.streams``)."""
@@ -118,10 +125,8 @@ def stream_counter_deltas(spark: SparkSession, samples_path: str, root: str, tri
         deltas.withColumn("gen", gen).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         affected.select(*tick_cols, gen.alias("gen")).write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
 
-    reader = spark.readStream.schema(WAIT_SAMPLES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    _run(reader.parquet(samples_path), handle, f"{root}/checkpoint", trigger)
+    _run(_reader(spark, WAIT_SAMPLES, max_files_per_trigger).parquet(samples_path), handle,
+         f"{root}/checkpoint", trigger)
     return read_stream_deltas(spark, root)
 
 
@@ -137,7 +142,7 @@ def read_stream_deltas(spark: SparkSession, root: str) -> DataFrame:
 # Consolidation -------------------------------------------------------------------
 
 def stream_consolidate(spark: SparkSession, deltas_path: str, fleet: DataFrame, servers: DataFrame,
-                       root: str, trigger=None) -> DataFrame:
+                       root: str, trigger=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuously pull new local deltas of registered servers into the central table.
 
     The marks come from the central table as it was when the stream started.  Rows
@@ -169,7 +174,8 @@ def stream_consolidate(spark: SparkSession, deltas_path: str, fleet: DataFrame,
         spark.createDataFrame([(batch_id, last if last is not None else start)], PROGRESS) \
             .write.mode("overwrite").parquet(f"{progress}/batch={batch_id}")
 
-    _run(spark.readStream.schema(SERVER_DELTAS).parquet(deltas_path), handle, f"{root}/checkpoint", trigger)
+    _run(_reader(spark, SERVER_DELTAS, max_files_per_trigger).parquet(deltas_path), handle,
+         f"{root}/checkpoint", trigger)
     return read_stream_appended(spark, root)
 
 
@@ -181,7 +187,8 @@ def read_stream_appended(spark: SparkSession, root: str) -> DataFrame:
 # Bulk export ---------------------------------------------------------------------
 
 def stream_bulk_export(spark: SparkSession, fleet_path: str, servers: DataFrame, meta: DataFrame,
-                       root: str, now: dt.datetime, trigger=None) -> DataFrame:
+                       root: str, now: dt.datetime, trigger=None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Export everything new in the central table as payload files, recording the cursor after
     each written batch; returns the exported rows (id, batch_no, index_line, record_line)."""
     settings, payloads, exported = f"{root}/settings", f"{root}/payloads", f"{root}/exported"
@@ -208,7 +215,8 @@ def stream_bulk_export(spark: SparkSession, fleet_path: str, servers: DataFrame,
         commit_export_cursor(cfg, last, now).withColumn("gen", F.lit(batch_id).cast("long")) \
             .write.mode("overwrite").parquet(f"{settings}/snap={batch_id}")
 
-    _run(spark.readStream.schema(FLEET_WAITS).parquet(fleet_path), handle, f"{root}/checkpoint", trigger)
+    _run(_reader(spark, FLEET_WAITS, max_files_per_trigger).parquet(fleet_path), handle,
+         f"{root}/checkpoint", trigger)
     return read_stream_exports(spark, root)
 
 
@@ -220,7 +228,7 @@ def read_stream_exports(spark: SparkSession, root: str) -> DataFrame:
 # Configuration capture ---------------------------------------------------------------
 
 def stream_config_changes(spark: SparkSession, polls_path: str, history: DataFrame, root: str,
-                          trigger=None) -> DataFrame:
+                          trigger=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuous version capture: the stored history plus the versions written so far is the
     state each batch is compared with.  Returns the versions appended by the stream."""
     versions, rejected = f"{root}/versions", f"{root}/rejected"
@@ -236,7 +244,8 @@ def stream_config_changes(spark: SparkSession, polls_path: str, history: DataFra
                                             F.array().cast("array<struct<path:string,value:string>>"))) \
             .write.mode("append").parquet(versions)
 
-    _run(spark.readStream.schema(CONFIG_POLLS).parquet(polls_path), handle, f"{root}/checkpoint", trigger)
+    _run(_reader(spark, CONFIG_POLLS, max_files_per_trigger).parquet(polls_path), handle,
+         f"{root}/checkpoint", trigger)
     return read_stream_versions(spark, root)
 
 

@@ -89,3 +89,26 @@ def test_continuous_trigger_keeps_running_until_stopped(spark, small_dir):
     finally:
         for q in spark.streams.active:
             q.stop()
+
+
+def test_consolidate_stream_split_and_restart(spark, small_dir):
+    fleet = read_table(spark, small_dir, "fleet_waits")
+    servers = read_table(spark, small_dir, "db_servers")
+    deltas = read_table(spark, small_dir, "server_deltas")
+    expected = {(r.server_name, r.collect_time, r.wait_type, r.wait_sec, r.wait_count)
+                for r in fleet_jobs.consolidate_fleet_waits(spark, small_dir).collect()}
+    base_max = fleet.agg(F.max("id")).first()[0]
+    landing = tempfile.mkdtemp(prefix="landing-")
+    root = tempfile.mkdtemp(prefix="stream-")
+    keyed = deltas.withColumn("_part", F.abs(F.hash("source_server", "collect_time")) % 3)
+    for k in (0, 1):
+        keyed.where(F.col("_part") == k).drop("_part").coalesce(1).write.mode("append").parquet(landing)
+    jobs.stream_consolidate(spark, landing, fleet, servers, root, max_files_per_trigger=1)
+    keyed.where(F.col("_part") == 2).drop("_part").coalesce(1).write.mode("append").parquet(landing)
+    out = jobs.stream_consolidate(spark, landing, fleet, servers, root, max_files_per_trigger=1)
+    rows = out.collect()
+    assert {(r.server_name, r.collect_time, r.wait_type, r.wait_sec, r.wait_count) for r in rows} == expected
+    ids = [r.id for r in rows]
+    assert len(ids) == len(set(ids)) == len(expected) and min(ids) > base_max
+    again = jobs.stream_consolidate(spark, landing, fleet, servers, root, max_files_per_trigger=1)
+    assert again.count() == len(rows)
