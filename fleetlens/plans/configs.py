@@ -20,8 +20,11 @@ VERSION_COLS = ["object_id", "version", "change_time", "config_json", "alert_sen
 # Polls -----------------------------------------------------------------------
 
 def read_config_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One snapshot per usable poll and polled object."""
+    """One snapshot per usable poll and polled object; unusable polls go to a quarantine folder."""
     (polls,) = tables(spark, data_dir, "config_polls")
+    polls = cut_lineage(configs.checked_polls(polls))   # each payload is checked once
+    configs.rejected_config_polls(polls).write.mode("overwrite") \
+        .parquet(f"{run_dir(spark, 'read_config_snapshots')}/rejected")
     return configs.read_config_snapshots(polls)
 
 

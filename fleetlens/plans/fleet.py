@@ -76,9 +76,15 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_fleet_waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows to append to the central table, with fresh ids."""
-    deltas, fleet, servers = tables(spark, data_dir, "server_deltas", "fleet_waits", "db_servers")
-    return consolidate.consolidate_fleet_waits(deltas, fleet, servers)
+    """Pull every registered server's new rows into the central table, with fresh ids.
+
+    The rows are appended (one partitioned append next to the given central table)
+    and the appended rows are returned, read back.
+    """
+    deltas, servers = tables(spark, data_dir, "server_deltas", "db_servers")
+    append_path = f"{run_dir(spark, 'consolidate_fleet_waits')}/fleet_waits"
+    append_pulled(spark, deltas, servers, [table_path(data_dir, "fleet_waits")], append_path)
+    return central_table(spark, [append_path])
 
 
 def central_table(spark: SparkSession, paths: list[str]) -> DataFrame:
