@@ -328,3 +328,26 @@ def test_serialize_objects(spark, mid_dir):
         assert doc == {"id": r.id, "server_name": r.server_name,
                        "cluster_group": None if pd.isna(r.cluster_group) else r.cluster_group}
         assert row.observed_at == pd.Timestamp("2026-04-12").to_pydatetime()
+
+
+def test_snapshot_leaves_round_trip(spark, mid_dir):
+    """Leaves of the unwrapped snapshots equal the leaves of each raw payload's objects."""
+    from collections import Counter
+
+    from fleetlens.functions.json_leaves import leaves, problem
+    from fleetlens.operators import configs as ops
+    from fleetlens.sources.tables import read_table
+    got = Counter((r.poll_id, r.object_id, r.path, r.value) for r in
+                  ops.flatten_configs(ops.read_config_snapshots(read_table(spark, mid_dir, "config_polls"))).collect())
+    want = Counter()
+    for r in load(mid_dir, "config_polls").itertuples():
+        if r.payload is None or problem(r.payload) is not None:
+            continue
+        doc = json.loads(r.payload)
+        objs = doc.get("Instances", []) if r.object_kind == "instance" else [doc]
+        for o in objs:
+            oid = o.get("InstanceId") if r.object_kind == "instance" else o.get("GroupId")
+            if oid is not None:
+                for p, v in leaves(json.dumps(o)):
+                    want[(r.poll_id, oid, p, v)] += 1
+    assert got == want
