@@ -41,6 +41,8 @@ SERIES = ("bucket_start timestamp, cluster_group string, wait_type string, wait_
           "wait_count long, gen long")
 TICK_GENERATIONS = "server_name string, collect_time timestamp, gen long"
 TICKS = "server_name string, collect_time timestamp"
+DATED_TICKS = "server_name string, collect_time timestamp, collect_date date"
+DAY_LAST_TICK = "server_name string, collect_date date, last_tick timestamp"
 PROGRESS = "batch_id long, last_id long"
 SAMPLE_KEY = ["server_name", "collect_time", "wait_type"]
 
@@ -78,13 +80,16 @@ def stream_counter_deltas(spark: SparkSession, samples_path: str, root: str, tri
     Every batch stores its samples (exact repeats skipped, null-counter rows also
     quarantined) and adds its ticks to a tick index.  It then recomputes the ticks it
     brought and the tick that follows each of them, since a late tick changes its
-    successor's baseline.  Neighbours come from the tick index, which is about one row
-    per 350 samples; sample rows are read only for the ticks involved, pruned to their
+    successor's baseline.  Neighbours come from the tick index (one row per tick,
+    partitioned by date), read only from the batch's earliest date on, plus each
+    server's latest earlier tick taken from a small per-(server, day) log of last
+    ticks; so a batch reads in proportion to how late its ticks are, not to the
+    history.  Sample rows are read only for the ticks involved, pruned to their
     dates.  Each recomputed tick's rows are written as a new generation, and the
     result is the newest generation of every tick, so late or hours-late ticks end up
     compared with the latest earlier tick of their server whatever the batch split.
     """
-    store, index = f"{root}/samples", f"{root}/tick_index"
+    store, index, day_log = f"{root}/samples", f"{root}/tick_index", f"{root}/day_last_tick"
     out, marks, quarantine = f"{root}/deltas", f"{root}/ticks", f"{root}/quarantine"
     tick_cols = ["server_name", "collect_time"]
 
@@ -99,11 +104,21 @@ def stream_counter_deltas(spark: SparkSession, samples_path: str, root: str, tri
                     .where(F.col("collect_date").isin(dates)).select(*SAMPLE_KEY))
         rows.join(existing, SAMPLE_KEY, "left_anti").write.mode("append").partitionBy("collect_date").parquet(store)
         new_ticks = batch.select(*tick_cols).distinct()
-        known = read_or_empty(spark, index, TICKS)
-        new_ticks.join(known, tick_cols, "left_anti").write.mode("append").parquet(index)
+        dated = new_ticks.withColumn("collect_date", F.to_date("collect_time"))
+        known = read_or_empty(spark, index, DATED_TICKS).where(F.col("collect_date").isin(dates))
+        dated.join(known.select(*tick_cols), tick_cols, "left_anti") \
+            .write.mode("append").partitionBy("collect_date").parquet(index)
+        dated.groupBy("server_name", "collect_date").agg(F.max("collect_time").alias("last_tick")) \
+            .write.mode("overwrite").parquet(f"{day_log}/batch={batch_id}")
 
         servers = new_ticks.select("server_name").distinct()
-        paired = counters.pair_ticks(read_or_empty(spark, index, TICKS).join(servers, "server_name", "left_semi"))
+        start = min(dates)
+        recent = (read_or_empty(spark, index, DATED_TICKS).where(F.col("collect_date") >= F.lit(start))
+                  .join(servers, "server_name", "left_semi").select(*tick_cols))
+        earlier = (read_or_empty(spark, day_log, DAY_LAST_TICK).where(F.col("collect_date") < F.lit(start))
+                   .join(servers, "server_name", "left_semi")
+                   .groupBy("server_name").agg(F.max("last_tick").alias("collect_time")))
+        paired = counters.pair_ticks(recent.unionByName(earlier))
         touched = paired.join(new_ticks, tick_cols, "left_semi")
         affected = (touched.select(*tick_cols)
                     .unionByName(touched.where(F.col("next_time").isNotNull())
