@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.joins import sized_broadcast
 from fleetlens.operators import configs, consolidate, counters, export, registry
 from fleetlens.functions.json_leaves import json_leaves
+from fleetlens.functions.names import name_key
 from fleetlens.schemas import (
     CONFIG_HISTORY, CONFIG_POLLS, FLEET_WAITS, META_CONFIG, SERVER_DELTAS, WAIT_DELTAS, WAIT_SAMPLES,
 )
@@ -250,6 +251,7 @@ def stream_config_changes(spark: SparkSession, polls_path: str, history: DataFra
     cols = ["object_id", "version", "change_time", "config_json", "alert_sent"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = cut_lineage(configs.checked_polls(batch))   # each payload is checked once
         configs.rejected_config_polls(batch).write.mode("overwrite").parquet(f"{rejected}/batch={batch_id}")
         stored = read_or_empty(spark, versions, CONFIG_HISTORY)
         state = history.select(*cols).unionByName(stored.select(*cols))
@@ -283,7 +285,7 @@ def stream_cluster_series(spark: SparkSession, fleet_path: str, servers: DataFra
     reg = sized_broadcast(registry.registry(servers).select("name_key", "cluster_group"))
     stream = (spark.readStream.schema(FLEET_WAITS).parquet(fleet_path)
               .withWatermark("collect_time", lateness)
-              .withColumn("name_key", F.lower(F.rtrim("server_name")))
+              .withColumn("name_key", name_key("server_name"))
               .join(reg, "name_key", "inner"))
     series = (stream.groupBy(F.window("collect_time", bucket).alias("w"), "cluster_group", "wait_type")
               .agg(F.sum("wait_sec").alias("wait_sec"), F.sum("wait_count").alias("wait_count"))
