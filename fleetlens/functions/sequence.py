@@ -80,7 +80,9 @@ def with_running_count(df: DataFrame, keys: Sequence[str], order: Sequence, buck
     frame.  ``bucket`` is one or more columns, monotone in ``order``.
 
     Rows are numbered inside ``(keys, bucket)`` chunks and shifted by the total of
-    all earlier chunks, taken from a per-chunk summary.
+    all earlier chunks, taken from a per-chunk summary.  With no keys, that summary
+    (one row per chunk, e.g. per server and day, not per input row) is ordered in a
+    single window partition; the input rows themselves are never gathered.
     """
     keys = list(keys)
     bucket_cols = _cols(bucket)
