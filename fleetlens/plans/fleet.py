@@ -130,7 +130,7 @@ def append_pulled(spark: SparkSession, deltas: DataFrame, servers: DataFrame, ba
         marks = stored.where(F.col("gen") == gen).drop("gen")
     new = cut_lineage(consolidate.consolidate_fleet_waits(deltas, current, servers, marks=marks))
     rows = new.withColumn("collect_date", F.to_date("collect_time"))
-    append_new(rows, append_path, FLEET_KEY, FLEET_WAITS, partition_by=["collect_date"])
+    append_new(rows, append_path, FLEET_KEY, FLEET_WAITS, partition_by=["collect_date"], materialise=False)
     (consolidate.advance_marks(marks, new).withColumn("gen", F.lit(gen + 1).cast("long"))
      .write.mode("overwrite").parquet(f"{marks_path}/gen={gen + 1}"))
     return central_table(spark, base_paths + [append_path])

@@ -39,11 +39,13 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def append_new(rows: DataFrame, path: str, key, schema: StructType, partition_by=None) -> None:
+def append_new(rows: DataFrame, path: str, key, schema: StructType, partition_by=None,
+               materialise: bool = True) -> None:
     """Append the rows whose key the table at ``path`` does not hold yet.
 
     When the table is partitioned by ``collect_date``, only the partitions of the
-    incoming rows' dates are read for the comparison.
+    incoming rows' dates are read for the comparison.  Pass ``materialise=False``
+    when ``rows`` is already checkpointed.
     """
     spark = rows.sparkSession
     full_schema = schema
@@ -53,7 +55,8 @@ def append_new(rows: DataFrame, path: str, key, schema: StructType, partition_by
     existing = read_or_empty(spark, path, full_schema)
     if partition_by and "collect_date" in partition_by:
         # Materialise once, so listing the dates does not compute the rows twice.
-        rows = cut_lineage(rows)
+        if materialise:
+            rows = cut_lineage(rows)
         dates = [r[0] for r in rows.select("collect_date").distinct().collect()]
         existing = existing.where(F.col("collect_date").isin(dates))
     new = rows.join(existing.select(*key), list(key), "left_anti")
