@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions.joins import sized_broadcast
 from fleetlens.llm.storage import stored
 
+CENTRE_ROUNDS = 2
+
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
     """``edges`` (u, v) with ``m``, the smallest v of each u, or u itself if smaller."""
@@ -46,40 +48,50 @@ def similar_groups(items: DataFrame, near: Callable[[Column, Column], Column],
     ``sketch``.  ``near`` compares two sketches cheaply, ``confirm`` keeps the pairs (a, b) that are
     truly linked.  Items without a link are not returned.
 
-    In a bucket of items that share a key, all are first compared with the smallest one.  Those
-    that this connects need no comparison among themselves, so afterwards only the strays of a
-    bucket are compared with its other groups.  A large group of copies thus costs one comparison
-    for each member and key, and no pair that could join two groups is left out.
+    In a bucket of items that share a key, all are compared with one of them, the bucket's centre.
+    Those that this connects need no comparison among themselves.  After ``CENTRE_ROUNDS`` more
+    rounds with other centres, only the strays of a bucket are compared with its other groups.  A
+    large group of copies thus costs a few comparisons for each member and key, and no pair that
+    could join two groups is left out.
     """
     rows = items.select("id", F.explode("keys").alias("key"))
     buckets = stored(rows.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first"),
                                              F.max("id").alias("last")).where("n > 1"), "buckets")
-    crowded = sized_broadcast(buckets.where("n > 2").select("key", "first"))
-    members = stored(rows.join(crowded, "key").where("id <> first"), "buckets")
+    crowded = stored(rows.join(sized_broadcast(buckets.where("n > 2").select("key", "first")), "key"), "buckets")
     sketches = items.select("id", "sketch")
 
-    def sketched(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame) -> DataFrame:
         a, b = (sketches.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-        return pairs.join(b, "b").join(a, "a").where(near(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b")
+        close = pairs.join(b, "b").join(a, "a").where(near(F.col("sketch_a"), F.col("sketch_b")))
+        return stored(confirm(stored(close.select("a", "b"), "pairs")), "links")
 
-    pairs = buckets.where("n = 2 and first <> last").select(F.col("first").alias("a"), F.col("last").alias("b"))
-    pairs = pairs.union(members.select("first", "id")).distinct()
-    links = stored(confirm(stored(sketched(pairs), "pairs")), "links")
+    pairs = buckets.where("n = 2").select(F.col("first").alias("a"), F.col("last").alias("b"))
+    links = linked(pairs.union(crowded.select("first", "id")).where("a <> b").distinct())
     groups = connected_components(links)
-
-    group_of = groups.select("id", "group_id")
-    first_group = groups.select(F.col("id").alias("first"), F.col("group_id").alias("first_group"))
-    members = (members.join(group_of, "id", "left").join(first_group, "first", "left")
-               .select("key", "id", F.coalesce("group_id", "id").alias("group"),
-                       (F.coalesce("group_id", "id") != F.coalesce("first_group", "first")).alias("stray")))
+    for salt in range(CENTRE_ROUNDS):
+        members = crowded.join(groups, "id", "left").select("key", "id", F.coalesce("group_id", "id").alias("group"))
+        members = stored(members, "buckets")
+        centres = members.groupBy("key").agg(F.min_by(F.struct("id", "group"), F.xxhash64("id", "key", F.lit(salt))).alias("centre"))
+        members = stored(members.join(stored(centres, "buckets"), "key"), "buckets")
+        strays = members.where("group <> centre.group")
+        pairs = stored(strays.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct(), "pairs")
+        if pairs.isEmpty():
+            return groups
+        links = links.union(linked(pairs))
+        groups = connected_components(links)
+
+    current = groups.withColumnRenamed("group_id", "now")
+    centre = current.select(F.col("id").alias("centre_id"), F.col("now").alias("centre_now"))
+    members = members.select("key", "id", "group", F.col("centre.id").alias("centre_id"))
+    members = members.join(current, "id", "left").join(centre, "centre_id", "left").select(
+        "key", "id", F.coalesce("now", "id").alias("group"),
+        (F.coalesce("now", "id") != F.coalesce("centre_now", "centre_id")).alias("stray"))
     members = stored(members, "buckets")
-    strays = members.where("stray").join(sketches, "id")
-    if strays.isEmpty():
-        return groups
-    others = members.join(members.where("stray").select("key").distinct(), "key", "left_semi").join(sketches, "id")
-    x, y = strays.alias("x"), others.alias("y")
+    open_keys = sized_broadcast(members.where("stray").select("key").distinct())
+    x = members.where("stray").join(sketches, "id").alias("x")
+    y = members.join(open_keys, "key", "left_semi").join(sketches, "id").alias("y")
     across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group"))
                     & (~F.col("y.stray") | (F.col("x.id") < F.col("y.id")))
                     & near(F.col("x.sketch"), F.col("y.sketch")))
-    across = across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    return connected_components(links.union(confirm(stored(across, "pairs"))))
+    across = stored(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "pairs")
+    return groups if across.isEmpty() else connected_components(links.union(confirm(across)))

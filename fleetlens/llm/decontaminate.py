@@ -16,6 +16,8 @@ from fleetlens.llm.storage import stored
 
 #: ASCII digits, ASCII letters and every character beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Stands after the last word of each document, so that its position is the number of words.
+END = " end"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -40,9 +42,12 @@ def phrase_windows(items: DataFrame, item_id: str = "item_id", text: str = "text
 
 
 def positional_index(docs: DataFrame, phrases: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Stored postings (``term``, ``doc_id``, ``pos``) of all occurrences of the phrases' terms."""
-    terms = phrases.select(F.explode("terms").alias("word")).distinct().select("word", F.xxhash64("word").alias("term"))
-    tokens = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(words(text)).alias("pos", "raw"))
+    """Stored postings (``term``, ``doc_id``, ``pos``) of all occurrences of the phrases' terms, and of
+    the end of each document."""
+    terms = phrases.select(F.explode("terms").alias("word")).union(docs.sparkSession.sql(f"select '{END}'")).distinct()
+    terms = terms.select("word", F.xxhash64("word").alias("term"))
+    tokens = F.posexplode(F.concat(words(text), F.array(F.lit(END)))).alias("pos", "raw")
+    tokens = docs.select(F.col(doc_id).alias("doc_id"), tokens)
     tokens = tokens.select("doc_id", "pos", _term("raw").alias("word"))
     return stored(tokens.join(sized_broadcast(stored(terms, "terms")), "word").select("term", "doc_id", "pos"), "postings")
 
@@ -111,12 +116,13 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     An empty benchmark hits nothing.  Other columns are ignored.
     """
     phrases = stored(phrase_windows(items, item_id, item_text, length), "windows")
-    matches = stored(phrase_matches(positional_index(docs, phrases, doc_id, text), phrases), "matches")
+    index = positional_index(docs, phrases, doc_id, text)
+    matches = stored(phrase_matches(index, phrases), "matches")
     covered = matches.select("doc_id", "start", "length").distinct()
     covered = covered.select("doc_id", F.explode(F.expr("sequence(start, start + length - 1)")).alias("pos")).distinct()
     hits = covered.groupBy("doc_id").agg(F.count("*").alias("n_hit"))
     found = matches.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    sizes = docs.select(F.col(doc_id).alias("doc_id"), F.size(words(text)).cast("long").alias("n_words"))
+    sizes = index.where(F.col("term") == F.xxhash64(F.lit(END))).select("doc_id", F.col("pos").cast("long").alias("n_words"))
     return sizes.join(hits.join(found, "doc_id"), "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))

@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.sequence import with_running_count
-from fleetlens.llm.batches import filled
+from fleetlens.llm.batches import filled, text_chunks
 from fleetlens.llm.storage import stored
 
 RANK_CHUNK_ROWS = 1000
@@ -35,30 +37,59 @@ class WordCachingEncoder:
     The tokenizer must drop white space and never merge across it.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 400_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.letters_only = Tokenizer(self.tokenizer.model)
+        #: Whether words of ASCII letters reach the model unchanged but for their case.
+        before, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.plain = bool(before and split and before.normalize_str("Az") == "az"
+                          and [w for w, _ in split.pre_tokenize_str("az.,")] == ["az", ".,"])
         self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
         self.max_words = max_words
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if _SPLIT_ONLY.search(text):
-            return self._encode([text])[0]
-        words = text.split()
-        missing = list(set(words).difference(self.words))
-        if len(self.words) + len(missing) > self.max_words:
+    @staticmethod
+    def _encode(tokenizer, texts: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _learn(self, words: set[str]) -> None:
+        """Add words to the cache; a word of letters shares its ids with its capitalised and punctuated forms."""
+        if len(self.words) + len(words) > self.max_words:
             self.words.clear()
-            missing = list(set(words))
-        if missing:
-            self.words.update(zip(missing, self._encode(missing)))
-        return b"".join(map(self.words.__getitem__, words))
+            self.stems.clear()
+        stems, others = {}, []
+        for word in words:
+            stem = word.rstrip(".,").lower()
+            if self.plain and stem.isalpha() and stem.isascii() and word.isascii():
+                stems[word] = stem
+            else:
+                others.append(word)
+        new = list(set(stems.values()).difference(self.stems))
+        self.stems.update(zip(new, self._encode(self.letters_only, new)))
+        ends = {word[len(stem):] for word, stem in stems.items()}
+        ends = dict(zip(ends, self._encode(self.tokenizer, list(ends))))
+        for word, stem in stems.items():
+            end = ends[word[len(stem):]]
+            self.words[word] = self.stems[stem] + end if end else self.stems[stem]
+        self.words.update(zip(others, self._encode(self.tokenizer, others)))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        for lo, hi in text_chunks(texts, 1_000_000):
+            split = [None if _SPLIT_ONLY.search(t) else t.split() for t in texts[lo:hi]]
+            missing = set().union(*filter(None, split)).difference(self.words)
+            if missing:
+                known = len(self.words)
+                self._learn(missing)
+                if len(self.words) < known:
+                    self._learn(set().union(*filter(None, split)).difference(self.words))
+            for text, words in zip(texts[lo:hi], split):
+                yield (self._encode(self.tokenizer, [text])[0] if words is None
+                       else b"".join(map(self.words.__getitem__, words)))
 
 
 _ENCODERS: dict[int, WordCachingEncoder] = {}
@@ -88,8 +119,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id
         encoder = _encoder(shared.value)
         for batch in batches:
             rows = []
-            for key, t in zip(batch["id"], filled(batch["t"])):
-                ids = encoder.encode(t) + end
+            for key, ids in zip(batch["id"], encoder.encode(filled(batch["t"]))):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
