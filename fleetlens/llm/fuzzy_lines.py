@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.joins import sized_broadcast
-from fleetlens.llm.batches import filled
+from fleetlens.llm.batches import filled, text_chunks
 from fleetlens.llm.components import similar_groups
 from fleetlens.llm.shingles import NOT_LETTERS, mixed, word_hashes
 from fleetlens.llm.storage import stored
@@ -43,8 +43,12 @@ def _signed_lines(rows: DataFrame, min_words: int) -> DataFrame:
 
     def sign(batches):
         for batch in batches:
-            for doc_id, text in zip(batch["id"], filled(batch["t"])):
-                lines = word_hashes(text.split("\n"), NOT_LETTERS)
+            texts, ids = filled(batch["t"]), batch["id"].to_numpy()
+            for lo, hi in text_chunks(texts, 500_000):
+                split = [t.split("\n") for t in texts[lo:hi]]
+                counts = np.array([len(x) for x in split])
+                line_no = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                lines = word_hashes([line for x in split for line in x], NOT_LETTERS)
                 sizes = np.array([len(x) for x in lines])
                 at = np.flatnonzero(sizes >= min_words)
                 if not len(at):
@@ -54,8 +58,8 @@ def _signed_lines(rows: DataFrame, min_words: int) -> DataFrame:
                 place = np.arange(len(words)) - np.repeat(starts, sizes[at])
                 ordered = mixed(words + places[place % 4096] + (place // 4096).astype(np.uint64))
                 line = mixed(np.add.reduceat(ordered, starts)).view(np.int64)
-                yield pd.DataFrame({"doc_id": doc_id, "line_no": at.astype(np.int32), "line": line,
-                                    "sketch": list(simhashes(words, starts).view(np.int64))})
+                yield pd.DataFrame({"doc_id": np.repeat(ids[lo:hi], counts)[at], "line_no": line_no[at].astype(np.int32),
+                                    "line": line, "sketch": list(simhashes(words, starts).view(np.int64))})
 
     return rows.mapInPandas(sign, "doc_id long, line_no int, line long, sketch array<long>")
 
