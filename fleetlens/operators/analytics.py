@@ -163,18 +163,19 @@ def wait_forecast(enriched: DataFrame, history_days: int = 28, alpha: float = 0.
     (days without rows count 0) are smoothed with Holt's level-and-trend method; the
     forecast is the smoothed level plus trend, never below 0.  Because the method is
     linear, it runs as one weighted sum per series: no per-series loop and no UDF.
+    Older days weigh less than a millionth; a wait type seen only then is forecast as 0.
     """
     daily = (enriched.groupBy("cluster_group", "wait_type", F.to_date("collect_time").alias("day"))
              .agg(F.sum("wait_sec").cast("double").alias("y")))
     last = daily.groupBy("cluster_group").agg(F.max("day").alias("last_day"))
     d = daily.join(last, "cluster_group", "left")
     d = d.withColumn("x", F.datediff("day", "last_day") + F.lit(history_days))  # 1..history_days
-    d = d.where(F.col("x") >= 1)
     weights = F.array(*[F.lit(w) for w in holt_weights(history_days, alpha, beta)])
+    recent = F.col("x") >= 1
     g = d.groupBy("cluster_group", "wait_type", "last_day").agg(
-        F.sum(F.col("y") * F.element_at(weights, F.col("x").cast("int"))).alias("holt"),
-        F.sum("y").alias("sy"),
-        F.count(F.lit(1)).alias("days_with_rows"))
+        F.sum(F.when(recent, F.col("y") * F.element_at(weights, F.col("x").cast("int"))).otherwise(0.0)).alias("holt"),
+        F.sum(F.when(recent, F.col("y")).otherwise(0.0)).alias("sy"),
+        F.count_if(recent).alias("days_with_rows"))
     return g.select(
         "cluster_group", "wait_type", F.date_add("last_day", 1).alias("forecast_day"),
         F.greatest(F.lit(0.0), F.col("holt")).alias("forecast_wait_sec"),

@@ -26,8 +26,8 @@ VERSION_CHUNK = 4096
 REPORT_SUBJECT = "[Report] AWS configuration has been modified"
 REPORT_HEADER_CELLS = ("Change Detected On", "Object Name", "Object ID",
                        "New (modified) Values", "Old (deleted) Values")
-# Report rows per message; a longer report is sent as several messages.
-REPORT_PAGE_ROWS = 1000
+# Report rows that one task joins; the joined parts make up the message.
+REPORT_PART_ROWS = 1000
 
 
 def _version_chunk() -> Column:
@@ -168,20 +168,23 @@ def render_change_report(report: DataFrame) -> DataFrame:
     return numbered.select(F.col("position").cast("int"), "object_id", "html")
 
 
-def report_messages(rendered: DataFrame, page_rows: int = REPORT_PAGE_ROWS) -> DataFrame:
-    """Mail messages (subject, body) of a rendered report, none when it has no rows.
+def report_messages(rendered: DataFrame, part_rows: int = REPORT_PART_ROWS) -> DataFrame:
+    """The mail message (subject, body) of a rendered report, none when it has no rows.
 
     The body is the heading, a bordered table with the header row, the rows by
-    position and the closing tag.  Each message holds at most ``page_rows`` rows.
+    position and the closing tag.  Rows are joined in parts of ``part_rows`` first.
     """
     heading = "<H3>" + REPORT_SUBJECT.replace("[Report] ", "") + "</H3>"
     header = "<tr>" + "".join(f"<th>{c}</th>" for c in REPORT_HEADER_CELLS) + "</tr>"
-    pages = (rendered.withColumn("page", F.floor((F.col("position") - 1) / F.lit(page_rows)).cast("long"))
-             .groupBy("page")
-             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "html"))),
-                                           lambda x: x["html"]), "").alias("rows")))
-    return pages.select(
-        "page", F.lit(REPORT_SUBJECT).alias("subject"),
+
+    def joined(order: str, text: str) -> Column:
+        return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(order, text))), lambda x: x[text]), "")
+
+    parts = (rendered.withColumn("part", F.floor((F.col("position") - 1) / F.lit(part_rows)).cast("long"))
+             .groupBy("part").agg(joined("position", "html").alias("rows")))
+    message = parts.groupBy().agg(joined("part", "rows").alias("rows")).where("rows <> ''")
+    return message.select(
+        F.lit(REPORT_SUBJECT).alias("subject"),
         F.concat(F.lit(heading + '<table border="1">' + header), F.col("rows"), F.lit("</table>")).alias("body"))
 
 

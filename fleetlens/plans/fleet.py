@@ -128,6 +128,9 @@ def append_pulled(spark: SparkSession, deltas: DataFrame, servers: DataFrame, ba
     else:
         gen = stored.agg(F.max("gen")).first()[0]
         marks = stored.where(F.col("gen") == gen).drop("gen")
+        # An append whose marks were never written left ids above the marks: build them anew.
+        if (current.agg(F.max("id")).first()[0] or 0) > (marks.agg(F.max("last_id")).first()[0] or 0):
+            marks = cut_lineage(consolidate.central_marks(current))
     new = cut_lineage(consolidate.consolidate_fleet_waits(deltas, current, servers, marks=marks))
     rows = new.withColumn("collect_date", F.to_date("collect_time"))
     append_new(rows, append_path, FLEET_KEY, FLEET_WAITS, partition_by=["collect_date"], materialise=False)

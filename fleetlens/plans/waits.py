@@ -11,8 +11,8 @@ from fleetlens.operators import counters
 from fleetlens.operators.analytics import daily_cluster_waits as _daily
 from fleetlens.plans.common import AS_OF, UTC, tables
 from fleetlens.session import run_dir
-from fleetlens.sinks.tables import retained, write_retained, write_wait_deltas as _write_deltas
-from fleetlens.schemas import SERVER_DELTAS
+from fleetlens.sinks.tables import read_or_empty, retained, write_retained, write_wait_deltas as _write_deltas
+from fleetlens.schemas import SERVER_DELTAS, WAIT_DELTAS
 from fleetlens.sources.samples import quarantine_samples, valid_samples
 from fleetlens.sources.tables import table_path
 
@@ -91,7 +91,7 @@ def collect_wait_deltas(spark: SparkSession, data_dir: str, now: dt.datetime = A
     quarantine_samples(samples, negatives=False).write.mode("overwrite").parquet(f"{base}/quarantine")
     deltas = counters.wait_deltas(samples, min_ms=min_ms)
     _write_deltas(retained(deltas, now, days), f"{base}/deltas")
-    table = spark.read.parquet(f"{base}/deltas")
+    table = read_or_empty(spark, f"{base}/deltas", WAIT_DELTAS)
     return retained(table, now, days).select("server_name", "collect_time", "wait_type", "wait_sec", "wait_count")
 
 

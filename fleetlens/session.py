@@ -7,6 +7,7 @@ buckets and formatted times are therefore computed in a UTC session; jobs call
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -39,8 +40,9 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    On a cluster this is ``spark.checkpoint.dir``.  Only when the session has
-    none (a local test run) is a fresh temporary folder created and registered.
+    On a cluster this is ``spark.checkpoint.dir``, and a session without it is an error, because
+    executors cannot read each other's local folders.  With a local master a fresh temporary
+    folder is created and registered instead.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -49,12 +51,11 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:  # sessions without a local SparkContext (Spark Connect)
             base = None
     if not base:
+        master = spark.conf.get("spark.master", "")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="fleetlens-")
-        try:
-            spark.sparkContext.setCheckpointDir(base)
-        except Exception:  # sessions without a local SparkContext (Spark Connect)
-            pass
-        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 

@@ -92,11 +92,11 @@ def write_retained(deltas_path: str, out_path: str, spark: SparkSession, now: dt
                    schema: StructType = WAIT_DELTAS) -> DataFrame:
     """Write the retained rows of the local table at ``deltas_path`` as a new table version
     at ``out_path`` (the expired partitions are simply not carried over)."""
-    df = spark.read.parquet(deltas_path)
+    df = read_or_empty(spark, deltas_path, schema)
     kept = retained(df, now, days).select(*schema.fieldNames())
     (kept.withColumn("collect_date", F.to_date("collect_time"))
      .write.mode("overwrite").partitionBy("collect_date").parquet(out_path))
-    return spark.read.parquet(out_path).select(*schema.fieldNames())
+    return read_or_empty(spark, out_path, schema)
 
 
 def write_bulk_files(lines: DataFrame, path: str) -> None:

@@ -206,7 +206,12 @@ def stream_bulk_export(spark: SparkSession, fleet_path: str, servers: DataFrame,
                        root: str, now: dt.datetime, trigger=None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Export everything new in the central table as payload files, recording the cursor after
-    each written batch; returns the exported rows (id, batch_no, index_line, record_line)."""
+    each written batch; returns the exported rows (id, batch_no, index_line, record_line).
+
+    The stream delivers every central row once, in any order of ids, so a row is new when its id
+    is above the cursor as it was before the stream's first batch.  Pages are numbered on from
+    batch to batch.
+    """
     settings, payloads, exported = f"{root}/settings", f"{root}/payloads", f"{root}/exported"
 
     def current_settings() -> DataFrame:
@@ -218,9 +223,14 @@ def stream_bulk_export(spark: SparkSession, fleet_path: str, servers: DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cfg = current_settings()
-        cursor = export.cursor_value(cfg)
-        enriched = registry.enrich_with_cluster(batch, servers)
-        pages = export.plan_export_batches(enriched, cursor)
+        if batch_id == 0:
+            spark.createDataFrame([(export.cursor_value(meta),)], "cursor long").write.mode("overwrite").parquet(f"{root}/start")
+        start = spark.read.parquet(f"{root}/start").first()[0]
+        before = read_or_empty(spark, exported, f"{EXPORTED}, stream_batch long")
+        last_page = before.where(F.col("stream_batch") < batch_id).agg(F.max("batch_no")).first()[0]
+        enriched = registry.enrich_with_cluster(batch.select(*FLEET_WAITS.fieldNames()), servers)
+        pages = export.plan_export_batches(enriched, start)
+        pages = pages.withColumn("batch_no", F.col("batch_no") + (0 if last_page is None else last_page + 1))
         lines = export.bulk_lines(export.export_fields(pages)).select("id", "batch_no", "index_line", "record_line")
         lines = cut_lineage(lines)
         last = lines.agg(F.max("id")).first()[0]
@@ -228,7 +238,7 @@ def stream_bulk_export(spark: SparkSession, fleet_path: str, servers: DataFrame,
             return
         write_bulk_files(lines, f"{payloads}/stream_batch={batch_id}")
         lines.write.mode("overwrite").parquet(f"{exported}/stream_batch={batch_id}")
-        commit_export_cursor(cfg, last, now).withColumn("gen", F.lit(batch_id).cast("long")) \
+        commit_export_cursor(cfg, max(last, export.cursor_value(cfg)), now).withColumn("gen", F.lit(batch_id).cast("long")) \
             .write.mode("overwrite").parquet(f"{settings}/snap={batch_id}")
 
     _run(_reader(spark, FLEET_WAITS, max_files_per_trigger).parquet(fleet_path), handle,

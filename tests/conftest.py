@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -9,10 +8,6 @@ from fleetlens.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app_name="fleetlens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        base = tempfile.mkdtemp(prefix="fleetlens-test-")
-        session.sparkContext.setCheckpointDir(base)
-        session.conf.set("spark.checkpoint.dir", base)
     yield session
     session.stop()
 
