@@ -62,7 +62,7 @@ def _cells(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every character of the texts: its text, and by order the cells of its context and of
     the context with the character."""
     parts = [b"\n" * max(ORDERS) + t.encode("utf-8", "replace") + b"\n" for t in texts]
-    sizes = np.array([len(p) for p in parts])
+    sizes = np.array([len(p) for p in parts], np.int64)
     data = np.frombuffer(b"".join(parts), np.uint8).astype(np.uint64)
     owner = np.repeat(np.arange(len(parts)), sizes)
     place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
