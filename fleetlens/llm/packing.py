@@ -29,6 +29,8 @@ from fleetlens.llm.storage import stored
 RANK_CHUNK_ROWS = 1000
 #: These separate words for str.split() but not for the tokenizer.
 _SPLIT_ONLY = re.compile("[\x1c-\x1f]")
+#: Below it, letters have the same lower case for Python and for the tokenizer.
+_BEYOND_LATIN = "\u0250"
 
 
 class WordCachingEncoder:
@@ -60,16 +62,20 @@ class WordCachingEncoder:
         """Add words to the cache; a word of letters shares its ids with its capitalised and punctuated forms."""
         if len(self.words) + len(words) > self.max_words:
             self.words.clear()
+        if len(self.stems) > self.max_words:
             self.stems.clear()
         stems, others = {}, []
         for word in words:
             stem = word.rstrip(".,").lower()
-            if self.plain and stem.isalpha() and stem.isascii() and word.isascii():
+            if self.plain and stem.isalpha() and max(word) < _BEYOND_LATIN:
                 stems[word] = stem
             else:
                 others.append(word)
-        new = list(set(stems.values()).difference(self.stems))
-        self.stems.update(zip(new, self._encode(self.letters_only, new)))
+        new = set(stems.values()).difference(self.stems)
+        simple = [stem for stem in new if stem.isascii()]
+        accented = [stem for stem in new if not stem.isascii()]
+        self.stems.update(zip(simple, self._encode(self.letters_only, simple)))
+        self.stems.update(zip(accented, self._encode(self.tokenizer, accented)))
         ends = {word[len(stem):] for word, stem in stems.items()}
         ends = dict(zip(ends, self._encode(self.tokenizer, list(ends))))
         for word, stem in stems.items():
