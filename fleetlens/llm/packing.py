@@ -44,7 +44,7 @@ class WordCachingEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.letters_only = Tokenizer(self.tokenizer.model)
+        self.model = self.tokenizer.model
         #: Whether words of ASCII letters reach the model unchanged but for their case.
         before, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.plain = bool(before and split and before.normalize_str("Az") == "az"
@@ -67,14 +67,15 @@ class WordCachingEncoder:
         stems, others = {}, []
         for word in words:
             stem = word.rstrip(".,").lower()
-            if self.plain and stem.isalpha() and max(word) < _BEYOND_LATIN:
+            if self.plain and stem.isalpha() and (word.isascii() or max(word) < _BEYOND_LATIN):
                 stems[word] = stem
             else:
                 others.append(word)
         new = set(stems.values()).difference(self.stems)
         simple = [stem for stem in new if stem.isascii()]
         accented = [stem for stem in new if not stem.isascii()]
-        self.stems.update(zip(simple, self._encode(self.letters_only, simple)))
+        for stem in simple:
+            self.stems[stem] = array("I", [token.id for token in self.model.tokenize(stem)]).tobytes()
         self.stems.update(zip(accented, self._encode(self.tokenizer, accented)))
         ends = {word[len(stem):] for word, stem in stems.items()}
         ends = dict(zip(ends, self._encode(self.tokenizer, list(ends))))
