@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.joins import sized_broadcast
 from fleetlens.llm.batches import filled, text_chunks
 from fleetlens.llm.components import similar_groups
+from fleetlens.llm.edit_distance import within_edits
 from fleetlens.llm.shingles import NOT_LETTERS, mixed, word_hashes
 from fleetlens.llm.storage import stored
 
@@ -26,17 +27,24 @@ LONGS, BLOCKS = 4, 8
 #: Lines that differ in one word of ten still agree in this many of the 256 bits.
 MOST_DIFFERING_BITS = 48
 _SALTS = np.random.default_rng(20240302).integers(1, 2**63, LONGS, np.uint64)
+#: The bits of each byte as eight counters of one byte, which hold the sum of up to 255 words.
+_COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 
 
 def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The SimHash, as ``LONGS`` 64-bit values, of each run of word hashes that begins at ``starts``."""
     out = np.empty((len(starts), LONGS), np.uint64)
-    ends = np.append(starts[1:], len(words))
-    half = (ends - starts)[:, None] / 2
+    sizes = np.append(starts[1:], len(words)) - starts
+    parts = -(-sizes // 255)
+    first_part = np.cumsum(parts) - parts
+    part_starts = np.repeat(starts, parts) + 255 * (np.arange(parts.sum()) - np.repeat(first_part, parts))
+    counters = np.empty((len(part_starts), 8), np.uint64)
     for i, salt in enumerate(_SALTS):
-        bits = np.unpackbits(mixed(words ^ salt).view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-        out[:, i] = np.packbits(ones > half, axis=1).view(np.uint64).ravel()
+        hashed = mixed(words ^ salt).view(np.uint8).reshape(-1, 8)
+        for byte in range(8):
+            counters[:, byte] = np.add.reduceat(_COUNTERS[hashed[:, byte]], part_starts)
+        ones = np.add.reduceat(counters.view(np.uint8), first_part, axis=0, dtype=np.int32)
+        out[:, i] = np.packbits(ones > sizes[:, None] / 2, axis=1).view(np.uint64).ravel()
     return out
 
 
@@ -78,6 +86,12 @@ def _few_bits_differ(x: Column, y: Column) -> Column:
     return sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(LONGS)), F.lit(0)) <= MOST_DIFFERING_BITS
 
 
+def _alike(batches):
+    for batch in batches:
+        alike = [within_edits(*x) for x in zip(batch["line_a"], batch["line_b"], batch["most"])]
+        yield batch.loc[alike, ["a", "b"]]
+
+
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5,
                    similarity: float = 0.9) -> DataFrame:
     """``doc_id`` and ``repeats``, the numbers (from 0) of the lines that another occurrence stands for.
@@ -99,9 +113,9 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         found = stored(found.select("line", F.lower(F.split("t", "\n")[F.col("line_no")]).alias("words"))
                        .dropDuplicates(["line"]), "lines")
         a, b = (found.select(F.col("line").alias(x), F.col("words").alias(f"line_{x}")) for x in "ab")
-        most = F.floor((1 - similarity) * F.greatest(F.length("line_a"), F.length("line_b"))).cast("int").alias("most")
-        both = pairs.join(b, "b").join(a, "a").select("a", "b", "line_a", "line_b", most)
-        return both.where("levenshtein(line_a, line_b, most) >= 0").select("a", "b")
+        most = F.floor((1 - similarity) * F.greatest(F.length("line_a"), F.length("line_b"))).cast("int")
+        both = pairs.join(b, "b").join(a, "a").where(F.abs(F.length("line_a") - F.length("line_b")) <= most)
+        return both.select("a", "b", "line_a", "line_b", most.alias("most")).mapInPandas(_alike, "a long, b long")
 
     items = distinct.select(F.col("line").alias("id"), _blocks("sketch").alias("keys"), "sketch")
     groups = similar_groups(items, _few_bits_differ, confirm)
