@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import decimal
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -31,6 +32,9 @@ LEAVES = ArrayType(LEAF)
 
 SEP = " -> "
 
+_STRING = re.compile(r'"(?:[^"\\]|\\.)*"')
+_BLANK = re.compile(r"[ \t\n\r]*")
+
 
 def number_text(d: decimal.Decimal) -> str:
     """Canonical text of a JSON number: its numeric value, fixed-point, no trailing zeros."""
@@ -103,8 +107,10 @@ def problem(text: str | None) -> str | None:
     try:
         doc = _parse(text)
     except RecursionError:
-        # Nested deeper than the parser's recursion limit, far beyond MAX_DEPTH.
-        return "too_deep"
+        # Nested deeper than the parser's recursion limit, far beyond MAX_DEPTH, unless cut off.
+        outside = _STRING.sub("", text)
+        closed = outside.count("{") == outside.count("}") and outside.count("[") == outside.count("]")
+        return "too_deep" if closed else "malformed"
     except ValueError:
         return "malformed"
     stack = [doc]
@@ -122,6 +128,38 @@ def problem(text: str | None) -> str | None:
     return None
 
 
+def _members(text: str, at: int):
+    """(key, start, end) of each member of the valid object or array at ``at``; an element has no key."""
+    read = json.JSONDecoder().raw_decode
+    keyed = text[at] == "{"
+    at = _BLANK.match(text, at + 1).end()
+    while text[at] not in "]}":
+        key = None
+        if keyed:
+            key, at = read(text, at)
+            at = _BLANK.match(text, _BLANK.match(text, at).end() + 1).end()
+        start = at
+        _, at = read(text, start)
+        yield key, start, at
+        at = _BLANK.match(text, at).end()
+        if text[at] == ",":
+            at = _BLANK.match(text, at + 1).end()
+
+
+def elements(text: str, field: str) -> list[str]:
+    """The elements of the array ``field`` of a valid document, each exactly as written.
+
+    Built-in functions write numbers anew and round long ones.  Other documents have no elements.
+    """
+    start = _BLANK.match(text).end()
+    if text[start] != "{":
+        return []
+    for key, at, _ in _members(text, start):
+        if key == field and text[at] == "[":
+            return [text[a:b] for _, a, b in _members(text, at)]
+    return []
+
+
 def leaves(text: str | None) -> list[tuple[str, str | None]] | None:
     """All (path, value) leaves of a document, repeats kept; None when unparseable."""
     if text is None:
@@ -176,3 +214,12 @@ def json_leaves(col) -> Column:
     """Column: array<struct<path, value>> of all scalar leaves of the JSON text."""
     c = F.col(col) if isinstance(col, str) else col
     return _leaves_udf(c)
+
+
+def json_elements(col: Column, field: str) -> Column:
+    """Column: array<string> with the exact text of each element of a valid document's array ``field``."""
+    @F.pandas_udf(ArrayType(StringType()))
+    def cut(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: elements(t, field) if isinstance(t, str) else None)
+
+    return cut(col)

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.json_leaves import json_leaves, json_problem
+from fleetlens.functions.json_leaves import json_elements, json_leaves, json_problem
 from fleetlens.functions.names import name_key
 from fleetlens.functions.partitions import spread
 from fleetlens.functions.sequence import with_neighbours, with_running_count
@@ -44,17 +44,15 @@ def rejected_config_polls(polls: DataFrame) -> DataFrame:
 
 
 def _objects(checked: DataFrame) -> DataFrame:
-    """Usable polls unwrapped to one row per object, with the parsed object ``obj``."""
+    """Usable polls unwrapped to one row per object: its text as polled, and parsed as ``obj``."""
     ok = checked.where(F.col("problem").isNull())
-    doc = F.try_parse_json("payload")
-    objs = (F.when(F.col("object_kind") == "instance",
-                   F.try_variant_get(doc, "$.Instances", "array<variant>"))
-            .when(F.col("object_kind") == "security_group", F.array(doc)))
-    rows = ok.select(*POLL_COLS, F.explode(objs).alias("obj"))
+    is_instance = F.col("object_kind") == "instance"
+    texts = (F.when(is_instance, json_elements(F.when(is_instance, F.col("payload")), "Instances"))
+             .when(F.col("object_kind") == "security_group", F.array("payload")))
+    rows = ok.select(*POLL_COLS, F.explode(texts).alias("config_json")).withColumn("obj", F.try_parse_json("config_json"))
     oid = F.coalesce(*[F.when(F.col("object_kind") == kind, F.try_variant_get("obj", path, "string"))
                        for kind, path in ID_FIELDS.items()])
-    return (rows.withColumn("object_id", oid).where(F.col("object_id").isNotNull())
-            .withColumn("config_json", F.to_json("obj")))
+    return rows.withColumn("object_id", oid).where(F.col("object_id").isNotNull())
 
 
 def snapshot_objects(polls: DataFrame) -> DataFrame:

@@ -117,6 +117,24 @@ def test_instances_are_unwrapped(spark):
     assert json.loads([r for r in snaps if r.object_id == "i-1"][0].config_json) == inst
 
 
+def test_unwrapping_keeps_numbers_and_texts_exact(spark):
+    obj = ('{"InstanceId" : "i-1", "n": ' + "1" * 50 + ', "f": 0.' + "12" * 30 + ', "e": 1e999, "s": "a]}\\"\\u00e9", '
+           '"Tags": [{"Key": "Owner", "Value": "DBA"}]}')
+    wrapped = ' { "Groups" : [ [1] , {} ] , "Instances" : [ ' + obj + ' , {"InstanceId":"i-2"}, null ] , "z": 1 } '
+    snaps = configs.read_config_snapshots(polls_df(spark, [wrapped, "[]", '{"Instances": 7}'], kind="instance")).collect()
+    assert {r.object_id: r.config_json for r in snaps} == {"i-1": obj, "i-2": '{"InstanceId":"i-2"}'}
+    for old, new in [("1" * 50, "1" * 49 + "2"), ("12" * 30, "12" * 29 + "13")]:
+        polls = polls_df(spark, [wrapped, wrapped.replace(old, new)], kind="instance")
+        assert configs.build_version_history(polls).where("object_id = 'i-1'").count() == 2
+
+
+def test_deep_documents_that_are_cut_off_are_malformed(spark):
+    deep = '{"GroupId":"sg-1","s":"]","d":' + "[" * 100_000
+    polls = polls_df(spark, [deep, deep + "]" * 100_000 + "}"])
+    got = {r.poll_id: r.reason for r in configs.rejected_config_polls(polls).collect()}
+    assert got == {1: "malformed", 2: "too_deep"}
+
+
 def test_capture_continues_history_and_rerun_adds_nothing(spark):
     a, b = group({"x": 1}), group({"x": 2})
     hist = history_df(spark, [a], alerted=[True])
