@@ -1,15 +1,17 @@
 """Run one job from the command line.
 
-    python -m fleetlens <job> <data_dir> [--out PATH] [--show N] [--master URL]
+    python -m fleetlens <job> <data_dir> [--out PATH] [--show N] [--state DIR] [--master URL]
 
 The job is looked up by name among the wait, fleet, configuration and stream jobs.
-With ``--out`` the result is written there as Parquet; otherwise ``--show`` rows
-are printed (20 by default).
+With ``--out`` the result is written there as Parquet, in a folder that must not exist yet;
+otherwise ``--show`` rows are printed (20 by default).  With ``--state`` a job that exports or
+reports continues where its last run with the same folder ended.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from fleetlens.plans import configs, fleet, streams, waits
@@ -34,13 +36,16 @@ def main(argv=None) -> int:
     parser.add_argument("data_dir")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--state")
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
     job = find_job(args.job)
+    if args.state and "state_dir" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no state between runs")
     spark = build_session(args.master)
-    result = job(spark, args.data_dir)
+    result = job(spark, args.data_dir, **({"state_dir": args.state} if args.state else {}))
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

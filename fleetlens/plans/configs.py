@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,26 +203,36 @@ def waits_around_config_changes(spark: SparkSession, data_dir: str) -> DataFrame
     return history.waits_around_config_changes(hist, fleet)
 
 
-def send_report(hist: DataFrame, out: str, now: dt.datetime) -> DataFrame:
+def send_report(hist: DataFrame, out: str, now: dt.datetime, log: str | None = None) -> DataFrame:
     """Build the report, write its messages to the outbox, then record the acknowledgement.
 
     The acknowledgement log holds (object_id, through_version, acked_at); the alert
     flags are the stored flags with the log applied, so nothing is updated in place
-    and a rerun acknowledges nothing new.
+    and a rerun acknowledges nothing new.  The log is ``log``, or ``acks`` in the folder ``out``.
     """
     report = cut_lineage(history.change_report(hist))
     if report.isEmpty():
         return report
-    history.report_messages(history.render_change_report(report)).write.mode("overwrite").parquet(f"{out}/outbox")
+    history.report_messages(history.render_change_report(report)).write.parquet(f"{out}/outbox")
     acks = history.acknowledgements(report).withColumn("acked_at", F.lit(now).cast("timestamp"))
-    append_log(acks, f"{out}/acks")
+    append_log(acks, log or f"{out}/acks")
     return report
 
 
-def report_config_changes(spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF) -> DataFrame:
-    """Send the change report (outbox) and acknowledge what it showed."""
+def report_config_changes(spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF,
+                          state_dir: str | None = None) -> DataFrame:
+    """Send the change report (outbox) and acknowledge what it showed.
+
+    With ``state_dir`` the acknowledgements are remembered there, and the next run reports only
+    what is new since.
+    """
     hist = _history(spark, data_dir)
-    return send_report(hist, run_dir(spark, "report_config_changes"), now)
+    if state_dir is None:
+        return send_report(hist, run_dir(spark, "report_config_changes"), now)
+    log = f"{state_dir}/acks"
+    flags = history.mark_alerted(hist, read_or_empty(spark, log, ACKS))
+    hist = hist.drop("alert_sent").join(flags, ["object_id", "version"]).select(hist.columns)
+    return send_report(hist, f"{state_dir}/reports/{uuid.uuid4().hex}", now, log)
 
 
 def mark_alerted(spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,13 @@ from fleetlens.plans.common import AS_OF, tables
 from fleetlens.schemas import FLEET_WAITS, with_field
 from fleetlens.session import cut_lineage, run_dir
 from fleetlens.sinks.settings import commit_export_cursor as _commit
-from fleetlens.sinks.tables import append_new, read_or_empty, write_bulk_files as _write_files, write_snapshot
+from fleetlens.sinks.tables import (
+    append_log, append_new, read_or_empty, write_bulk_files as _write_files, write_snapshot,
+)
 from fleetlens.sources.tables import table_path
 
 FLEET_KEY = ["server_name", "collect_time", "wait_type"]
+EXPORT_LOG = "last_exported long, exported_at timestamp"
 
 
 # Registry -------------------------------------------------------------------
@@ -219,10 +223,24 @@ def run_export(spark: SparkSession, enriched: DataFrame, meta: DataFrame, out: s
     return pages, settings
 
 
-def export_wait_documents(spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF) -> DataFrame:
-    """Export everything above the cursor, then advance the cursor."""
+def export_wait_documents(spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF,
+                          state_dir: str | None = None) -> DataFrame:
+    """Export everything above the cursor, then advance the cursor.
+
+    With ``state_dir`` the cursor is remembered there, and the next run continues after it.
+    Payload files are written before the cursor, so a run that stops between the two sends the
+    same documents, under the same ids, again.
+    """
     enriched, meta = _enriched(spark, data_dir)
-    pages, _ = run_export(spark, enriched, meta, run_dir(spark, "export_wait_documents"), now)
+    if state_dir is None:
+        return run_export(spark, enriched, meta, run_dir(spark, "export_wait_documents"), now)[0]
+    log = f"{state_dir}/export_cursor"
+    last = read_or_empty(spark, log, EXPORT_LOG).agg(F.max("last_exported")).first()[0]
+    if last is not None and last > export.cursor_value(meta):
+        meta = _commit(meta, last, now)
+    pages, settings = run_export(spark, enriched, meta, f"{state_dir}/exports/{uuid.uuid4().hex}", now)
+    if settings is not meta:
+        append_log(spark.createDataFrame([(export.cursor_value(settings), now)], EXPORT_LOG), log)
     return pages
 
 

@@ -95,7 +95,7 @@ def write_retained(deltas_path: str, out_path: str, spark: SparkSession, now: dt
     df = read_or_empty(spark, deltas_path, schema)
     kept = retained(df, now, days).select(*schema.fieldNames())
     (kept.withColumn("collect_date", F.to_date("collect_time"))
-     .write.mode("overwrite").partitionBy("collect_date").parquet(out_path))
+     .write.partitionBy("collect_date").parquet(out_path))
     return read_or_empty(spark, out_path, schema)
 
 
@@ -111,7 +111,7 @@ def write_bulk_files(lines: DataFrame, path: str) -> None:
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write a whole small table as a new snapshot folder and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

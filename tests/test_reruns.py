@@ -4,8 +4,8 @@ import datetime as dt
 import tempfile
 
 from fleetlens.operators import configs, counters, history, registry
-from fleetlens.plans.configs import send_report, store_versions
-from fleetlens.plans.fleet import append_pulled, run_export
+from fleetlens.plans.configs import report_config_changes, send_report, store_versions
+from fleetlens.plans.fleet import append_pulled, export_wait_documents, run_export
 from fleetlens.schemas import ACKS
 from fleetlens.sinks.tables import read_or_empty, write_wait_deltas
 from fleetlens.sources.tables import read_table, table_path
@@ -62,3 +62,11 @@ def test_report_then_acknowledge_leaves_nothing_pending(spark, small_dir):
     after = hist.drop("alert_sent").join(flags, ["object_id", "version"])
     assert history.change_report(after).count() == 0
     assert spark.read.parquet(f"{out}/outbox").count() == 1
+
+
+def test_jobs_continue_from_their_stored_state(spark, small_dir):
+    state = tempfile.mkdtemp(prefix="state-")
+    for job in (export_wait_documents, report_config_changes):
+        first = job(spark, small_dir, state_dir=state).count()
+        assert first == job(spark, small_dir).count() > 0
+        assert job(spark, small_dir, state_dir=state).count() == 0
