@@ -1,16 +1,26 @@
 """Removing lines that stand almost alike elsewhere in the corpus.
 
 A line is compared by its words of letters, in lower case.  Equal lines are collapsed first.
-Each remaining line gets a SimHash of 256 bits, and lines that agree in one of eight blocks of
-32 bits are candidates: with at most seven differing bits, one block must agree.  Candidates
-are confirmed by edit similarity.  Of each connected group one occurrence stays.
+The others become candidates when they share a key, and are confirmed by edit similarity.  Of
+each connected group one occurrence stays.
 
-The longer a line, the fewer bits a changed word flips: a line with one replaced word is found
-in 9 of 10 cases at 100 words, 2 of 3 at 40 and 1 of 8 at 10.
+Keys are made of characters, so that an edit spoils only the few that lie around it.  How long
+a run of characters survives one edit in ten depends on the length of the line:
+
+- under 20 characters one edit is allowed, and both lines have a text in common from which one
+  character is left out;
+- under 80 characters a key joins the smallest hashes of runs of three characters, four at a time;
+- longer lines are found by a run of twelve characters, the one with the smallest hash.
+
+With edits at random places, as many as are allowed, a shared key is found for 97 of 100 lines or
+more at every length, and for nearly all lines with one replaced word.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,76 +30,103 @@ from fleetlens.functions.joins import sized_broadcast
 from fleetlens.llm.batches import filled, text_chunks
 from fleetlens.llm.components import similar_groups
 from fleetlens.llm.edit_distance import within_edits
-from fleetlens.llm.shingles import NOT_LETTERS, mixed, word_hashes
+from fleetlens.llm.shingles import mixed
 from fleetlens.llm.storage import stored
 
-LONGS, BLOCKS = 4, 8
-#: Lines that differ in one word of ten still agree in this many of the 256 bits.
-MOST_DIFFERING_BITS = 48
-_SALTS = np.random.default_rng(20240302).integers(1, 2**63, LONGS, np.uint64)
-#: The bits of each byte as eight counters of one byte, which hold the sum of up to 255 words.
-_COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
-
-
-def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The SimHash, as ``LONGS`` 64-bit values, of each run of word hashes that begins at ``starts``."""
-    out = np.empty((len(starts), LONGS), np.uint64)
-    sizes = np.append(starts[1:], len(words)) - starts
-    parts = -(-sizes // 255)
-    first_part = np.cumsum(parts) - parts
-    part_starts = np.repeat(starts, parts) + 255 * (np.arange(parts.sum()) - np.repeat(first_part, parts))
-    counters = np.empty((len(part_starts), 8), np.uint64)
-    for i, salt in enumerate(_SALTS):
-        hashed = mixed(words ^ salt).view(np.uint8).reshape(-1, 8)
-        for byte in range(8):
-            counters[:, byte] = np.add.reduceat(_COUNTERS[hashed[:, byte]], part_starts)
-        ones = np.add.reduceat(counters.view(np.uint8), first_part, axis=0, dtype=np.int32)
-        out[:, i] = np.packbits(ones > sizes[:, None] / 2, axis=1).view(np.uint64).ravel()
-    return out
+#: Lengths from which lines are called medium and long.  A line up to a tenth shorter has the keys
+#: of both kinds, as its partner may be of the next one.
+MEDIUM, LONG = 20, 80
+MEDIUM_RUN, MEDIUM_KEYS, HASHES_PER_KEY = 3, 32, 4
+LONG_RUN, LONG_KEYS = 12, 28
+#: Medium lines at the least similarity differ in about 26 of the 128 bits of their sketches, unrelated ones in 61.
+MOST_DIFFERING_BITS = 46
+_FACTORS = np.random.default_rng(20240302).integers(1, 2**62, MEDIUM_KEYS * HASHES_PER_KEY, np.uint64) * np.uint64(2) + np.uint64(1)
+_WORD = re.compile("[a-z\x80-\U0010ffff]+")
+
+
+def compared(line: str) -> str:
+    """What of a line is compared."""
+    return " ".join(_WORD.findall(line.lower()))
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+def _smallest_hashes(lines: list[str], run: int, n: int) -> np.ndarray:
+    """For each line the smallest of its runs' hashes, under ``n`` hash functions."""
+    sizes = np.array([len(x) for x in lines])
+    chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    hashes = np.zeros(len(chars) - run + 1, np.uint64)
+    for i in range(run):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + chars[i:i + len(hashes)]
+    ends = np.cumsum(sizes)
+    inside = np.ones(len(chars), bool)
+    for i in range(1, run):
+        inside[ends - i] = False
+    hashes = mixed(hashes[inside[:len(hashes)]])
+    starts = ends - sizes - (run - 1) * np.arange(len(lines))
+    return np.stack([np.minimum.reduceat(hashes * f, starts) for f in _FACTORS[:n]], axis=1)
+
+
+def line_keys(lines: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The keys of each line, and its sketch: the length and 128 bits, which medium lines have."""
+    sizes = np.array([len(x) for x in lines], np.int64)
+    keys = [np.zeros(0, np.int64)] * len(lines)
+    sketches = np.zeros((len(lines), 3), np.int64)
+    sketches[:, 0] = sizes
+    for i in np.flatnonzero((sizes >= 9) & (sizes < MEDIUM)):
+        x = lines[i]
+        keys[i] = np.array(sorted({_hash(x)} | {_hash(x[:j] + x[j + 1:]) for j in range(len(x))}), np.int64)
+    medium = np.flatnonzero((sizes >= 0.9 * MEDIUM) & (sizes < LONG))
+    if len(medium):
+        least = mixed(_smallest_hashes([lines[i] for i in medium], MEDIUM_RUN, len(_FACTORS)))
+        sketches[medium, 1:] = np.packbits((least & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+        joined = (least * _FACTORS).reshape(len(medium), MEDIUM_KEYS, HASHES_PER_KEY).sum(axis=2, dtype=np.uint64)
+        for i, own in zip(medium, mixed(joined).view(np.int64)):
+            keys[i] = np.append(keys[i], own)
+    long = np.flatnonzero(sizes >= 0.9 * LONG)
+    if len(long):
+        least = _smallest_hashes([lines[i] for i in long], LONG_RUN, LONG_KEYS)
+        for i, own in zip(long, mixed(least + _FACTORS[:LONG_KEYS]).view(np.int64)):
+            keys[i] = np.append(keys[i], own)
+    return keys, sketches
+
+
+def may_be_alike(x: Column, y: Column) -> Column:
+    """Whether the sketches allow an edit similarity of 0.9."""
+    longer, shorter = F.greatest(x[0], y[0]), F.least(x[0], y[0])
+    bits = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in (1, 2)), F.lit(0))
+    return (10 * (longer - shorter) <= longer) & ((longer < MEDIUM) | (longer >= LONG) | (bits <= MOST_DIFFERING_BITS))
 
 
 def _signed_lines(rows: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line`` (a hash of its words) and ``sketch`` of lines with enough words."""
-    places = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, np.uint64))
-
+    """``doc_id``, ``line_no``, ``line`` (a hash of what is compared), ``keys`` and ``sketch`` of lines with enough words."""
     def sign(batches):
         for batch in batches:
             texts, ids = filled(batch["t"]), batch["id"].to_numpy()
             for lo, hi in text_chunks(texts, 500_000):
-                split = [t.split("\n") for t in texts[lo:hi]]
-                counts = np.array([len(x) for x in split])
-                line_no = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                lines = word_hashes([line for x in split for line in x], NOT_LETTERS)
-                sizes = np.array([len(x) for x in lines])
-                at = np.flatnonzero(sizes >= min_words)
-                if not len(at):
+                found = [(doc_id, i, x) for doc_id, t in zip(ids[lo:hi], texts[lo:hi])
+                         for i, x in enumerate(map(compared, t.split("\n"))) if x.count(" ") >= min_words - 1]
+                if not found:
                     continue
-                words = np.concatenate([lines[i] for i in at])
-                starts = np.cumsum(sizes[at]) - sizes[at]
-                place = np.arange(len(words)) - np.repeat(starts, sizes[at])
-                ordered = mixed(words + places[place % 4096] + (place // 4096).astype(np.uint64))
-                line = mixed(np.add.reduceat(ordered, starts)).view(np.int64)
-                yield pd.DataFrame({"doc_id": np.repeat(ids[lo:hi], counts)[at], "line_no": line_no[at].astype(np.int32),
-                                    "line": line, "sketch": list(simhashes(words, starts).view(np.int64))})
+                doc_ids, line_no, lines = zip(*found)
+                keys, sketches = line_keys(lines)
+                yield pd.DataFrame({"doc_id": doc_ids, "line_no": line_no, "line": [_hash(x) for x in lines],
+                                    "keys": keys, "sketch": list(sketches)})
 
-    return rows.mapInPandas(sign, "doc_id long, line_no int, line long, sketch array<long>")
+    return rows.mapInPandas(sign, "doc_id long, line_no int, line long, keys array<long>, sketch array<long>")
 
 
-def _blocks(sketch: str) -> Column:
-    """A key for each block of the SimHash."""
-    halves = [f"xxhash64({2 * i + h}, shiftright({sketch}[{i}], {32 * h}) & 4294967295L)"
-              for i in range(LONGS) for h in (0, 1)]
-    return F.expr(f"array({', '.join(halves[:BLOCKS])})")
-
-
-def _few_bits_differ(x: Column, y: Column) -> Column:
-    return sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(LONGS)), F.lit(0)) <= MOST_DIFFERING_BITS
-
+def _alike(similarity: float):
+    def alike(batches):
+        for batch in batches:
+            pairs = [(compared(a), compared(b)) for a, b in zip(batch["line_a"], batch["line_b"])]
+            # The small addend keeps products such as 10 * (1 - 0.9) from falling just below a whole number.
+            keep = [within_edits(a, b, int((1 - similarity) * max(len(a), len(b)) + 1e-6)) for a, b in pairs]
+            yield batch.loc[keep, ["a", "b"]]
 
-def _alike(batches):
-    for batch in batches:
-        alike = [within_edits(*x) for x in zip(batch["line_a"], batch["line_b"], batch["most"])]
-        yield batch.loc[alike, ["a", "b"]]
+    return alike
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5,
@@ -103,22 +140,20 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("t")).where("id is not null and t is not null")
     signed = stored(_signed_lines(rows, min_words), "lines")
     place = F.struct("doc_id", "line_no")
-    distinct = stored(signed.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"),
-                                                 F.min("sketch").alias("sketch")), "lines")
+    distinct = stored(signed.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")), "lines")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
         ends = stored(distinct.join(ends, "line").select("line", "first.*"), "lines")
         found = rows.join(sized_broadcast(ends), rows["id"] == ends["doc_id"])
-        found = stored(found.select("line", F.lower(F.split("t", "\n")[F.col("line_no")]).alias("words"))
+        found = stored(found.select("line", F.split("t", "\n")[F.col("line_no")].alias("words"))
                        .dropDuplicates(["line"]), "lines")
         a, b = (found.select(F.col("line").alias(x), F.col("words").alias(f"line_{x}")) for x in "ab")
-        most = F.floor((1 - similarity) * F.greatest(F.length("line_a"), F.length("line_b"))).cast("int")
-        both = pairs.join(b, "b").join(a, "a").where(F.abs(F.length("line_a") - F.length("line_b")) <= most)
-        return both.select("a", "b", "line_a", "line_b", most.alias("most")).mapInPandas(_alike, "a long, b long")
+        both = pairs.join(b, "b").join(a, "a").select("a", "b", "line_a", "line_b")
+        return both.mapInPandas(_alike(similarity), "a long, b long")
 
-    items = distinct.select(F.col("line").alias("id"), _blocks("sketch").alias("keys"), "sketch")
-    groups = similar_groups(items, _few_bits_differ, confirm)
+    items = stored(signed.select(F.col("line").alias("id"), "keys", "sketch").dropDuplicates(["id"]), "lines")
+    groups = similar_groups(items, may_be_alike, confirm)
     grouped = distinct.join(groups.withColumnRenamed("id", "line"), "line", "left")
     grouped = stored(grouped.where("n > 1 or group_id is not null")
                      .select("line", "first", F.coalesce("group_id", "line").alias("group_id")), "lines")

@@ -18,8 +18,6 @@ _LOWER[65:91] += 32
 #: Bytes 0x20 and 0x09 to 0x0D separate words.
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
-#: Every ASCII byte that is not a letter separates words.
-NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
