@@ -1,6 +1,7 @@
 """Removing lines that stand almost alike elsewhere in the corpus.
 
-A line is compared by its words of letters, in lower case.  Equal lines are collapsed first.
+A line is compared as a whole, digits and punctuation included, in lower case and with single
+spaces.  Equal lines are collapsed first.
 The others become candidates when they share a key, and are confirmed by edit similarity.  Of
 each connected group one occurrence stays.
 
@@ -19,7 +20,6 @@ more at every length, and for nearly all lines with one replaced word.
 from __future__ import annotations
 
 import hashlib
-import re
 
 import numpy as np
 import pandas as pd
@@ -41,12 +41,11 @@ LONG_RUN, LONG_KEYS = 12, 28
 #: Medium lines at the least similarity differ in about 26 of the 128 bits of their sketches, unrelated ones in 61.
 MOST_DIFFERING_BITS = 46
 _FACTORS = np.random.default_rng(20240302).integers(1, 2**62, MEDIUM_KEYS * HASHES_PER_KEY, np.uint64) * np.uint64(2) + np.uint64(1)
-_WORD = re.compile("[a-z\x80-\U0010ffff]+")
 
 
 def compared(line: str) -> str:
-    """What of a line is compared."""
-    return " ".join(_WORD.findall(line.lower()))
+    """The line as it is compared."""
+    return " ".join(line.lower().split())
 
 
 def _hash(text: str) -> int:
