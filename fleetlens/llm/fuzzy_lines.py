@@ -20,6 +20,7 @@ more at every length, and for nearly all lines with one replaced word.
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pandas as pd
@@ -99,14 +100,16 @@ def may_be_alike(x: Column, y: Column) -> Column:
     return (10 * (longer - shorter) <= longer) & ((longer < MEDIUM) | (longer >= LONG) | (bits <= MOST_DIFFERING_BITS))
 
 
-def _signed_lines(rows: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line`` (a hash of what is compared), ``keys`` and ``sketch`` of lines with enough words."""
+def _signed_lines(rows: DataFrame, min_chars: int) -> DataFrame:
+    """``doc_id``, ``line_no``, ``line`` (a hash of what is compared), ``keys`` and ``sketch`` of lines with enough letters and digits."""
+    enough = re.compile(rf"(?:[^\W_][\W_]*){{{min_chars}}}")
+
     def sign(batches):
         for batch in batches:
             texts, ids = filled(batch["t"]), batch["id"].to_numpy()
             for lo, hi in text_chunks(texts, 500_000):
                 found = [(doc_id, i, x) for doc_id, t in zip(ids[lo:hi], texts[lo:hi])
-                         for i, x in enumerate(map(compared, t.split("\n"))) if x.count(" ") >= min_words - 1]
+                         for i, x in enumerate(map(compared, t.split("\n"))) if enough.search(x)]
                 if not found:
                     continue
                 doc_ids, line_no, lines = zip(*found)
@@ -128,16 +131,16 @@ def _alike(similarity: float):
     return alike
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5,
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 4,
                    similarity: float = 0.9) -> DataFrame:
     """``doc_id`` and ``repeats``, the numbers (from 0) of the lines that another occurrence stands for.
 
     Lines are connected when their edit distance is at most ``1 - similarity`` of the longer one.
     The occurrence with the smallest document id and line number stays.  Lines of fewer than
-    ``min_words`` words are left alone.  Documents without such lines are not returned.
+    ``min_chars`` letters and digits, such as brackets or list numbers, are left alone.  Documents without such lines are not returned.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("t")).where("id is not null and t is not null")
-    signed = stored(_signed_lines(rows, min_words), "lines")
+    signed = stored(_signed_lines(rows, min_chars), "lines")
     place = F.struct("doc_id", "line_no")
     distinct = stored(signed.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")), "lines")
 
@@ -162,14 +165,14 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return repeats.groupBy("doc_id").agg(F.collect_set("line_no").alias("repeats"))
 
 
-def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5,
+def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 4,
                            similarity: float = 0.9) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``lines_removed``.
 
     All rows and columns stay; a text may become empty, null stays null.  ``doc_id`` identifies a
     document: repeated rows share their result, and rows without id keep their lines.
     """
-    repeats = repeated_lines(docs, doc_id, text, min_words, similarity).withColumnRenamed("doc_id", "repeats_of")
+    repeats = repeated_lines(docs, doc_id, text, min_chars, similarity).withColumnRenamed("doc_id", "repeats_of")
     joined = docs.join(repeats, docs[doc_id] == repeats["repeats_of"], "left")
     lines = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains("repeats", i))
     shorter = F.when(F.col("repeats").isNull(), F.col(text)).otherwise(F.array_join(lines, "\n"))
