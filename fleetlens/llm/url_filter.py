@@ -3,6 +3,9 @@
 Two variable-order Markov models read the characters of accepted and of rejected URLs.
 The difference of a URL's log-likelihoods, divided by its length, is calibrated into the
 probability that the URL is acceptable.
+
+What the models say of a character depends only on the four before it.  So every window of five
+bytes is counted and scored once, in tables that grow with the URLs.
 """
 
 from __future__ import annotations
@@ -14,15 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import filled
+from fleetlens.functions.joins import sized_broadcast
 from fleetlens.llm.logistic import LogisticModel, sigmoid
-from fleetlens.llm.shingles import mixed
+from fleetlens.llm.storage import stored
 
 ALLOW, BLOCK = "allow", "block"
 ORDERS = range(5)
-#: Counts of contexts and of contexts with their next character share this many cells for each
-#: model, so that the tables have a fixed size however many URLs are counted.
-CELLS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -58,108 +58,91 @@ def apply_rules(urls: DataFrame, rules: list[Rule]) -> DataFrame:
     return urls.select("*", name.alias("rule"), verdict.alias("rule_verdict"))
 
 
-def _cells(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every character of the texts: its text, and by order the cells of its context and of
-    the context with the character."""
-    parts = [b"\n" * max(ORDERS) + t.encode("utf-8", "replace") + b"\n" for t in texts]
-    sizes = np.array([len(p) for p in parts], np.int64)
-    data = np.frombuffer(b"".join(parts), np.uint8).astype(np.uint64)
-    owner = np.repeat(np.arange(len(parts)), sizes)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at = np.flatnonzero(place >= max(ORDERS))
-    context = np.zeros(len(at), np.uint64)
-    contexts, grams = [], []
-    for order in ORDERS:
-        if order:
-            context = context * np.uint64(257) + data[at - order] + np.uint64(1)
-        named = mixed(context * np.uint64(8) + np.uint64(order))
-        contexts.append(named % np.uint64(CELLS))
-        grams.append(mixed(named + data[at] + np.uint64(1)) % np.uint64(CELLS))
-    return owner[at], np.array(contexts, np.int64), np.array(grams, np.int64)
-
-
-class UrlModel:
-    """Counts of accepted and rejected URLs: ``counts[verdict, kind, cell]``, kind 0 for contexts
-    and 1 for contexts with their next character."""
-
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts
-        self.calibration: LogisticModel | None = None
-
-    def ratio(self, texts: list[str]) -> np.ndarray:
-        """Length-normalised log-likelihood of acceptance against rejection."""
-        owner, contexts, grams = _cells(texts)
-        logs = []
-        for seen, followed in self.counts:
-            p = np.full(len(owner), 1 / 256)
-            for context, gram in zip(contexts, grams):
-                # Each order falls back on the one below with the weight of a few observations.
-                p = (np.minimum(followed[gram], seen[context]) + 4 * p) / (seen[context] + 4)
-            logs.append(np.bincount(owner, np.log(p), len(texts)) / np.maximum(1, np.bincount(owner, minlength=len(texts))))
-        return logs[0] - logs[1]
-
-    def acceptance(self, texts: list[str]) -> np.ndarray:
-        """Probability that each URL is acceptable; 1 where nothing was learned."""
-        if self.calibration is None:
-            return np.ones(len(texts))
-        return sigmoid(self.calibration.log_odds(self.ratio(texts)[:, None]))
-
-
-def fit_url_model(judged: DataFrame, calibration_share: int = 5) -> UrlModel:
-    """Count all of ``judged`` (``address`` and ``verdict``) but one in ``calibration_share`` addresses,
-    which calibrate the ratio.  Without URLs of both verdicts, every URL is acceptable."""
-    judged = judged.select("address", (F.col("verdict") == BLOCK).cast("int").alias("side"))
-    held_out = F.crc32("address") % calibration_share == 0
-
-    def count(batches):
-        counts = np.zeros((2, 2, CELLS), np.int64)
-        for batch in batches:
-            for side in (0, 1):
-                _, contexts, grams = _cells(batch["address"][batch["side"] == side].tolist())
-                for kind, cells in enumerate((contexts, grams)):
-                    counts[side, kind] += np.bincount(cells.ravel(), minlength=CELLS)
-        cell = np.flatnonzero(counts)
-        yield pd.DataFrame({"cell": cell, "n": counts.ravel()[cell]})
-
-    summed = judged.where(~held_out).mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    cells = summed.toPandas()
-    counts = np.zeros(4 * CELLS)
-    counts[cells["cell"].to_numpy(np.int64)] = cells["n"]
-    model = UrlModel(counts.reshape(2, 2, CELLS))
-    shared = judged.sparkSession.sparkContext.broadcast(model)
-
-    def rate(batches):
+def _windows(addresses: DataFrame) -> DataFrame:
+    """``addresses`` (``address``) with ``windows``: for every byte and the end, that byte and the
+    four before it as one number."""
+    def cut(batches):
         for batch in batches:
-            ratio = np.round(shared.value.ratio(batch["address"].tolist()), 2)
-            yield pd.DataFrame({"ratio": ratio, "side": batch["side"]})
+            found = []
+            for address in batch["address"]:
+                data = np.frombuffer(b"\n" * max(ORDERS) + address.encode("utf-8", "replace") + b"\n", np.uint8).astype(np.int64)
+                n = len(data) - max(ORDERS)
+                found.append(sum(data[i:i + n] << 8 * (max(ORDERS) - i) for i in ORDERS))
+            yield pd.DataFrame({"address": batch["address"], "windows": found})
 
-    rated = judged.where(held_out).mapInPandas(rate, "ratio double, side int")
-    rated = rated.groupBy("ratio", "side").agg(F.count("*").alias("n")).toPandas()
-    totals = rated.groupby("side")["n"].sum()
-    if len(totals) == 2:
-        # Both verdicts weigh the same, whatever the rules happen to cover.
-        weights = (rated["n"] / rated["side"].map(totals)).to_numpy() * 1000
-        model.calibration = LogisticModel(rated[["ratio"]].to_numpy(), 1 - rated["side"].to_numpy(), weights)
-    return model
+    return addresses.select("address").mapInPandas(cut, "address string, windows array<long>")
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", url: str = "url") -> DataFrame:
+def window_scores(windows: DataFrame, counted: DataFrame) -> DataFrame:
+    """``windows`` (``window``) with ``score``, the log-likelihood of acceptance against rejection of
+    its last byte.
+
+    ``counted`` has, for each ``window``, how often it stands in accepted (``n0``) and in rejected
+    (``n1``) URLs.
+    """
+    scored = windows.select("window", F.lit(1 / 256).alias("p0"), F.lit(1 / 256).alias("p1"))
+    for order in ORDERS:
+        gram = F.col("window").bitwiseAND((1 << 8 * (order + 1)) - 1)
+        grams = counted.groupBy(gram.alias("gram")).agg(F.sum("n0").alias("followed0"), F.sum("n1").alias("followed1"))
+        contexts = grams.groupBy(F.shiftright("gram", 8).alias("context")).agg(
+            F.sum("followed0").alias("seen0"), F.sum("followed1").alias("seen1"))
+        # Up to two bytes there are few contexts, each with many windows.
+        contexts = F.broadcast(contexts) if order <= 2 else contexts
+        grams = F.broadcast(grams) if order <= 1 else grams
+        scored = scored.withColumn("gram", gram).withColumn("context", F.shiftright("gram", 8))
+        scored = scored.join(grams, "gram", "left").join(contexts, "context", "left").na.fill(0)
+        # Each order falls back on the one below with the weight of a few observations.
+        scored = scored.select("window", *[((F.col(f"followed{i}") + 4 * F.col(f"p{i}")) / (F.col(f"seen{i}") + 4)).alias(f"p{i}")
+                                           for i in (0, 1)])
+    return scored.select("window", (F.log("p0") - F.log("p1")).alias("score"))
+
+
+def address_ratios(addresses: DataFrame, judged: DataFrame) -> DataFrame:
+    """``address`` and ``ratio``, the length-normalised log-likelihood of acceptance against rejection,
+    for each of the distinct ``addresses``; learned from ``judged`` (``address``, ``side``, ``n``)."""
+    cut = stored(_windows(addresses), "urls")
+    counted = cut.join(judged, "address").select(F.explode("windows").alias("window"), "side", "n").groupBy("window").agg(
+        *[F.sum(F.when(F.col("side") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in (0, 1)])
+    each = cut.select("address", F.explode("windows").alias("window"))
+    scores = stored(window_scores(each.select("window").distinct(), stored(counted, "urls")), "urls")
+    return each.join(sized_broadcast(scores), "window").groupBy("address").agg(F.avg("score").alias("ratio"))
+
+
+def calibrated(rated: DataFrame) -> LogisticModel | None:
+    """The probability of acceptance by ``ratio``, learned from ``rated`` (``ratio``, ``side``, ``n``);
+    none without URLs of both verdicts."""
+    found = rated.groupBy(F.round("ratio", 2).alias("ratio"), "side").agg(F.sum("n").alias("n")).toPandas()
+    totals = found.groupby("side")["n"].sum()
+    if len(totals) < 2:
+        return None
+    # Both verdicts weigh the same, whatever the rules happen to cover.
+    weights = (found["n"] / found["side"].map(totals)).to_numpy() * 1000
+    return LogisticModel(found[["ratio"]].to_numpy(), 1 - found["side"].to_numpy(), weights)
+
+
+def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", url: str = "url",
+               calibration_share: int = 5) -> DataFrame:
     """For every row ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``acceptance``.
 
     The longest fitting rule decides.  Other URLs are judged by models learned from those that the
-    rules judge, on host and path.  A null URL, or one without ``://``, has an empty host and
-    path.  Repeated rows give repeated results; other columns are ignored.
+    rules judge, on host and path; one in ``calibration_share`` addresses calibrates them.  Without
+    URLs of both verdicts, every URL is acceptable.  A null URL, or one without ``://``, has an empty
+    host and path.  Repeated rows give repeated results; other columns are ignored.
     """
     urls = apply_rules(split_url(pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"))), rules)
     urls = urls.withColumn("address", F.concat("host", "path"))
-    model = fit_url_model(urls.where("rule is not null").select("address", F.col("rule_verdict").alias("verdict")))
-    shared = pages.sparkSession.sparkContext.broadcast(model)
+    judged = urls.where("rule is not null").groupBy("address", (F.col("rule_verdict") == BLOCK).cast("int").alias("side"))
+    judged = stored(judged.agg(F.count("*").alias("n")), "urls")
+    held_out = F.crc32("address") % calibration_share == 0
+    ratios = stored(address_ratios(urls.select("address").distinct(), judged.where(~held_out)), "urls")
+    model = calibrated(judged.where(held_out).join(ratios, "address"))
 
     def judge(batches):
         for batch in batches:
-            accepted = shared.value.acceptance(filled(batch["address"]))
+            accepted = np.ones(len(batch)) if model is None else sigmoid(model.log_odds(batch[["ratio"]].to_numpy()))
             by_model = np.where(accepted >= 0.5, ALLOW, BLOCK)
             verdict = batch["rule_verdict"].where(batch["rule"].notna(), by_model)
             yield batch[["page_id", "host", "path", "rule"]].assign(verdict=verdict, acceptance=accepted)
 
-    return urls.mapInPandas(judge, "page_id long, host string, path string, rule string, verdict string, acceptance double")
+    rated = urls.join(sized_broadcast(ratios), "address", "left")
+    return rated.mapInPandas(judge, "page_id long, host string, path string, rule string, verdict string, acceptance double")
