@@ -69,24 +69,34 @@ def model_of(samples: dict[str, str]) -> LanguageModel:
     return LanguageModel(list(samples), [phrase_counter(c, SYMBOLS) for c in codes], bits, symbol_of)
 
 
+def equal_slices(texts: list[str], chars: int) -> list[str]:
+    """The beginnings of the texts, ``chars`` characters in all; what short texts leave goes to the others."""
+    slices = []
+    for i, text in enumerate(sorted(texts, key=lambda t: (len(t), t))):
+        slices.append(text[:chars // (len(texts) - i)])
+        chars -= len(slices[-1])
+    return slices
+
+
 def fit_language_model(labelled: DataFrame, text: str = "text", label: str = "lang",
                        chars_per_language: int = 30_000, texts_per_language: int = 200) -> LanguageModel:
     """Learn from a bounded sample of labelled texts.
 
-    Of each language about ``texts_per_language`` texts are drawn by a hash of the text, and
-    ``chars_per_language`` characters of them are kept.  Rows without text or label are
+    Of each language about ``texts_per_language`` distinct texts are drawn by a hash of the text, and
+    ``chars_per_language`` characters are kept, as many of each text as of the others.  Rows without text or label are
     ignored; without any labelled row the model knows no language.
     """
     rows = labelled.select(F.col(text).alias("t"), F.col(label).alias("l")).where("l is not null and length(t) > 0")
-    sizes = {r["l"]: r["n"] for r in rows.groupBy("l").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["l"]: r["n"] for r in rows.groupBy("l").agg(F.count_distinct(F.xxhash64("t")).alias("n")).collect()}
     if not sizes:
         return model_of({})
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n))])
     drawn = F.pmod(F.xxhash64("t"), F.lit(1_000_000)) < F.element_at(share, F.col("l")) * 1_000_000
     parts: dict[str, list[str]] = {}
-    for r in rows.where(drawn).select("l", F.substring("t", 1, chars_per_language).alias("t")).collect():
+    texts = rows.where(drawn).select("l", F.xxhash64("t").alias("hash"), F.substring("t", 1, chars_per_language).alias("t"))
+    for r in texts.dropDuplicates(["l", "hash"]).collect():
         parts.setdefault(r["l"], []).append(r["t"])
-    return model_of({k: "\n".join(sorted(v, key=len))[-chars_per_language:] for k, v in parts.items()})
+    return model_of({k: "\n".join(equal_slices(v, chars_per_language)) for k, v in parts.items()})
 
 
 def identify(texts: list[str], model: LanguageModel) -> tuple[list[str], np.ndarray]:
