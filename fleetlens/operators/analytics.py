@@ -136,51 +136,47 @@ def wait_anomalies(fleet: DataFrame, split="2026-03-29", min_training_hours: int
         "server_name", "wait_type", "hour", F.col("v").alias("wait_sec"), "mean", "std")
 
 
+def holt_responses(n: int, alpha: float, beta: float) -> list[tuple[float, float]]:
+    """How much one unit, 0 to n - 1 days before the last day, adds to the forecast of Holt's
+    level-and-trend smoothing: as a later observation, and as the first one, which sets the level."""
+    responses, level, trend = [], 1.0, 1.0
+    for _ in range(n):
+        responses.append((alpha * (level + beta * trend), level))
+        level, trend = ((1 - alpha) * level - alpha * beta * trend, (1 - alpha) * level + (1 - alpha * beta) * trend)
+    return responses
+
+
 def holt_weights(n: int, alpha: float, beta: float) -> list[float]:
     """Weights w such that Holt's level-and-trend smoothing of y_1..y_n (level started
-    at y_1, trend at 0) forecasts sum(w_i * y_i) for the next step.
+    at y_1, trend at 0) forecasts sum(w_i * y_i) for the next step."""
+    responses = holt_responses(n, alpha, beta)
+    return [responses[-1][1]] + [later for later, _ in responses[-2::-1]]
 
-    The method is linear in the observations, so running it once per unit vector
-    gives its weights; applying them is then a plain weighted sum per series.
-    """
-    weights = []
-    for i in range(n):
-        level, trend = (1.0 if i == 0 else 0.0), 0.0
-        for j in range(1, n):
-            y = 1.0 if j == i else 0.0
-            prev = level
-            level = alpha * y + (1 - alpha) * (level + trend)
-            trend = beta * (level - prev) + (1 - beta) * trend
-        weights.append(level + trend)
-    return weights
-
-
-def wait_forecast(enriched: DataFrame, history_days: int = 28, alpha: float = 0.5,
-                  beta: float = 0.1) -> DataFrame:
+
+def wait_forecast(enriched: DataFrame, alpha: float = 0.5, beta: float = 0.1) -> DataFrame:
     """Next-day wait seconds per cluster and wait type.
 
-    Daily totals of the ``history_days`` days up to the cluster's last day with data
-    (days without rows count 0) are smoothed with Holt's level-and-trend method; the
-    forecast is the smoothed level plus trend, never below 0.  Because the method is
-    linear, it runs as one weighted sum per series: no per-series loop and no UDF.
-    Older days weigh less than a millionth; a wait type seen only then is forecast as 0.
+    Daily totals from the cluster's first to its last day with data (days without rows
+    count 0) are smoothed with Holt's level-and-trend method; the forecast is the smoothed
+    level plus trend, never below 0.  Because the method is linear, it runs as one weighted
+    sum per series: no per-series loop and no UDF.
     """
     daily = (enriched.groupBy("cluster_group", "wait_type", F.to_date("collect_time").alias("day"))
              .agg(F.sum("wait_sec").cast("double").alias("y")))
-    last = daily.groupBy("cluster_group").agg(F.max("day").alias("last_day"))
-    d = daily.join(last, "cluster_group", "left")
-    d = d.withColumn("x", F.datediff("day", "last_day") + F.lit(history_days))  # 1..history_days
-    weights = F.array(*[F.lit(w) for w in holt_weights(history_days, alpha, beta)])
-    recent = F.col("x") >= 1
-    g = d.groupBy("cluster_group", "wait_type", "last_day").agg(
-        F.sum(F.when(recent, F.col("y") * F.element_at(weights, F.col("x").cast("int"))).otherwise(0.0)).alias("holt"),
-        F.sum(F.when(recent, F.col("y")).otherwise(0.0)).alias("sy"),
-        F.count_if(recent).alias("days_with_rows"))
+    ends = daily.groupBy("cluster_group").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    day = F.to_date("collect_time")
+    longest = enriched.agg(F.datediff(F.max(day), F.min(day))).first()[0] or 0
+    responses = [(age, *r) for age, r in enumerate(holt_responses(longest + 1, alpha, beta))]
+    weights = enriched.sparkSession.createDataFrame(responses, "age int, later double, first double")
+    d = daily.join(ends, "cluster_group").withColumn("age", F.datediff("last_day", "day"))
+    d = d.join(F.broadcast(weights), "age")
+    weight = F.when(F.col("day") == F.col("first_day"), F.col("first")).otherwise(F.col("later"))
+    g = d.groupBy("cluster_group", "wait_type", "first_day", "last_day").agg(
+        F.sum(F.col("y") * weight).alias("holt"), F.sum("y").alias("sy"), F.count("*").alias("days_with_rows"))
     return g.select(
         "cluster_group", "wait_type", F.date_add("last_day", 1).alias("forecast_day"),
         F.greatest(F.lit(0.0), F.col("holt")).alias("forecast_wait_sec"),
-        (F.col("sy") / F.lit(float(history_days))).alias("mean_daily_wait_sec"),
-        F.col("days_with_rows").cast("long").alias("days_with_rows"))
+        (F.col("sy") / (F.datediff("last_day", "first_day") + 1)).alias("mean_daily_wait_sec"), "days_with_rows")
 
 
 def wait_family(col: str = "wait_type"):

@@ -36,6 +36,13 @@ def test_constant_series_is_forecast_exactly(spark):
     assert str(r.forecast_day) == "2024-01-29"
 
 
+def test_all_history_counts(spark):
+    y = [5000.0] * 20 + [100.0] * 28
+    rows = [(i, "s", ts(86400 * i), "W", Decimal(v), 1) for i, v in enumerate(y)]
+    df = spark.createDataFrame(rows, FLEET_WAITS).withColumn("cluster_group", F.lit("c"))
+    assert abs(analytics.wait_forecast(df).first().forecast_wait_sec - holt(y, 0.5, 0.1)) < 1e-6
+
+
 def test_beats_the_flat_average_on_held_out_days(spark, mid_dir):
     enr = registry.enrich_with_cluster(read_table(spark, mid_dir, "fleet_waits"),
                                        read_table(spark, mid_dir, "db_servers"))
