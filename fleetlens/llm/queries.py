@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import (
-    decontaminate, exact_duplicates, fuzzy_lines, language_id, near_duplicates, packing, quality, token_counts,
-    toxicity, url_filter,
+    decontaminate, exact_duplicates, fill_in_middle, fuzzy_fingerprints, fuzzy_lines, language_id, near_duplicates,
+    packing, quality, token_counts, toxicity, url_filter, whitening,
 )
 from fleetlens.llm.url_filter import ALLOW, BLOCK, Rule
 from fleetlens.sources.tables import table_path
@@ -107,3 +107,28 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     scored = quality.score_quality(docs, quality.fit_quality(docs, read(spark, data_dir, "labels")))
     return scored.select("doc_id", "quality", (F.col("quality") >= 0.5).alias("kept"))
+
+
+def similar_fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hexadecimal, and its group of similar fingerprints."""
+    grouped = fuzzy_fingerprints.fingerprint_groups(read(spark, data_dir, "documents"))
+    return grouped.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding in whitened components, one row for each component, with measures of the fit."""
+    whitened, model = whitening.whiten_embeddings(read(spark, data_dir, "embeddings"))
+    n, error = (model.n, model.identity_error) if model else (0, 0.0)
+    explained = [float(e / model.variance) for e in model.eigenvalues] if model else []
+    rows = whitened.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened"))
+    share = F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("pos"))
+    return rows.select("vec_id", (F.col("pos") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation",
+                       F.col("col").alias("whitened"), share.alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document rearranged for filling in its middle, and of the text rebuilt from that."""
+    rearranged = fill_in_middle.fill_in_middle(read(spark, data_dir, "documents"))
+    return rearranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                             F.sha2("output", 256).alias("output_sha256"),
+                             F.sha2(fill_in_middle.original_text(), 256).alias("restored_sha256"))
