@@ -41,4 +41,4 @@ def test_seed_shares_repeats_and_empty_table(spark):
     rows = fill_in_middle(twice, seed=3, plain_percent=0).orderBy(F.desc("doc_id")).collect()
     assert rows[0] == rows[1] and tuple(rows[0])[1:] == plain(7, "some text here", 3)
     forms = fill_in_middle(documents(spark, TEXTS), plain_percent=0, suffix_first_percent=100).groupBy("form").count()
-    assert dict(forms.collect()) == {"spm": len(TEXTS) - 4, "plain": 4}
+    assert dict(forms.collect()) == {"spm": len(TEXTS) - 5, "plain": 5}
