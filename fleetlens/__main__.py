@@ -2,7 +2,7 @@
 
     python -m fleetlens <job> <data_dir> [--out PATH] [--show N] [--state DIR] [--master URL]
 
-The job is looked up by name among the wait, fleet, configuration and stream jobs.
+The job is looked up by name among the wait, fleet, configuration, daily and stream jobs.
 With ``--out`` the result is written there as Parquet, in a folder that must not exist yet;
 otherwise ``--show`` rows are printed (20 by default).  With ``--state`` a job that exports or
 reports continues where its last run with the same folder ended.
@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from fleetlens.plans import configs, fleet, streams, waits
+from fleetlens.plans import configs, daily, fleet, streams, waits
 from fleetlens.session import build_session
 
-MODULES = (waits, fleet, configs, streams)
+MODULES = (waits, fleet, configs, daily, streams)
 
 
 def find_job(name: str):

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.export import is_cursor_row as is_setting
 from fleetlens.operators.registry import enrich_with_cluster
 
 UTC = dt.timezone.utc
@@ -83,6 +84,62 @@ def compare_wait_periods(fleet: DataFrame, before=("2026-03-15", "2026-03-29"),
         F.when(before_ph == 0, F.lit(None)).otherwise(after_ph / before_ph).alias("ratio"))
 
 
+def wait_shift_days(fleet: DataFrame, min_days: int = 7) -> DataFrame:
+    """The day on which each server's wait type moved to a new level.
+
+    A series has the summed wait seconds of each UTC day from the server's first to its last day.
+    Split before a day, the two parts have n1 and n2 days and the sums s1 and s2.  The best split has
+    the smallest squared distances to the two means, which is the greatest (s1 n2 - s2 n1)^2 / (n1 n2).
+    Sums are whole hundredths, and quotients are compared as whole part and remainder, so equal
+    splits are found to be equal and the earliest counts.  Series of fewer than ``2 * min_days`` days or
+    with equal values throughout have no row.
+    """
+    key, number = ["server_name", "wait_type"], "decimal(38,0)"
+    day = F.to_date("collect_time").alias("day")
+    found = fleet.groupBy(*key, day).agg(F.sum(F.col("wait_sec") * 100).cast(number).alias("v"))
+    span = fleet.groupBy("server_name").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    empty = (found.select(*key).distinct().join(span, "server_name")
+             .select(*key, F.explode(F.sequence("first", "last")).alias("day"), F.lit(0).cast(number).alias("v")))
+    days = found.unionByName(empty).groupBy(*key, "day").agg(F.sum("v").cast(number).alias("v"))
+    series = Window.partitionBy(*key)   # one row per day
+    before = series.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    squares = (F.col("v") * F.col("v")).cast(number)
+    days = days.select(
+        *key, "day", F.count("*").over(before).alias("n1"), F.count("*").over(series).alias("n"),
+        F.sum("v").over(before).cast(number).alias("s1"), F.sum("v").over(series).cast(number).alias("s"),
+        F.sum(squares).over(series).cast(number).alias("q"))
+    whole = lambda c: c.cast(number)
+    n1, n2, s1 = F.col("n1"), F.col("n") - F.col("n1"), F.col("s1")
+    between = whole(s1 * n2) - whole((F.col("s") - s1) * n1)
+    splits = (days.withColumn("spread", whole(F.col("n") * F.col("q")) - whole(F.col("s") * F.col("s")))
+              .where((n1 >= min_days) & (n2 >= min_days) & (F.col("spread") > 0))
+              .withColumn("d2", whole(whole(between) * whole(between))).withColumn("parts", whole(n1 * n2)))
+    rest = F.col("d2") % F.col("parts")
+    order = F.struct(whole((F.col("d2") - rest) / F.col("parts")), rest.cast("double") / F.col("parts").cast("double"),
+                     -F.unix_date("day"))
+    number_of = lambda c: c.cast("double")
+    best = splits.select(*key, order.alias("order"), F.struct(
+        F.col("day").alias("shift_day"), (number_of(s1) / n1 / 100).alias("before_per_day"),
+        (number_of(F.col("s") - s1) / n2 / 100).alias("after_per_day"),
+        (number_of(F.col("d2")) / number_of(F.col("parts")) / number_of(F.col("spread"))).alias("explained")).alias("split"))
+    return best.groupBy(*key).agg(F.max_by("split", "order").alias("split")).select(*key, "split.*")
+
+
+def cluster_headroom(enriched: DataFrame, meta: DataFrame, key: str = "Dashboard", sub_key: str = "Headroom") -> DataFrame:
+    """Per hour and cluster, its share of the fleet's wait time and whether that exceeds the setting.
+
+    The headroom is the greatest number stored under the setting's name, null without one.
+    """
+    numbers = meta.where(is_setting(key, sub_key) & ~F.isnan("float_value"))
+    headroom = F.lit(numbers.agg(F.max("float_value")).first()[0]).cast("double")
+    hours = (enriched.groupBy(F.date_trunc("hour", "collect_time").alias("hour"), "cluster_group")
+             .agg(F.sum("wait_sec").cast("decimal(26,2)").alias("wait_sec")))
+    total = F.sum("wait_sec").over(Window.partitionBy("hour"))   # one row per cluster
+    share = F.when(total != 0, F.col("wait_sec").cast("double") / total.cast("double"))
+    return (hours.withColumn("share", share).withColumn("headroom", headroom)
+            .withColumn("exceeded", F.col("share") > F.col("headroom")))
+
+
 def approx_wait_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Row count and approximate p50, p90 and p99 of wait seconds per cluster and wait type.
 

@@ -27,6 +27,10 @@ from fleetlens.session import cut_lineage
 TAG_SCHEMA = "array<struct<Key:string,Value:string>>"
 ID_FIELDS = {"instance": "$.InstanceId", "security_group": "$.GroupId"}
 POLL_COLS = ["poll_id", "object_kind", "observed_at"]
+VERSION_COLS = ["object_id", "version", "change_time", "config_json", "alert_sent"]
+# The latest stored version of each object, as of latest_stored.
+LATEST = ("object_id string, stored_version long, stored_time timestamp, stored_json string, "
+          "stored_keys array<struct<p:string,n:boolean,v:string>>")
 
 
 def checked_polls(polls: DataFrame) -> DataFrame:
@@ -89,6 +93,12 @@ def flatten_configs(snapshots: DataFrame, id_cols=("poll_id", "object_id")) -> D
             .select(*id_cols, "path", "value"))
 
 
+def with_leaves(versions: DataFrame) -> DataFrame:
+    """Version rows with all their leaves (repeats kept)."""
+    none = F.array().cast("array<struct<path:string,value:string>>")
+    return versions.select(*VERSION_COLS, F.coalesce(json_leaves("config_json"), none).alias("leaves"))
+
+
 def leaf_key_set(leaves: Column) -> Column:
     """Sorted distinct comparison keys of a leaf array (null value differs from '')."""
     keys = F.transform(leaves, lambda l: F.struct(
@@ -137,31 +147,44 @@ def _versions(snaps: DataFrame, stored: DataFrame | None) -> DataFrame:
                                   flag=F.col("_changed"))
     return (numbered.where(F.col("_changed"))
             .select("object_id", (F.col("_base") + F.col("_n")).cast("long").alias("version"),
-                    F.col("observed_at").alias("change_time"), "config_json"))
+                    F.col("observed_at").alias("change_time"), "config_json", "keys"))
 
 
 def build_version_history(polls: DataFrame) -> DataFrame:
     """Versions from polls alone: each object's first poll and every poll whose leaf set
     differs from the poll before (A, A, B, A gives three versions)."""
-    return _versions(cut_lineage(with_leaf_keys(tagged_snapshots(polls))), None)
+    return _versions(cut_lineage(with_leaf_keys(tagged_snapshots(polls))), None).drop("keys")
 
 
-def capture_config_versions(polls: DataFrame, history: DataFrame) -> DataFrame:
-    """New versions after the stored history: each object's first new poll is compared with
-    its latest stored version, numbering continues after it, and polls not newer than the
-    stored version are skipped, so capturing again after storing adds nothing."""
-    stored = latest_stored(history).select("object_id", "stored_version", "stored_time", "stored_json",
-                                           "stored_keys")
-    snaps = tagged_snapshots(polls).join(
-        stored.select("object_id", "stored_time", "stored_json"), "object_id", "left")
+def new_versions(polls: DataFrame, latest: DataFrame) -> DataFrame:
+    """New versions with their leaf ``keys``, after the latest stored ones (see ``latest_stored``).
+
+    Each object's first new poll is compared with its latest stored version, numbering continues
+    after it, and polls not newer than the stored version are skipped, so capturing again after
+    storing adds nothing.
+    """
+    snaps = tagged_snapshots(polls).join(latest.select("object_id", "stored_time", "stored_json"), "object_id", "left")
     newer = (F.col("stored_time").isNull() | (F.col("observed_at") > F.col("stored_time"))
              | ((F.col("observed_at") == F.col("stored_time")) & (F.col("config_json") > F.col("stored_json"))))
     # Materialised once: the sequence steps read the snapshots twice, and the JSON
     # work behind them should run once.
     snaps = cut_lineage(with_leaf_keys(snaps.where(newer).drop("stored_time", "stored_json")))
-    stored = cut_lineage(stored.select("object_id", "stored_version", "stored_keys"))
-    new = _versions(snaps, stored)
-    return new.withColumn("alert_sent", F.lit(False))
+    return _versions(snaps, latest.select("object_id", "stored_version", "stored_keys"))
+
+
+def advance_latest(latest: DataFrame, versions: DataFrame) -> DataFrame:
+    """One row per object, as of ``latest_stored``, after storing ``versions`` (from ``new_versions``)."""
+    newer = versions.select("object_id", F.col("version").alias("stored_version"), F.col("change_time").alias("stored_time"),
+                            F.col("config_json").alias("stored_json"), F.col("keys").alias("stored_keys"))
+    columns = [c for c in latest.columns if c != "object_id"]
+    return (latest.unionByName(newer).groupBy("object_id").agg(F.max_by(F.struct(*columns), "stored_version").alias("s"))
+            .select("object_id", "s.*"))
+
+
+def capture_config_versions(polls: DataFrame, history: DataFrame) -> DataFrame:
+    """New versions after the stored history, not yet alerted."""
+    new = new_versions(polls, cut_lineage(latest_stored(history)))
+    return new.drop("keys").withColumn("alert_sent", F.lit(False))
 
 
 def serialize_objects(rows: DataFrame, id_col: str = "id", now: dt.datetime | None = None) -> DataFrame:

@@ -119,3 +119,33 @@ def consolidate_fleet_waits(deltas: DataFrame, fleet: DataFrame, db_servers: Dat
     if start is None:
         start = (marks.agg(F.max("last_id")).first()[0] or 0) if marks is not None else greatest_id(fleet)
     return assign_ids(pulled_rows(deltas, fleet, db_servers, marks), start).select(*FLEET_COLS)
+
+
+def reconcile_fleet_waits(deltas: DataFrame, fleet: DataFrame, db_servers: DataFrame, now: dt.datetime,
+                          days: int = 14) -> DataFrame:
+    """Rows that a pull lost, changed or stored twice, for each registered server.
+
+    ``missing``: local rows up to the server's mark without a central row.  ``unmatched``: central
+    rows of the last ``days`` without a local row.  ``different``: no local row equals a central one.
+    ``repeated``: several central rows.  Both sides are counted in one aggregation by key and values,
+    then by key, so repeats on either side never multiply and no side is joined to the other.
+    """
+    key, values = ["name_key", "collect_time", "wait_type"], ["wait_sec", "wait_count"]
+    local = own_server_rows(deltas).select(name_key("source_server").alias("name_key"), *key[1:], *values,
+                                           F.lit(1).alias("local"), F.lit(0).alias("central"))
+    central = fleet.select(name_key("server_name").alias("name_key"), *key[1:], *values,
+                           F.lit(0).alias("local"), F.lit(1).alias("central"))
+    same = local.unionByName(central).groupBy(*key, *values).agg(F.sum("local").alias("local"), F.sum("central").alias("central"))
+    rows = same.groupBy(*key).agg(
+        F.sum("local").alias("local"), F.sum("central").alias("central_rows"),
+        F.max((F.col("local") > 0) & (F.col("central") > 0)).alias("agree"))
+    marks = sized_broadcast(server_watermarks(fleet, db_servers))
+    has_local, has_central = F.col("local") > 0, F.col("central_rows") > 0
+    recent = F.col("collect_time") > F.lit(now - dt.timedelta(days=days))
+    issues = F.filter(F.array(
+        F.when(has_local & ~has_central & (F.col("collect_time") <= F.col("mark")), F.lit("missing")),
+        F.when(has_central & ~has_local & recent, F.lit("unmatched")),
+        F.when(has_local & has_central & ~F.col("agree"), F.lit("different")),
+        F.when(F.col("central_rows") > 1, F.lit("repeated"))), lambda issue: issue.isNotNull())
+    return rows.join(marks, "name_key").select("server_name", "collect_time", "wait_type", F.explode(issues).alias("issue"),
+                                               "central_rows")

@@ -11,6 +11,8 @@ marked alerted up to the version shown, so versions stored later stay pending.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,13 +62,17 @@ def previous_version(history: DataFrame) -> DataFrame:
     return paired.select("object_id", "version", F.col("prev.version").alias("previous_version"))
 
 
-def object_names(history: DataFrame) -> DataFrame:
-    """Display name of each version: the Value of the first top-level Tags element whose Key
-    is 'Name' (compared by name_key), else the object id."""
-    tags = F.try_variant_get(F.try_parse_json("config_json"), "$.Tags", TAG_SCHEMA)
+def display_name(config_json: str) -> Column:
+    """The Value of the first top-level Tags element whose Key is 'Name' (compared by
+    name_key), else the object id."""
+    tags = F.try_variant_get(F.try_parse_json(config_json), "$.Tags", TAG_SCHEMA)
     first = F.try_element_at(F.filter(tags, lambda t: name_key(t["Key"]) == F.lit("name")), F.lit(1))
-    return history.select("object_id", "version",
-                          F.coalesce(first["Value"], F.col("object_id")).alias("object_name"))
+    return F.coalesce(first["Value"], F.col("object_id"))
+
+
+def object_names(history: DataFrame) -> DataFrame:
+    """Display name of each version from its Name tag."""
+    return history.select("object_id", "version", display_name("config_json").alias("object_name"))
 
 
 def version_leaves(history: DataFrame) -> DataFrame:
@@ -127,22 +133,66 @@ def config_change_log(history: DataFrame) -> DataFrame:
                       _or_empty("added"), _or_empty("removed"))
 
 
+def entries_of(config_json: str) -> Column:
+    """A document's entries as (key, entry), distinct and sorted by key, each in its smallest spelling."""
+    text = lambda leaf: F.concat(leaf["path"], F.lit(" : "), F.coalesce(leaf["value"], F.lit("")))
+    none = F.array().cast("array<struct<key:string,entry:string>>")
+    pairs = F.transform(json_leaves(config_json), lambda leaf: F.struct(name_key(text(leaf)).alias("key"), text(leaf).alias("entry")))
+    return F.array_sort(F.array_distinct(F.coalesce(pairs, none)))
+
+
+def compare_documents(pairs: DataFrame, later: str, earlier: str) -> DataFrame:
+    """Add ``added`` and ``removed``: sorted entries that only one of two documents of a row has.
+
+    A missing document has no entries.  Documents are compared inside their row, without a shuffle.
+    """
+    both = pairs.select("*", entries_of(later).alias("_later"), entries_of(earlier).alias("_earlier"))
+
+    def only_in(one: str, other: str) -> Column:
+        keys = F.array_except(F.transform(one, lambda e: e["key"]), F.transform(other, lambda e: e["key"]))
+        first_spelling = F.filter(one, lambda e, i: (i == 0) | (F.get(F.col(one), i - 1)["key"] != e["key"]))
+        return F.array_sort(F.transform(F.filter(first_spelling, lambda e: F.array_contains(keys, e["key"])),
+                                        lambda e: e["entry"]))
+
+    return both.select("*", only_in("_later", "_earlier").alias("added"),
+                       only_in("_earlier", "_later").alias("removed")).drop("_later", "_earlier")
+
+
 def change_report(history: DataFrame) -> DataFrame:
     """One row per object with pending versions: its latest pending version against the
-    version before, newest first."""
-    added, removed, pairs = _diffs(history)
-    current = latest_pending(history).withColumnRenamed("current_version", "version")
-    names = object_names(history)
-    out = (current.join(pairs, ["object_id", "version"], "left")
-           .join(names, ["object_id", "version"], "left")
-           .join(_entry_arrays(added, "added"), ["object_id", "version"], "left")
-           .join(_entry_arrays(removed, "removed"), ["object_id", "version"], "left"))
-    return (out.select("change_time", F.coalesce("object_name", "object_id").alias("object_name"), "object_id",
-                       F.col("version").alias("current_version"), "previous_version",
-                       _or_empty("added"), _or_empty("removed"))
+    version before, newest first.  Only these two documents are parsed."""
+    document = F.struct("version", "config_json")
+    upto = (history.select("object_id", "version", "config_json").join(latest_pending(history), "object_id")
+            .where(F.col("version") <= F.col("current_version")))
+    earlier = F.when(F.col("version") < F.col("current_version"), F.col("version"))
+    shown = (upto.groupBy("object_id", "change_time", "current_version")
+             .agg(F.max_by(document, "version").alias("now"), F.max_by(document, earlier).alias("before"))
+             .select("*", F.col("now.config_json").alias("now_json"), F.col("before.config_json").alias("before_json")))
+    return (compare_documents(shown, "now_json", "before_json")
+            .select("change_time", display_name("now_json").alias("object_name"), "object_id", "current_version",
+                    F.col("before.version").alias("previous_version"), "added", "removed")
             .orderBy(F.desc("change_time"), F.asc("object_id")))
 
 
+def net_config_changes(history: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """What changed on balance in each object between two moments, whatever happened in between.
+
+    An object's state at a moment is its highest version stored until then; without a state at
+    ``start`` every entry is added.  Objects whose two states have the same entries have no row.
+    """
+    document = F.struct("version", "config_json")
+
+    def state_at(moment: dt.datetime) -> Column:
+        return F.max_by(document, F.when(F.col("change_time") <= F.lit(moment), F.col("version")))
+
+    states = history.groupBy("object_id").agg(state_at(start).alias("earlier"), state_at(end).alias("later"))
+    moved = states.where(F.col("later").isNotNull() & ~F.col("later.version").eqNullSafe(F.col("earlier.version")))
+    moved = moved.select("*", F.col("later.config_json").alias("later_json"), F.col("earlier.config_json").alias("earlier_json"))
+    return (compare_documents(moved, "later_json", "earlier_json").where((F.size("added") > 0) | (F.size("removed") > 0))
+            .select("object_id", display_name("later_json").alias("object_name"), F.col("earlier.version").alias("from_version"),
+                    F.col("later.version").alias("to_version"), "added", "removed"))
+
+
 def html_escape(c: Column) -> Column:
     """Column with &, < and > escaped for HTML."""
     return F.replace(F.replace(F.replace(c, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")),
@@ -193,14 +243,19 @@ def acknowledgements(report: DataFrame) -> DataFrame:
     return report.select("object_id", F.col("current_version").alias("through_version"))
 
 
-def mark_alerted(history: DataFrame, acks: DataFrame) -> DataFrame:
-    """History flags after acknowledging: false becomes true up to each acknowledged version."""
+def with_acknowledged(history: DataFrame, acks: DataFrame) -> DataFrame:
+    """History after acknowledging: flags become true up to each object's acknowledged version."""
     through = acks.groupBy("object_id").agg(F.max("through_version").alias("through"))
     j = history.join(through, "object_id", "left")
     flag = (F.when(F.col("through").isNotNull() & (F.col("version") <= F.col("through"))
                    & (F.col("alert_sent") == F.lit(False)), F.lit(True))
             .otherwise(F.col("alert_sent")))
-    return j.select("object_id", "version", flag.alias("alert_sent"))
+    return j.withColumn("alert_sent", flag).select(history.columns)
+
+
+def mark_alerted(history: DataFrame, acks: DataFrame) -> DataFrame:
+    """The alert flag of each version after acknowledging."""
+    return with_acknowledged(history, acks).select("object_id", "version", "alert_sent")
 
 
 def path_churn(history: DataFrame) -> DataFrame:

@@ -8,15 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.json_leaves import json_leaves
 from fleetlens.operators import configs, history
-from fleetlens.plans.common import AS_OF, tables
+from fleetlens.plans.common import AS_OF, UTC, tables
 from fleetlens.schemas import ACKS, CONFIG_HISTORY
 from fleetlens.session import cut_lineage, run_dir
 from fleetlens.sinks.tables import append_log, read_or_empty
 
-VERSION_COLS = ["object_id", "version", "change_time", "config_json", "alert_sent"]
-
 
 # Polls -----------------------------------------------------------------------
 
@@ -79,10 +76,8 @@ def serialize_objects(spark: SparkSession, data_dir: str, now: dt.datetime = AS_
 # Version store -----------------------------------------------------------------
 
 def store_versions(versions: DataFrame, path: str) -> None:
-    """One append of version rows, each carrying its raw JSON and all its leaves (repeats kept)."""
-    rows = versions.select(*VERSION_COLS, F.coalesce(json_leaves("config_json"),
-                                                     F.array().cast("array<struct<path:string,value:string>>"))
-                           .alias("leaves"))
+    """One append of version rows, each carrying its raw JSON and all its leaves."""
+    rows = configs.with_leaves(versions)
     existing = read_or_empty(versions.sparkSession, path, CONFIG_HISTORY).select("object_id", "version")
     rows.join(existing, ["object_id", "version"], "left_anti").write.mode("append").parquet(path)
 
@@ -161,6 +156,14 @@ def render_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rendered
 
 
+def net_config_changes(spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2026, 4, 1, tzinfo=UTC),
+                       end: dt.datetime = AS_OF) -> DataFrame:
+    """What changed on balance in every object between two moments."""
+    polls, hist = tables(spark, data_dir, "config_polls", "config_history")
+    versions = hist.unionByName(configs.capture_config_versions(polls, hist))
+    return history.net_config_changes(versions, start, end)
+
+
 def config_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored version with what it added and removed."""
     return history.config_change_log(_history(spark, data_dir))
@@ -230,8 +233,7 @@ def report_config_changes(spark: SparkSession, data_dir: str, now: dt.datetime =
     if state_dir is None:
         return send_report(hist, run_dir(spark, "report_config_changes"), now)
     log = f"{state_dir}/acks"
-    flags = history.mark_alerted(hist, read_or_empty(spark, log, ACKS))
-    hist = hist.drop("alert_sent").join(flags, ["object_id", "version"]).select(hist.columns)
+    hist = history.with_acknowledged(hist, read_or_empty(spark, log, ACKS))
     return send_report(hist, f"{state_dir}/reports/{uuid.uuid4().hex}", now, log)
 
 

@@ -150,6 +150,12 @@ def append_fleet_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_pulled(spark, deltas, servers, [table_path(data_dir, "fleet_waits")], append_path)
 
 
+def reconcile_fleet_waits(spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """Where the central table and the servers' local tables disagree."""
+    deltas, fleet, servers = tables(spark, data_dir, "server_deltas", "fleet_waits", "db_servers")
+    return consolidate.reconcile_fleet_waits(deltas, fleet, servers, now)
+
+
 # Export -----------------------------------------------------------------------
 
 def export_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,3 +317,15 @@ def wait_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours far above a server's own baseline."""
     (fleet,) = tables(spark, data_dir, "fleet_waits")
     return analytics.wait_anomalies(fleet)
+
+
+def wait_shift_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each server's wait type moved to a new level."""
+    (fleet,) = tables(spark, data_dir, "fleet_waits")
+    return analytics.wait_shift_days(fleet)
+
+
+def cluster_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters that take more of the fleet's wait time in an hour than the headroom setting allows."""
+    enriched, meta = _enriched(spark, data_dir)
+    return analytics.cluster_headroom(enriched, meta)

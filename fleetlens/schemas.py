@@ -13,6 +13,9 @@ WAIT_SAMPLES = StructType([
     StructField("waiting_tasks_count", LongType()),
 ])
 
+# Samples with the number of the file they landed in.
+LANDED_SAMPLES = StructType([StructField("file_no", LongType())] + list(WAIT_SAMPLES.fields))
+
 SERVER_DELTAS = StructType([
     StructField("source_server", StringType()),
     StructField("server_name", StringType()),
@@ -73,6 +76,7 @@ ACKS = StructType([
 
 TABLES = {
     "wait_samples": WAIT_SAMPLES,
+    "landed_samples": LANDED_SAMPLES,
     "server_deltas": SERVER_DELTAS,
     "fleet_waits": FLEET_WAITS,
     "db_servers": DB_SERVERS,

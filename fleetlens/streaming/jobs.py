@@ -23,10 +23,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens.functions.joins import sized_broadcast
 from fleetlens.operators import configs, consolidate, counters, export, registry
-from fleetlens.functions.json_leaves import json_leaves
 from fleetlens.functions.names import name_key
 from fleetlens.schemas import (
     CONFIG_HISTORY, CONFIG_POLLS, FLEET_WAITS, META_CONFIG, SERVER_DELTAS, WAIT_DELTAS, WAIT_SAMPLES,
@@ -74,74 +74,80 @@ def _dates(df: DataFrame) -> list:
     return [r[0] for r in df.select(F.to_date("collect_time")).distinct().collect()]
 
 
+def newest_rows(landed: DataFrame) -> DataFrame:
+    """Of complete rows with the same key, the one from the file with the highest number."""
+    counters_of = F.struct("wait_time_ms", "waiting_tasks_count")
+    return (counters.complete_counters(landed).groupBy(*SAMPLE_KEY).agg(F.max_by(counters_of, "file_no").alias("c"))
+            .select(*SAMPLE_KEY, "c.*"))
+
+
 def stream_counter_deltas(spark: SparkSession, samples_path: str, root: str, trigger=None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, schema: StructType = WAIT_SAMPLES) -> DataFrame:
     """Continuous counter-delta capture.  Returns the significant deltas produced so far.
 
-    Every batch stores its samples (exact repeats skipped, null-counter rows also
-    quarantined) and adds its ticks to a tick index.  It then recomputes the ticks it
-    brought and the tick that follows each of them, since a late tick changes its
-    successor's baseline.  Neighbours come from the tick index (one row per tick,
-    partitioned by date), read only from the batch's earliest date on, plus each
-    server's latest earlier tick taken from a small per-(server, day) log of last
-    ticks; so a batch reads in proportion to how late its ticks are, not to the
-    history.  Sample rows are read only for the ticks involved, pruned to their
-    dates.  Each recomputed tick's rows are written as a new generation, and the
-    result is the newest generation of every tick, so late or hours-late ticks end up
-    compared with the latest earlier tick of their server whatever the batch split.
+    Every batch first stores its samples and from then on reads them there, so the source is
+    read once.  It then recomputes the ticks it brought and the tick that follows each of them,
+    since a late tick changes its successor's baseline.  Neighbours come from the tick index (one
+    row per tick, partitioned by date), read only from the batch's earliest date on, plus each
+    server's latest earlier tick taken from a small per-(server, day) log of last ticks; so a batch
+    reads in proportion to how late its ticks are, not to the history.  Sample rows are read only
+    for the ticks involved, pruned to their dates.  Each recomputed tick's rows are written as a new
+    generation, and the result is the newest generation of every tick, so deltas that a late tick
+    or a correction has overtaken disappear, whatever the batch split.
+
+    With ``schema`` LANDED_SAMPLES the files carry their number, and a row sent again in a later
+    file replaces the earlier one.
     """
     store, index, day_log = f"{root}/samples", f"{root}/tick_index", f"{root}/day_last_tick"
     out, marks, quarantine = f"{root}/deltas", f"{root}/ticks", f"{root}/quarantine"
     tick_cols = ["server_name", "collect_time"]
+    dated_schema = with_field(schema, "collect_date", "date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(SAMPLE_KEY).withColumn("collect_date", F.to_date("collect_time"))
+        (batch.withColumn("collect_date", F.to_date("collect_time"))
+         .write.mode("overwrite").partitionBy("collect_date").parquet(f"{store}/batch={batch_id}"))
+        rows = spark.read.schema(dated_schema).parquet(f"{store}/batch={batch_id}")
+        dated = cut_lineage(rows.select(*tick_cols, "collect_date").distinct())
+        start = dated.agg(F.min("collect_date")).first()[0]
+        if start is None:
+            return
         rows.where(F.col("wait_time_ms").isNull() | F.col("waiting_tasks_count").isNull()) \
             .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        dates = _dates(batch)
-        if not dates:
-            return
-        existing = (read_or_empty(spark, store, with_field(WAIT_SAMPLES, "collect_date", "date"))
-                    .where(F.col("collect_date").isin(dates)).select(*SAMPLE_KEY))
-        rows.join(existing, SAMPLE_KEY, "left_anti").write.mode("append").partitionBy("collect_date").parquet(store)
-        new_ticks = batch.select(*tick_cols).distinct()
-        dated = new_ticks.withColumn("collect_date", F.to_date("collect_time"))
-        known = read_or_empty(spark, index, DATED_TICKS).where(F.col("collect_date").isin(dates))
-        dated.join(known.select(*tick_cols), tick_cols, "left_anti") \
-            .write.mode("append").partitionBy("collect_date").parquet(index)
+        dated.write.mode("overwrite").partitionBy("collect_date").parquet(f"{index}/batch={batch_id}")
         dated.groupBy("server_name", "collect_date").agg(F.max("collect_time").alias("last_tick")) \
             .write.mode("overwrite").parquet(f"{day_log}/batch={batch_id}")
 
+        new_ticks = dated.select(*tick_cols)
         servers = new_ticks.select("server_name").distinct()
-        start = min(dates)
         recent = (read_or_empty(spark, index, DATED_TICKS).where(F.col("collect_date") >= F.lit(start))
                   .join(servers, "server_name", "left_semi").select(*tick_cols))
         earlier = (read_or_empty(spark, day_log, DAY_LAST_TICK).where(F.col("collect_date") < F.lit(start))
                    .join(servers, "server_name", "left_semi")
                    .groupBy("server_name").agg(F.max("last_tick").alias("collect_time")))
-        paired = counters.pair_ticks(recent.unionByName(earlier))
+        paired = cut_lineage(counters.pair_ticks(recent.unionByName(earlier)))
         touched = paired.join(new_ticks, tick_cols, "left_semi")
-        affected = (touched.select(*tick_cols)
-                    .unionByName(touched.where(F.col("next_time").isNotNull())
-                                 .select("server_name", F.col("next_time").alias("collect_time")))
-                    .distinct())
+        affected = cut_lineage(touched.select(*tick_cols)
+                               .unionByName(touched.where(F.col("next_time").isNotNull())
+                                            .select("server_name", F.col("next_time").alias("collect_time")))
+                               .distinct())
         affected_pairs = paired.join(affected, tick_cols, "left_semi")
         needed = (affected_pairs.select(*tick_cols)
                   .unionByName(affected_pairs.where(F.col("prev_time").isNotNull())
                                .select("server_name", F.col("prev_time").alias("collect_time")))
                   .distinct())
         needed = cut_lineage(needed.join(paired, tick_cols, "inner"))
-        needed_dates = _dates(needed)
-        window_rows = (spark.read.schema(with_field(WAIT_SAMPLES, "collect_date", "date")).parquet(store)
-                       .where(F.col("collect_date").isin(needed_dates)).drop("collect_date")
+        window_rows = (spark.read.schema(dated_schema).parquet(store)
+                       .where(F.col("collect_date").isin(_dates(needed))).drop("collect_date")
                        .join(needed.select(*tick_cols), tick_cols, "left_semi"))
+        if "file_no" in schema.fieldNames():
+            window_rows = newest_rows(window_rows)
         deltas = counters.significant_waits(counters.counter_deltas(window_rows, ticks=needed))
         deltas = deltas.join(affected, tick_cols, "left_semi")
         gen = F.lit(batch_id).cast("long")
         deltas.withColumn("gen", gen).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         affected.select(*tick_cols, gen.alias("gen")).write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
 
-    _run(_reader(spark, WAIT_SAMPLES, max_files_per_trigger).parquet(samples_path), handle,
+    _run(_reader(spark, schema, max_files_per_trigger).parquet(samples_path), handle,
          f"{root}/checkpoint", trigger)
     return read_stream_deltas(spark, root)
 
@@ -255,21 +261,24 @@ def read_stream_exports(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_config_changes(spark: SparkSession, polls_path: str, history: DataFrame, root: str,
                           trigger=None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Continuous version capture: the stored history plus the versions written so far is the
-    state each batch is compared with.  Returns the versions appended by the stream."""
-    versions, rejected = f"{root}/versions", f"{root}/rejected"
-    cols = ["object_id", "version", "change_time", "config_json", "alert_sent"]
+    """Continuous version capture.  Returns the versions appended by the stream.
+
+    The state is one row per object, its latest version with its leaf keys.  Each batch reads the
+    state that the batch before left and writes its own, so its time does not grow with the history.
+    """
+    versions, rejected, objects = f"{root}/versions", f"{root}/rejected", f"{root}/objects"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = cut_lineage(configs.checked_polls(batch))   # each payload is checked once
         configs.rejected_config_polls(batch).write.mode("overwrite").parquet(f"{rejected}/batch={batch_id}")
-        stored = read_or_empty(spark, versions, CONFIG_HISTORY)
-        state = history.select(*cols).unionByName(stored.select(*cols))
-        new = configs.capture_config_versions(batch, state)
-        new = new.join(stored.select("object_id", "version"), ["object_id", "version"], "left_anti")
-        new.withColumn("leaves", F.coalesce(json_leaves("config_json"),
-                                            F.array().cast("array<struct<path:string,value:string>>"))) \
-            .write.mode("append").parquet(versions)
+        if batch_id:
+            latest = spark.read.schema(configs.LATEST).parquet(f"{objects}/batch={batch_id - 1}")
+        else:
+            latest = cut_lineage(configs.latest_stored(history))
+        new = cut_lineage(configs.new_versions(batch, latest))
+        configs.with_leaves(new.withColumn("alert_sent", F.lit(False))) \
+            .write.mode("overwrite").parquet(f"{versions}/batch={batch_id}")
+        configs.advance_latest(latest, new).write.mode("overwrite").parquet(f"{objects}/batch={batch_id}")
 
     _run(_reader(spark, CONFIG_POLLS, max_files_per_trigger).parquet(polls_path), handle,
          f"{root}/checkpoint", trigger)

@@ -8,6 +8,7 @@ from fleetlens.operators import configs, counters
 from fleetlens.operators.analytics import cluster_wait_series
 from fleetlens.operators.registry import enrich_with_cluster
 from fleetlens.plans import fleet as fleet_jobs
+from fleetlens.schemas import LANDED_SAMPLES
 from fleetlens.sources.tables import read_table, stream_path
 from fleetlens.streaming import jobs
 from tests.helpers import rows_of
@@ -112,3 +113,28 @@ def test_consolidate_stream_split_and_restart(spark, small_dir):
     assert len(ids) == len(set(ids)) == len(expected) and min(ids) > base_max
     again = jobs.stream_consolidate(spark, landing, fleet, servers, root, max_files_per_trigger=1)
     assert again.count() == len(rows)
+
+
+def test_late_split_and_corrected_ticks(spark, data_root):
+    """Files that send ticks late, in parts and again with corrections, in any batches and over a restart."""
+    landed = read_table(spark, f"{data_root}/sf0.001", "landed_samples").cache()
+    expected, _ = rows_of(counters.significant_waits(counters.counter_deltas(
+        jobs.newest_rows(landed), ticks=counters.pair_ticks(landed))))
+    files = [r[0] for r in landed.select("file_no").distinct().orderBy("file_no").collect()]
+    results = []
+    for batches in ([files], [files[:3], files[3:]]):
+        landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+        for numbers in batches:
+            for number in numbers:
+                landed.where(F.col("file_no") == number).coalesce(1).write.mode("append").parquet(landing)
+            found = jobs.stream_counter_deltas(spark, landing, root, schema=LANDED_SAMPLES,
+                                               max_files_per_trigger=None if len(batches) == 1 else 4)
+        results.append(rows_of(found)[0])
+    assert results == [expected, expected]
+
+
+def test_newest_complete_row_counts(spark):
+    rows = [(1, "s", "W", 10, 1), (3, "s", "W", None, 9), (2, "s", "W", 30, 2), (1, "s", "V", 5, 5)]
+    frame = spark.createDataFrame(rows, "file_no long, server_name string, wait_type string, wait_time_ms long, waiting_tasks_count long")
+    got = jobs.newest_rows(frame.withColumn("collect_time", F.timestamp_seconds(F.lit(0)))).collect()
+    assert {(r["wait_type"], r["wait_time_ms"], r["waiting_tasks_count"]) for r in got} == {("W", 30, 2), ("V", 5, 5)}
