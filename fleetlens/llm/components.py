@@ -39,7 +39,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def similar_groups(items: DataFrame, near: Callable[[Column, Column], Column],
-                   confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                   confirm: Callable[[DataFrame], DataFrame],
+                   search: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Groups of items connected by confirmed links, as ``id`` and ``group_id`` (its smallest id).
 
     ``items`` has a unique ``id``, ``keys`` (an array of longs; similar items share one) and a
@@ -50,6 +51,10 @@ def similar_groups(items: DataFrame, near: Callable[[Column, Column], Column],
     that this connects need no comparison among themselves, so afterwards only the strays of a
     bucket are compared with its other groups.  A large group of copies thus costs one comparison
     for each member and key, and no pair that could join two groups is left out.
+
+    Strays are compared by their sketches, or found by ``search``.  It gets the items of all buckets
+    with strays (``id``, ``group``, ``stray`` and ``family``, the smallest id that shared keys lead to) and
+    returns every pair (a, b) of a family that may be linked, is not in one group and has a stray.
     """
     rows = items.select("id", F.explode("keys").alias("key"))
     buckets = stored(rows.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first"),
@@ -70,16 +75,20 @@ def similar_groups(items: DataFrame, near: Callable[[Column, Column], Column],
     group_of = groups.select("id", "group_id")
     first_group = groups.select(F.col("id").alias("first"), F.col("group_id").alias("first_group"))
     members = (members.join(group_of, "id", "left").join(first_group, "first", "left")
-               .select("key", "id", F.coalesce("group_id", "id").alias("group"),
+               .select("key", "first", "id", F.coalesce("group_id", "id").alias("group"),
                        (F.coalesce("group_id", "id") != F.coalesce("first_group", "first")).alias("stray")))
     members = stored(members, "buckets")
-    strays = members.where("stray").join(sketches, "id")
-    if strays.isEmpty():
+    if members.where("stray").isEmpty():
         return groups
-    others = members.join(members.where("stray").select("key").distinct(), "key", "left_semi").join(sketches, "id")
-    x, y = strays.alias("x"), others.alias("y")
-    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group"))
-                    & (~F.col("y.stray") | (F.col("x.id") < F.col("y.id")))
-                    & near(F.col("x.sketch"), F.col("y.sketch")))
-    across = across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    others = members.join(members.where("stray").select("key").distinct(), "key", "left_semi")
+    if search:
+        families = connected_components(others.select(F.col("first").alias("a"), F.col("id").alias("b")))
+        people = others.groupBy("id", "group").agg(F.max("stray").alias("stray"))
+        across = search(people.join(families.withColumnRenamed("group_id", "family"), "id"))
+    else:
+        x, y = members.where("stray").join(sketches, "id").alias("x"), others.join(sketches, "id").alias("y")
+        across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group"))
+                        & (~F.col("y.stray") | (F.col("x.id") < F.col("y.id")))
+                        & near(F.col("x.sketch"), F.col("y.sketch")))
+        across = across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     return connected_components(links.union(confirm(stored(across, "pairs"))))

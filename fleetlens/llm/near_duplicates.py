@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.joins import sized_broadcast
@@ -91,6 +91,38 @@ def _shingles(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInPandas(cut, "id long, shingles array<long>")
 
 
+def pairs_by_difference(people: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a family that can be similar, from different groups and with a stray among them.
+
+    Members of a large family have most shingles in common, so each is described by the shingles in
+    which it differs from the family's smallest member.  Similar sets x and y differ in at most
+    (|x| + |y|) (100 - percent) / (100 + percent) shingles, which sets how many differences dx and dy must
+    have in common.  The first common one, counted from the rarest, then stands near the front of both,
+    and only such meetings are returned.  All members share one more element, for sets that
+    are similar without a common difference.  The bound is exact: no similar pair is left out.
+    """
+    far, near = 100 - percent, 100 + percent
+    centres = sets.select(F.col("id").alias("family"), F.col("shingles").alias("centre"))
+    differences = F.concat(F.array_except("shingles", "centre"), F.array_except("centre", "shingles"), F.array(F.lit(0).cast("long")))
+    people = people.join(sets, "id").join(centres, "family").select(
+        "family", "id", "group", "stray", F.size("shingles").cast("long").alias("n"), differences.alias("d"))
+    people = stored(people.withColumn("size", F.size("d").cast("long")), "differences")
+    elements = people.select("family", "id", "group", "stray", "n", "size", F.explode("d").alias("element"))
+    common = elements.groupBy("family", "element").agg(F.count("*").alias("times")).where("times > 1")
+    own = Window.partitionBy("id")   # as many rows as a document has differences
+    ranked = elements.join(common, ["family", "element"]).withColumn(
+        "rank", F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("times", "element")) - 1)
+    ranked = stored(ranked.where(F.col("rank") * percent <= F.col("n") * far).drop("times"), "differences")
+    x, y = ranked.where(F.col("rank") * 2 * percent <= F.col("n") * far).alias("x"), ranked.alias("y")
+    c = lambda name: F.col(name)
+    longer = c("y.size") - c("x.size")
+    allowed = (c("x.n") + c("y.n")) * far
+    pairs = x.join(y, (c("x.family") == c("y.family")) & (c("x.element") == c("y.element")) & (c("x.group") != c("y.group"))
+                   & (c("x.stray") | c("y.stray")) & ((longer > 0) | (longer == 0) & (c("x.id") < c("y.id")))
+                   & (c("x.rank") * 2 * near <= allowed - longer * near) & (c("y.rank") * 2 * near <= allowed + longer * near))
+    return pairs.select(c("x.id").alias("a"), c("y.id").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
                           percent: int = 75) -> DataFrame:
     """For every row ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -112,16 +144,23 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     def near(x: Column, y: Column) -> Column:
         return estimated_similarity(x, y) >= percent / 100 - ESTIMATE_MARGIN
 
+    def sets_of(ids: DataFrame) -> DataFrame:
+        wanted = rows.join(sized_broadcast(ids.distinct()), "id", "left_semi").dropDuplicates(["id"])
+        return stored(_shingles(wanted, width), "shingles")
+
+    def search(people: DataFrame) -> DataFrame:
+        people = stored(people, "families")
+        return pairs_by_difference(people, sets_of(people.select(F.explode(F.array("id", "family")).alias("id"))), percent)
+
     def confirm(pairs: DataFrame) -> DataFrame:
-        ends = sized_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-        sets = stored(_shingles(rows.join(ends, "id", "left_semi"), width), "shingles")
+        sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")))
         a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
         both = pairs.join(b, "b").join(a, "a").select(
             "a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("common"),
             (F.size("set_a") + F.size("set_b")).alias("total"))
         return both.where(F.col("common") * 100 >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
-    groups = similar_groups(stored(items.select("id", "keys", "sketch"), "items"), near, confirm)
+    groups = similar_groups(stored(items.select("id", "keys", "sketch"), "items"), near, confirm, search)
     classes = stored(classes.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
                      .select("digest", F.coalesce("group_id", "class_id").alias("group_id")), "classes")
     # A text without shingles gets a digest of its own, lest all of them meet in one task.

@@ -4,7 +4,7 @@ import random
 import re
 
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.near_duplicates import near_duplicate_groups
+from fleetlens.llm.near_duplicates import near_duplicate_groups, pairs_by_difference
 from tests.llm.helpers import documents
 
 
@@ -43,9 +43,35 @@ def _texts():
             for _ in range(rng.choice([0, 1, 2, 4])):
                 copy[rng.randrange(len(copy))] = rng.choice(words)
             texts.append(" ".join(copy))
+    # A large family just below the least similarity, of which a few pairs reach it.
+    base = rng.choices(words, k=120)
+    for _ in range(150):
+        copy = list(base)
+        for i in rng.sample(range(1, 24), 2):
+            copy[5 * i] = rng.choice(words)
+        texts.append(" ".join(copy))
     return texts + [" ".join(rng.choices(words, k=30_000)), texts[-1]]
 
 
+def test_strays_of_a_family_are_found_by_their_differences(spark):
+    """Sets around a centre, at all distances: no similar pair of different groups is left out."""
+    rng = random.Random(9)
+    base = set(range(1, 57))
+    sets = [sorted(base)] + [sorted(base - set(rng.sample(sorted(base), k)) | {rng.randrange(100, 400) for _ in range(k)})
+                             for k in [rng.randrange(12) for _ in range(120)]]
+    table = spark.createDataFrame(list(enumerate(sets)), "id long, shingles array<long>")
+    people = spark.createDataFrame([(i, i, i % 3 > 0, 0) for i in range(1, len(sets))], "id long, group long, stray boolean, family long")
+    got = {tuple(sorted(r)) for r in pairs_by_difference(people, table, 75).collect()}
+    similar, pairs = set(), 0
+    for i in range(1, len(sets)):
+        for j in range(1, i):
+            pairs += 1
+            common = len(set(sets[i]) & set(sets[j]))
+            if 100 * common >= 75 * (len(sets[i]) + len(sets[j]) - common) and (i % 3 or j % 3):
+                similar.add((j, i))
+    assert similar and similar <= got and len(got) < pairs / 2
+
+
 def test_groups_equal_all_pairs(spark):
     texts = _texts()
     got = near_duplicate_groups(documents(spark, texts)).orderBy("doc_id").collect()
