@@ -33,12 +33,13 @@ def _term(word: str) -> Column:
 
 def phrase_windows(items: DataFrame, item_id: str = "item_id", text: str = "text", length: int = 10) -> DataFrame:
     """Phrases (``item_id``, ``window``, ``terms``): every run of ``length`` words of an item, or all its
-    words if it has fewer.  Items without id or words have none."""
-    rows = items.select(F.col(item_id).alias("item_id"), words(text).alias("w")).where("item_id is not null and size(w) > 0")
+    words if it has fewer.  ``window`` is a number that equal phrases share; items without words have none."""
+    rows = items.select(F.col(item_id).alias("item_id"), words(text).alias("w")).where("size(w) > 0")
     rows = rows.select("item_id", F.transform("w", lambda x: F.translate(x, _UPPER, _LOWER)).alias("w"))
     last = F.greatest(F.size("w") - length, F.lit(0))
-    return (rows.select("item_id", "w", F.explode(F.sequence(F.lit(0), last)).alias("window"))
-            .select("item_id", "window", F.slice("w", F.col("window") + 1, length).alias("terms")).distinct())
+    terms = F.slice("w", F.col("first") + 1, length)
+    return (rows.select("item_id", "w", F.explode(F.sequence(F.lit(0), last)).alias("first"))
+            .select("item_id", F.xxhash64(terms).alias("window"), terms.alias("terms")).distinct())
 
 
 def positional_index(docs: DataFrame, phrases: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -54,11 +55,12 @@ def positional_index(docs: DataFrame, phrases: DataFrame, doc_id: str = "doc_id"
 
 def _ranked_terms(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """``phrases`` with ``ranked``: (frequency, offset, term) of each of its terms, the rarest first."""
-    frequency = index.groupBy("term").agg(F.count("*").alias("n"))
-    terms = phrases.select("item_id", "window", F.posexplode("terms").alias("shift", "word"))
+    phrases = phrases.dropDuplicates(["window"])
+    frequency = sized_broadcast(stored(index.groupBy("term").agg(F.count("*").alias("n")), "terms"))  # the phrases' terms
+    terms = phrases.select("window", F.posexplode("terms").alias("shift", "word"))
     terms = terms.withColumn("term", F.xxhash64("word")).join(frequency, "term")
-    ranked = terms.groupBy("item_id", "window").agg(F.sort_array(F.collect_list(F.struct("n", "shift", "term"))).alias("ranked"))
-    return phrases.select("item_id", "window", F.size("terms").alias("length")).join(ranked, ["item_id", "window"])
+    ranked = terms.groupBy("window").agg(F.sort_array(F.collect_list(F.struct("n", "shift", "term"))).alias("ranked"))
+    return phrases.select("window", F.size("terms").alias("length")).join(ranked, "window")
 
 
 def _candidates(index: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -68,43 +70,43 @@ def _candidates(index: DataFrame, ranked: DataFrame) -> DataFrame:
 
 
 def phrase_matches(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Exact occurrences of phrases: ``doc_id``, ``start``, ``length``, ``item_id``, ``window``."""
+    """Exact occurrences of phrases: ``doc_id``, ``start``, ``length``, ``window``."""
     ranked = stored(_ranked_terms(index, phrases).where(F.size("ranked") == F.col("length")), "phrases")
     start = F.col("pos") - F.col("ranked")[0]["shift"]
-    found = _candidates(index, ranked).select("doc_id", start.alias("start"), "length", "item_id", "window", "ranked")
+    found = _candidates(index, ranked).select("doc_id", start.alias("start"), "length", "window", "ranked")
     found = found.where("start >= 0")
     # The second-rarest term first: it leaves few places at which to look for the frequent terms.
     for first, last in ((1, 2), (2, None)):
         rest = F.slice("ranked", first + 1, F.greatest(F.size("ranked") - first, F.lit(0)) if last is None else last - first)
         found = stored(found.withColumn("rest", rest), "candidates")
-        wanted = found.select("doc_id", "start", "item_id", "window", F.explode("rest").alias("t")).select(
-            "doc_id", "start", "item_id", "window", F.col("t.shift").alias("shift"), F.col("t.term").alias("term"),
+        wanted = found.select("doc_id", "start", "window", F.explode("rest").alias("t")).select(
+            "doc_id", "start", "window", F.col("t.shift").alias("shift"), F.col("t.term").alias("term"),
             (F.col("start") + F.col("t.shift")).alias("pos"))
         there = index.join(sized_broadcast(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
         there = there.join(sized_broadcast(wanted.select("term").distinct()), "term", "left_semi")
-        place = ["doc_id", "start", "item_id", "window"]
+        place = ["doc_id", "start", "window"]
         seen = (wanted.join(there, ["doc_id", "pos", "term"]).groupBy(*place)
                 .agg(F.count_distinct("shift").alias("seen")))
         found = found.join(seen, place, "left").where(F.coalesce("seen", F.lit(0)) == F.size("rest")).drop("seen", "rest")
-    return found.select("doc_id", "start", "length", "item_id", "window").distinct()
+    return found.select("doc_id", "start", "length", "window").distinct()
 
 
 def proximity_matches(index: DataFrame, phrases: DataFrame, span: int) -> DataFrame:
     """Places where all terms of a phrase stand near each other in any order.
 
-    Returns ``doc_id``, ``pos`` (of the rarest term), ``item_id`` and ``window`` where every distinct term
+    Returns ``doc_id``, ``pos`` (of the rarest term) and ``window`` where every distinct term
     occurs fewer than ``span`` words from the rarest one.
     """
     ranked = stored(_ranked_terms(index, phrases).where(F.size("ranked") == F.col("length")), "phrases")
     terms = F.array_distinct(F.transform("ranked", lambda t: t["term"]))
-    near = _candidates(index, ranked).select("doc_id", "pos", "item_id", "window", terms.alias("terms"))
+    near = _candidates(index, ranked).select("doc_id", "pos", "window", terms.alias("terms"))
     block = F.floor(F.col("pos") / span)
     wanted = (near.withColumn("term", F.explode("terms")).withColumn("block", F.explode(F.array(block - 1, block, block + 1))))
     there = index.select("doc_id", "term", F.col("pos").alias("at"), block.alias("block"))
     seen = wanted.join(there, ["doc_id", "term", "block"]).where(F.abs(F.col("at") - F.col("pos")) < span)
-    return (seen.groupBy("doc_id", "pos", "item_id", "window")
+    return (seen.groupBy("doc_id", "pos", "window")
             .agg(F.count_distinct("term").alias("seen"), F.max(F.size("terms")).alias("all"))
-            .where("seen = all").select("doc_id", "pos", "item_id", "window"))
+            .where("seen = all").select("doc_id", "pos", "window"))
 
 
 def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -113,6 +115,7 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     benchmark text) and ``items`` (ids of the items with occurring windows, as sorted strings).
 
     Null texts have no words.  ``doc_id`` identifies a document: repeated rows share their result.
+    Items that share an id count as one; the words of items without id are hit, but not named.
     An empty benchmark hits nothing.  Other columns are ignored.
     """
     phrases = stored(phrase_windows(items, item_id, item_text, length), "windows")
@@ -121,8 +124,10 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     covered = matches.select("doc_id", "start", "length").distinct()
     covered = covered.select("doc_id", F.explode(F.expr("sequence(start, start + length - 1)")).alias("pos")).distinct()
     hits = covered.groupBy("doc_id").agg(F.count("*").alias("n_hit"))
-    found = matches.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+    owners = sized_broadcast(phrases.select("window", "item_id").where("item_id is not null"))
+    named = matches.select("doc_id", "window").distinct().join(owners, "window")
+    found = named.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     sizes = index.where(F.col("term") == F.xxhash64(F.lit(END))).select("doc_id", F.col("pos").cast("long").alias("n_words"))
-    return sizes.join(hits.join(found, "doc_id"), "doc_id", "left").select(
+    return sizes.join(hits.join(found, "doc_id", "left"), "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
