@@ -19,10 +19,14 @@ from fleetlens.functions.joins import sized_broadcast
 from fleetlens.functions.names import name_key
 from fleetlens.functions.sequence import with_running_count
 from fleetlens.operators.registry import registry
+from fleetlens.session import cut_lineage
 
 # Mark of a server that has no central rows yet.
 NO_MARK = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
 
+# More registered names than this are joined instead of written into the filter.
+FILTER_MAX_NAMES = 10_000
+
 DELTA_COLS = ["source_server", "server_name", "collect_time", "wait_type", "wait_sec", "wait_count"]
 FLEET_COLS = ["id", "server_name", "collect_time", "wait_type", "wait_sec", "wait_count"]
 
@@ -33,10 +37,17 @@ def own_server_rows(deltas: DataFrame) -> DataFrame:
 
 
 def read_fleet_deltas(deltas: DataFrame, db_servers: DataFrame) -> DataFrame:
-    """Local delta rows of registered servers only (foreign rows and repeats kept)."""
-    keys = sized_broadcast(registry(db_servers).select("name_key"))
+    """Local delta rows of registered servers only (foreign rows and repeats kept).
+
+    Up to ``FILTER_MAX_NAMES`` registered names become a literal filter.  Where each server's table is
+    a folder of its own, that prunes the folders of all others before a file is opened.
+    """
+    keys = registry(db_servers).select("name_key")
+    names = [r[0] for r in keys.limit(FILTER_MAX_NAMES + 1).collect()]
+    if len(names) <= FILTER_MAX_NAMES:
+        return deltas.where(name_key("source_server").isin(names))
     return (deltas.withColumn("name_key", name_key("source_server"))
-            .join(keys, "name_key", "left_semi").drop("name_key"))
+            .join(sized_broadcast(keys), "name_key", "left_semi").drop("name_key"))
 
 
 def server_watermarks(fleet: DataFrame, db_servers: DataFrame) -> DataFrame:
@@ -71,7 +82,7 @@ def incremental_pull(deltas: DataFrame, fleet: DataFrame, db_servers: DataFrame,
 
     ``marks`` (from ``central_marks``) replaces the scan of the central table."""
     if marks is None:
-        marks = central_marks(fleet)
+        marks = cut_lineage(central_marks(fleet))   # one scan of the central table
     marks = sized_broadcast(registry_marks(marks, db_servers).select("name_key", "mark"))
     floor = marks.agg(F.min("mark")).first()[0]
     rows = deltas

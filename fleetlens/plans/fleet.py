@@ -74,8 +74,8 @@ def incremental_pull(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids for the rows a pull would append."""
     deltas, fleet, servers = tables(spark, data_dir, "server_deltas", "fleet_waits", "db_servers")
-    rows = consolidate.pulled_rows(deltas, fleet, servers)
-    return consolidate.assign_ids(rows, consolidate.greatest_id(fleet)).select(
+    marks = cut_lineage(consolidate.central_marks(fleet))
+    return consolidate.consolidate_fleet_waits(deltas, fleet, servers, marks=marks).select(
         "id", "server_name", "collect_time", "wait_type")
 
 

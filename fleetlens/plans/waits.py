@@ -5,16 +5,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.functions.waits import MIN_DELTA_MS, RETENTION_DAYS
 from fleetlens.operators import counters
 from fleetlens.operators.analytics import daily_cluster_waits as _daily
 from fleetlens.plans.common import AS_OF, UTC, tables
 from fleetlens.session import run_dir
-from fleetlens.sinks.tables import read_or_empty, retained, write_retained, write_wait_deltas as _write_deltas
+from fleetlens.sinks.run_store import RunStore
+from fleetlens.sinks.tables import read_or_empty, retained, write_wait_deltas as _write_deltas
 from fleetlens.schemas import SERVER_DELTAS, WAIT_DELTAS
 from fleetlens.sources.samples import quarantine_samples, valid_samples
-from fleetlens.sources.tables import table_path
 
 
 def read_wait_samples(spark: SparkSession, data_dir: str, source_tz: str = "UTC") -> DataFrame:
@@ -72,27 +73,30 @@ def write_wait_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_retention(spark: SparkSession, data_dir: str,
                     now: dt.datetime = dt.datetime(2026, 4, 19, tzinfo=UTC),
                     days: int = RETENTION_DAYS) -> DataFrame:
-    """A local delta table after retention: rows strictly newer than ``now - days``.
+    """The local delta table after retention: rows strictly newer than ``now - days``.
 
-    The retained rows are written as a new table version partitioned by collect
-    date; on a date-partitioned source the expired partitions are never opened.
+    The table is stored by day, then its expired days are deleted and the boundary day is rewritten.
     """
-    tables(spark, data_dir)
-    out = f"{run_dir(spark, 'apply_retention')}/retained"
-    return write_retained(table_path(data_dir, "server_deltas"), out, spark, now, days, SERVER_DELTAS)
+    (deltas,) = tables(spark, data_dir, "server_deltas")
+    store = RunStore(spark, run_dir(spark, "apply_retention"))
+    store.start(now - dt.timedelta(seconds=1))
+    store.write("deltas", deltas.withColumn("collect_date", F.to_date("collect_time")), "collect_date")
+    store.commit()
+    store.start(now)
+    store.expire("deltas", SERVER_DELTAS, now - dt.timedelta(days=days))
+    return store.read_kept("deltas", SERVER_DELTAS).select(*SERVER_DELTAS.fieldNames())
 
 
 def collect_wait_deltas(spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF,
                         min_ms: int = MIN_DELTA_MS, days: int = RETENTION_DAYS) -> DataFrame:
-    """The collector: validate samples, quarantine bad rows, compute significant deltas,
-    append them to the local table (partitioned by date) and keep 14 days."""
+    """The collector: validate samples, quarantine bad rows, compute the significant deltas of the
+    last 14 days and append them to the local table (partitioned by date)."""
     (samples,) = tables(spark, data_dir, "wait_samples")
     base = run_dir(spark, "collect_wait_deltas")
     quarantine_samples(samples, negatives=False).write.mode("overwrite").parquet(f"{base}/quarantine")
-    deltas = counters.wait_deltas(samples, min_ms=min_ms)
+    deltas = counters.wait_deltas(counters.samples_after(samples, now - dt.timedelta(days=days)), min_ms=min_ms)
     _write_deltas(retained(deltas, now, days), f"{base}/deltas")
-    table = read_or_empty(spark, f"{base}/deltas", WAIT_DELTAS)
-    return retained(table, now, days).select("server_name", "collect_time", "wait_type", "wait_sec", "wait_count")
+    return read_or_empty(spark, f"{base}/deltas", WAIT_DELTAS)
 
 
 def daily_cluster_waits(spark: SparkSession, data_dir: str) -> DataFrame:

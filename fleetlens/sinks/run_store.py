@@ -87,6 +87,13 @@ class RunStore:
         self._made.append(self.part)
         self.kept_from, self.part = kept_from or self.kept_from, None
 
+    def expire(self, table: str, schema: StructType, cutoff: dt.datetime) -> None:
+        """Commit the current run as one that deletes the rows of ``table`` at or before ``cutoff``."""
+        boundary = self.read_kept(table, schema).where(F.col("collect_date") == F.lit(cutoff.date()))
+        self.write(table, boundary.where(F.col("collect_time") > F.lit(cutoff)), "collect_date")
+        self.commit(kept_from=cutoff.date())
+        self.delete_expired(table)
+
     def delete_expired(self, table: str) -> int:
         """Delete the files of expired days that this object's own runs wrote; returns the number of days.
 

@@ -88,17 +88,6 @@ def retained(deltas: DataFrame, now: dt.datetime, days: int) -> DataFrame:
     return deltas.where(cond)
 
 
-def write_retained(deltas_path: str, out_path: str, spark: SparkSession, now: dt.datetime, days: int,
-                   schema: StructType = WAIT_DELTAS) -> DataFrame:
-    """Write the retained rows of the local table at ``deltas_path`` as a new table version
-    at ``out_path`` (the expired partitions are simply not carried over)."""
-    df = read_or_empty(spark, deltas_path, schema)
-    kept = retained(df, now, days).select(*schema.fieldNames())
-    (kept.withColumn("collect_date", F.to_date("collect_time"))
-     .write.partitionBy("collect_date").parquet(out_path))
-    return read_or_empty(spark, out_path, schema)
-
-
 def write_bulk_files(lines: DataFrame, path: str) -> None:
     """One newline-delimited payload folder per export page: for each row in id order, its
     action line and its document line.  Rewriting a page replaces its folder only."""

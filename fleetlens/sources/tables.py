@@ -69,7 +69,7 @@ def read_server_tables(spark: SparkSession, root: str) -> DataFrame:
     """Every server's local delta table in one scan.
 
     Each server's table is the folder ``<root>/source_server=<name>``; the folder
-    name becomes the ``source_server`` column, so the registry filter that follows
-    prunes the folders of unregistered servers before any file is read.
+    name becomes the ``source_server`` column, so a filter on registered names prunes
+    the folders of all others before any file is read.
     """
     return spark.read.schema(TABLES["server_deltas"]).parquet(root).select(*TABLES["server_deltas"].fieldNames())

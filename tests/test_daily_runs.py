@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import configs, counters, history
-from fleetlens.plans import daily
+from fleetlens.plans import daily, waits
 from fleetlens.sinks.run_store import RunStore
 from fleetlens.sources.tables import read_table
 
@@ -153,3 +153,15 @@ def test_second_call_adds_nothing(spark, small_dir):
         state = tempfile.mkdtemp(prefix="state-")
         once = job(spark, small_dir, state, first, day(4, 11)).count()
         assert once == job(spark, small_dir, state, first, day(4, 11)).count() > 0
+
+
+def test_retention_and_two_week_collection(spark, small_dir):
+    now = dt.datetime(2026, 4, 19, tzinfo=UTC)
+    kept = waits.apply_retention(spark, small_dir, now)
+    deltas = read_table(spark, small_dir, "server_deltas")
+    expected = deltas.where(F.col("collect_time") > F.lit(now - dt.timedelta(days=14)))
+    assert kept.count() == expected.count() < deltas.count() and kept.exceptAll(expected).isEmpty()
+    samples = read_table(spark, small_dir, "wait_samples")
+    recent = counters.wait_deltas(samples).where(F.col("collect_time") > F.lit(day(3, 29)))
+    collected = waits.collect_wait_deltas(spark, small_dir)
+    assert collected.count() == recent.count() > 0 and collected.exceptAll(recent).isEmpty()

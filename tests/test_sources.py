@@ -51,3 +51,14 @@ def test_schema_check_reports_missing_and_retyped_columns(spark):
         read_table(spark, folder, "wait_samples")
     assert "missing column waiting_tasks_count" in str(err.value)
     assert "wait_time_ms is string" in str(err.value)
+
+
+def test_unregistered_servers_are_pruned_before_reading(spark):
+    root = tempfile.mkdtemp(prefix="local-")
+    for server in ("a", "ghost"):
+        spark.createDataFrame([(server, ts(15), "W", Decimal("1.00"), 1)], WAIT_DELTAS).write.parquet(f"{root}/source_server={server}")
+    servers = spark.createDataFrame([(1, "A", None)], DB_SERVERS)
+    kept = read_fleet_deltas(read_server_tables(spark, root), servers)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "source_server" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert [r.source_server for r in kept.collect()] == ["a"]
