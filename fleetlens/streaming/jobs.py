@@ -38,6 +38,7 @@ from fleetlens.sinks.tables import read_or_empty, write_bulk_files
 
 AVAILABLE_NOW = {"availableNow": True}
 EXPORTED = "id long, batch_no long, index_line string, record_line string"
+EXPORT_COLS = ["id", "batch_no", "index_line", "record_line"]
 SERIES = ("bucket_start timestamp, cluster_group string, wait_type string, wait_sec decimal(26,2), "
           "wait_count long, gen long")
 TICK_GENERATIONS = "server_name string, collect_time timestamp, gen long"
@@ -211,44 +212,52 @@ def read_stream_appended(spark: SparkSession, root: str) -> DataFrame:
 def stream_bulk_export(spark: SparkSession, fleet_path: str, servers: DataFrame, meta: DataFrame,
                        root: str, now: dt.datetime, trigger=None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Export everything new in the central table as payload files, recording the cursor after
-    each written batch; returns the exported rows (id, batch_no, index_line, record_line).
-
-    The stream delivers every central row once, in any order of ids, so a row is new when its id
-    is above the cursor as it was before the stream's first batch.  Pages are numbered on from
-    batch to batch.
+    """Export everything new in the central table as payload files, then record the cursor;
+    returns the exported rows (id, batch_no, index_line, record_line).
+
+    Files may hold ids in any order.  Micro-batches therefore only set their rows aside, and once
+    all available files are read, the waiting rows are exported in id order: the cursor never
+    passes a row that has landed but is not exported.  A continuous stream exports after each
+    micro-batch.  A row is new when its id is above the cursor as it was when the stream first
+    ran; pages are numbered on from export to export.
     """
-    settings, payloads, exported = f"{root}/settings", f"{root}/payloads", f"{root}/exported"
-
-    def current_settings() -> DataFrame:
-        snaps = read_or_empty(spark, settings, with_field(META_CONFIG, "gen", "long"))
-        if snaps.isEmpty():
-            return meta
-        newest = snaps.agg(F.max("gen")).first()[0]
-        return snaps.where(F.col("gen") == newest).drop("gen")
+    settings, payloads, exported, waiting = (f"{root}/{t}" for t in ("settings", "payloads", "exported", "waiting"))
+    if read_or_empty(spark, f"{root}/start", "cursor long").isEmpty():
+        spark.range(1).select(F.lit(export.cursor_value(meta)).cast("long").alias("cursor")) \
+            .write.mode("overwrite").parquet(f"{root}/start")
+    start = spark.read.parquet(f"{root}/start").first()[0]
+
+    def export_waiting() -> None:
+        done = read_or_empty(spark, exported, f"{EXPORTED}, stream_batch long").agg(
+            F.max("stream_batch").alias("batch"), F.max("batch_no").alias("page"), F.max("id").alias("id")).first()
+        rows = read_or_empty(spark, waiting, with_field(FLEET_WAITS, "stream_batch", "long"))
+        rows = rows.where(F.col("stream_batch") > (-1 if done["batch"] is None else done["batch"]))
+        through, last = rows.agg(F.max("stream_batch")).first()[0], done["id"]
+        if through is not None:
+            enriched = registry.enrich_with_cluster(rows.select(*FLEET_WAITS.fieldNames()), servers)
+            pages = export.plan_export_batches(enriched, start)
+            pages = pages.withColumn("batch_no", F.col("batch_no") + (0 if done["page"] is None else done["page"] + 1))
+            lines = cut_lineage(export.bulk_lines(export.export_fields(pages)).select(*EXPORT_COLS))
+            write_bulk_files(lines, f"{payloads}/stream_batch={through}")
+            lines.write.mode("overwrite").parquet(f"{exported}/stream_batch={through}")
+            last = max(filter(None, (last, lines.agg(F.max("id")).first()[0])), default=None)
+        snapshots = read_or_empty(spark, settings, with_field(META_CONFIG, "gen", "long"))
+        newest = snapshots.agg(F.max("gen")).first()[0]
+        current = meta if newest is None else snapshots.where(F.col("gen") == newest).drop("gen")
+        if last is not None and last > export.cursor_value(current):
+            gen = 0 if newest is None else newest + 1
+            commit_export_cursor(current, last, now).withColumn("gen", F.lit(gen).cast("long")) \
+                .write.mode("overwrite").parquet(f"{settings}/snap={gen}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cfg = current_settings()
-        if batch_id == 0:
-            spark.createDataFrame([(export.cursor_value(meta),)], "cursor long").write.mode("overwrite").parquet(f"{root}/start")
-        start = spark.read.parquet(f"{root}/start").first()[0]
-        before = read_or_empty(spark, exported, f"{EXPORTED}, stream_batch long")
-        last_page = before.where(F.col("stream_batch") < batch_id).agg(F.max("batch_no")).first()[0]
-        enriched = registry.enrich_with_cluster(batch.select(*FLEET_WAITS.fieldNames()), servers)
-        pages = export.plan_export_batches(enriched, start)
-        pages = pages.withColumn("batch_no", F.col("batch_no") + (0 if last_page is None else last_page + 1))
-        lines = export.bulk_lines(export.export_fields(pages)).select("id", "batch_no", "index_line", "record_line")
-        lines = cut_lineage(lines)
-        last = lines.agg(F.max("id")).first()[0]
-        if last is None:
-            return
-        write_bulk_files(lines, f"{payloads}/stream_batch={batch_id}")
-        lines.write.mode("overwrite").parquet(f"{exported}/stream_batch={batch_id}")
-        commit_export_cursor(cfg, max(last, export.cursor_value(cfg)), now).withColumn("gen", F.lit(batch_id).cast("long")) \
-            .write.mode("overwrite").parquet(f"{settings}/snap={batch_id}")
-
-    _run(_reader(spark, FLEET_WAITS, max_files_per_trigger).parquet(fleet_path), handle,
-         f"{root}/checkpoint", trigger)
+        batch.select(*FLEET_WAITS.fieldNames()).write.mode("overwrite").parquet(f"{waiting}/stream_batch={batch_id}")
+        if trigger and trigger.get("processingTime"):
+            export_waiting()
+
+    running = _run(_reader(spark, FLEET_WAITS, max_files_per_trigger).parquet(fleet_path), handle,
+                   f"{root}/checkpoint", trigger)
+    if running is None:
+        export_waiting()
     return read_stream_exports(spark, root)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import session
-from fleetlens.operators import analytics, consolidate, history
+from fleetlens.operators import analytics, consolidate, export, history
 from fleetlens.plans import fleet as fleet_jobs
 from fleetlens.plans import waits
 from fleetlens.sources.tables import read_table, table_path
@@ -24,7 +24,12 @@ def test_export_stream_with_interleaved_ids_and_restart(spark, small_dir):
     for k in range(4):
         dated.where(F.col("id") % 4 == k).coalesce(1).write.mode("append").partitionBy("collect_date").parquet(landing)
         if k == 1:
-            jobs.stream_bulk_export(spark, landing, servers, meta, root, NOW, max_files_per_trigger=1)
+            first = jobs.stream_bulk_export(spark, landing, servers, meta, root, NOW, max_files_per_trigger=1)
+            # The interleaved ids of two files leave together: in id order and in full pages.
+            pages = [r["batch_no"] for r in first.orderBy("id").collect()]
+            assert pages == [i // 1000 for i in range(len(pages))]
+            settings = spark.read.parquet(f"{root}/settings")
+            assert export.cursor_value(settings.where("gen = 0")) == first.agg(F.max("id")).first()[0]
     rows = jobs.stream_bulk_export(spark, landing, servers, meta, root, NOW, max_files_per_trigger=1).collect()
     assert len(rows) == len(expected) and {(r["id"], r["record_line"]) for r in rows} == expected
 
