@@ -45,3 +45,21 @@ def within_edits(a: str, b: str, most: int) -> bool:
         if least > most:
             return False
     return True
+
+
+def pair_differences(a: list[str], b: list[str], bins: int = 512) -> np.ndarray:
+    """For each a and b, by how much their counts of neighbouring characters differ in all.
+
+    An edit removes at most two such pairs of characters and adds at most two, so texts that differ by
+    more than four times the allowed edits need no closer look.  Pairs are counted in ``bins``; those
+    that share one can only make texts look more alike.
+    """
+    def counts(texts: list[str]) -> np.ndarray:
+        chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        owners = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        inside = owners[1:] == owners[:-1]
+        pairs = (chars[:-1] * np.uint32(0x9E3779B1) + chars[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(16)
+        places = owners[1:][inside] * bins + pairs[inside] % bins
+        return np.bincount(places, minlength=len(texts) * bins).reshape(len(texts), bins)
+
+    return np.abs(counts(a) - counts(b)).sum(axis=1)

@@ -11,7 +11,7 @@ a run of characters survives one edit in ten depends on the length of the line:
 - under 20 characters one edit is allowed, and both lines have a text in common from which one
   character is left out;
 - under 80 characters a key joins the smallest hashes of runs of three characters, four at a time;
-- longer lines are found by a run of twelve characters, the one with the smallest hash.
+- longer lines are found by a run of ten characters, the one with the smallest hash.
 
 With edits at random places, as many as are allowed, a shared key is found for 97 of 100 lines or
 more at every length, and for nearly all lines with one replaced word.
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.joins import sized_broadcast
 from fleetlens.llm.batches import filled, text_chunks
 from fleetlens.llm.components import similar_groups
-from fleetlens.llm.edit_distance import within_edits
+from fleetlens.llm.edit_distance import pair_differences, within_edits
 from fleetlens.llm.shingles import mixed
 from fleetlens.llm.storage import stored
 
@@ -38,7 +38,7 @@ from fleetlens.llm.storage import stored
 #: of both kinds, as its partner may be of the next one.
 MEDIUM, LONG = 20, 80
 MEDIUM_RUN, MEDIUM_KEYS, HASHES_PER_KEY = 3, 32, 4
-LONG_RUN, LONG_KEYS = 12, 28
+LONG_RUN, LONG_KEYS = 10, 16
 #: Medium lines at the least similarity differ in about 26 of the 128 bits of their sketches, unrelated ones in 61.
 MOST_DIFFERING_BITS = 46
 _FACTORS = np.random.default_rng(20240302).integers(1, 2**62, MEDIUM_KEYS * HASHES_PER_KEY, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -123,9 +123,16 @@ def _signed_lines(rows: DataFrame, min_chars: int) -> DataFrame:
 def _alike(similarity: float):
     def alike(batches):
         for batch in batches:
-            pairs = [(compared(a), compared(b)) for a, b in zip(batch["line_a"], batch["line_b"])]
+            lines_a, lines_b = ([compared(x) for x in batch[c]] for c in ("line_a", "line_b"))
             # The small addend keeps products such as 10 * (1 - 0.9) from falling just below a whole number.
-            keep = [within_edits(a, b, int((1 - similarity) * max(len(a), len(b)) + 1e-6)) for a, b in pairs]
+            most = [int((1 - similarity) * max(len(a), len(b)) + 1e-6) for a, b in zip(lines_a, lines_b)]
+            keep = np.zeros(len(batch), bool)
+            for lo, hi in text_chunks(lines_a, 200_000):
+                for at in range(lo, hi, 2000):
+                    part = slice(at, min(at + 2000, hi))
+                    near = pair_differences(lines_a[part], lines_b[part]) <= 4 * np.array(most[part])
+                    for i in at + np.flatnonzero(near):
+                        keep[i] = within_edits(lines_a[i], lines_b[i], most[i])
             yield batch.loc[keep, ["a", "b"]]
 
     return alike
@@ -170,11 +177,14 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """``docs`` with repeated lines taken out of ``text``, and ``lines_removed``.
 
     All rows and columns stay; a text may become empty, null stays null.  ``doc_id`` identifies a
-    document: repeated rows share their result, and rows without id keep their lines.
+    document: repeated rows share their result, and rows without id keep their lines.  A column
+    ``lines_removed`` that ``docs`` already has is replaced.
     """
     repeats = repeated_lines(docs, doc_id, text, min_chars, similarity).withColumnRenamed("doc_id", "repeats_of")
     joined = docs.join(repeats, docs[doc_id] == repeats["repeats_of"], "left")
-    lines = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains("repeats", i))
-    shorter = F.when(F.col("repeats").isNull(), F.col(text)).otherwise(F.array_join(lines, "\n"))
-    removed = F.coalesce(F.size("repeats"), F.lit(0)).alias("lines_removed")
-    return joined.select(*[shorter.alias(c) if c == text else docs[c] for c in docs.columns], removed)
+    found = repeats["repeats"]
+    lines = F.filter(F.split(docs[text], "\n"), lambda line, i: ~F.array_contains(found, i))
+    shorter = F.when(found.isNull(), docs[text]).otherwise(F.array_join(lines, "\n"))
+    removed = F.coalesce(F.size(found), F.lit(0)).alias("lines_removed")
+    kept = [c for c in docs.columns if c != "lines_removed"]
+    return joined.select(*[shorter.alias(c) if c == text else docs[c] for c in kept], removed)

@@ -1,6 +1,8 @@
 import random
 
-from fleetlens.llm.edit_distance import within_edits
+import numpy as np
+
+from fleetlens.llm.edit_distance import pair_differences, within_edits
 
 
 def distance(a: str, b: str) -> int:
@@ -28,3 +30,17 @@ def test_finds_the_exact_bound_of_long_texts():
         b = "".join(rng.choice("xyz") if rng.random() < 0.1 else c for c in a)
         edits = distance(a, b)
         assert within_edits(a, b, edits) and not within_edits(a, b, edits - 1)
+
+
+def test_differing_pairs_never_exceed_four_for_each_edit():
+    rng = random.Random(3)
+    texts, edited, edits = [], [], []
+    for i in range(300):
+        text = rng.choices("abcdé 日", k=i % 60)
+        other = list(text)
+        for _ in range(i % 7):
+            at = rng.randrange(len(other) + 1)
+            other[at:at + rng.randint(0, 1)] = rng.choices("abcdé 日", k=rng.randint(0, 1))
+        texts, edited, edits = texts + ["".join(text)], edited + ["".join(other)], edits + [i % 7]
+    assert (pair_differences(texts, edited) <= 4 * np.array(edits)).all()
+    assert pair_differences(["abcdefgh" * 9], ["stuvwxyz" * 9])[0] > 100
