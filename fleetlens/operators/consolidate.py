@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.joins import sized_broadcast
 from fleetlens.functions.names import name_key
 from fleetlens.functions.sequence import with_running_count
+from fleetlens.operators.counters import samples_after, wait_deltas
 from fleetlens.operators.registry import registry
 from fleetlens.session import cut_lineage
 
@@ -132,6 +133,25 @@ def consolidate_fleet_waits(deltas: DataFrame, fleet: DataFrame, db_servers: Dat
     return assign_ids(pulled_rows(deltas, fleet, db_servers, marks), start).select(*FLEET_COLS)
 
 
+def lost_waits(samples: DataFrame, fleet: DataFrame, db_servers: DataFrame, until: dt.datetime) -> DataFrame:
+    """Central rows, with fresh ids, that no pull can bring any more, recomputed from raw samples.
+
+    Local tables have dropped their rows up to ``until``.  What a server waited between its mark and that time
+    is missing from the central table if it was not pulled before.  Of several spellings of a server with
+    the same time and wait type, the greatest wait counts.  Once the rows are appended the marks have moved,
+    so there is nothing left to restore.
+    """
+    marks = cut_lineage(central_marks(fleet))
+    behind = registry_marks(marks, db_servers).where(F.col("mark") < F.lit(until)).withColumnRenamed("server_name", "registered")
+    behind = sized_broadcast(behind)
+    rows = (samples.where(F.col("collect_time") <= F.lit(until)).withColumn("name_key", name_key("server_name"))
+            .join(behind.select("name_key", "mark"), "name_key"))
+    waits = wait_deltas(samples_after(rows, F.col("mark"))).withColumn("name_key", name_key("server_name"))
+    greatest = waits.groupBy("name_key", "collect_time", "wait_type").agg(F.max(F.struct("wait_sec", "wait_count")).alias("w"))
+    named = greatest.join(behind, "name_key").select(F.col("registered").alias("server_name"), "collect_time", "wait_type", "w.*")
+    return assign_ids(cut_lineage(named), marks.agg(F.max("last_id")).first()[0] or 0).select(*FLEET_COLS)
+
+
 def reconcile_fleet_waits(deltas: DataFrame, fleet: DataFrame, db_servers: DataFrame, now: dt.datetime,
                           days: int = 14) -> DataFrame:
     """Rows that a pull lost, changed or stored twice, for each registered server.

@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import configs, history
+from fleetlens.operators import configs, estate, history
+from fleetlens.operators.analytics import wait_anomalies
 from fleetlens.plans.common import AS_OF, UTC, tables
 from fleetlens.schemas import ACKS, CONFIG_HISTORY
 from fleetlens.session import cut_lineage, run_dir
@@ -103,6 +104,12 @@ def _history(spark, data_dir):
     return hist
 
 
+def _all_versions(spark, data_dir):
+    """Stored versions and those that the polls add."""
+    polls, hist = tables(spark, data_dir, "config_polls", "config_history")
+    return hist.unionByName(configs.capture_config_versions(polls, hist))
+
+
 def version_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaves of every stored version."""
     return history.version_leaves(_history(spark, data_dir))
@@ -159,9 +166,19 @@ def render_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_config_changes(spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2026, 4, 1, tzinfo=UTC),
                        end: dt.datetime = AS_OF) -> DataFrame:
     """What changed on balance in every object between two moments."""
-    polls, hist = tables(spark, data_dir, "config_polls", "config_history")
-    versions = hist.unionByName(configs.capture_config_versions(polls, hist))
-    return history.net_config_changes(versions, start, end)
+    return history.net_config_changes(_all_versions(spark, data_dir), start, end)
+
+
+def cluster_config_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings in which a database server's instance differs from most instances of its cluster."""
+    (servers,) = tables(spark, data_dir, "db_servers")
+    return estate.cluster_config_drift(_all_versions(spark, data_dir), servers)
+
+
+def cluster_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each cluster had issues, what stood out, and which instances were changed just before."""
+    fleet, servers = tables(spark, data_dir, "fleet_waits", "db_servers")
+    return estate.cluster_incidents(wait_anomalies(fleet), servers, _all_versions(spark, data_dir))
 
 
 def config_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from fleetlens.operators import analytics, consolidate, export, registry
+from fleetlens.functions.waits import RETENTION_DAYS
+from fleetlens.operators import analytics, consolidate, estate, export, registry
 from fleetlens.plans.common import AS_OF, tables
 from fleetlens.schemas import FLEET_WAITS, with_field
 from fleetlens.session import cut_lineage, run_dir
@@ -156,6 +157,22 @@ def reconcile_fleet_waits(spark: SparkSession, data_dir: str, now: dt.datetime =
     return consolidate.reconcile_fleet_waits(deltas, fleet, servers, now)
 
 
+def append_lost(spark: SparkSession, samples: DataFrame, servers: DataFrame, base_paths: list[str], append_path: str,
+                until: dt.datetime) -> None:
+    """Append the waits up to ``until`` that were dropped before a pull; running it again adds nothing."""
+    current = central_table(spark, base_paths + existing_paths(spark, [append_path]))
+    rows = cut_lineage(consolidate.lost_waits(samples, current, servers, until).withColumn("collect_date", F.to_date("collect_time")))
+    append_new(rows, append_path, FLEET_KEY, FLEET_WAITS, partition_by=["collect_date"], materialise=False)
+
+
+def backfill_lost_waits(spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF, days: int = RETENTION_DAYS) -> DataFrame:
+    """Restore central rows that the servers dropped before anyone pulled them; returns the appended rows."""
+    samples, servers = tables(spark, data_dir, "wait_samples", "db_servers")
+    append_path = f"{run_dir(spark, 'backfill_lost_waits')}/fleet_waits"
+    append_lost(spark, samples, servers, [table_path(data_dir, "fleet_waits")], append_path, now - dt.timedelta(days=days))
+    return central_table(spark, [append_path])
+
+
 # Export -----------------------------------------------------------------------
 
 def export_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,3 +346,9 @@ def cluster_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters that take more of the fleet's wait time in an hour than the headroom setting allows."""
     enriched, meta = _enriched(spark, data_dir)
     return analytics.cluster_headroom(enriched, meta)
+
+
+def commit_delay_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose log writes slow down along with each server's synchronous commits."""
+    fleet, servers = tables(spark, data_dir, "fleet_waits", "db_servers")
+    return estate.commit_delay_sources(fleet, servers)
