@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         pairs = stored(small.distinct(), "components")
 
 
+def _shared_keys(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys that several rows (id, key) share, and the members of those with more than two."""
+    buckets = stored(rows.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first"),
+                                             F.max("id").alias("last")).where("n > 1"), "buckets")
+    crowded = sized_broadcast(buckets.where("n > 2").select("key", "first"))
+    return buckets, stored(rows.join(crowded, "key").where("id <> first"), "buckets")
+
+
 def similar_groups(items: DataFrame, near: Callable[[Column, Column], Column],
                    confirm: Callable[[DataFrame], DataFrame],
-                   search: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                   search: Callable[[DataFrame], DataFrame] | None = None,
+                   keys: Sequence[Column | str] = ("keys",)) -> DataFrame:
     """Groups of items connected by confirmed links, as ``id`` and ``group_id`` (its smallest id).
 
     ``items`` has a unique ``id``, ``keys`` (an array of longs; similar items share one) and a
@@ -55,12 +65,12 @@ def similar_groups(items: DataFrame, near: Callable[[Column, Column], Column],
     Strays are compared by their sketches, or found by ``search``.  It gets the items of all buckets
     with strays (``id``, ``group``, ``stray`` and ``family``, the smallest id that shared keys lead to) and
     returns every pair (a, b) of a family that may be linked, is not in one group and has a stray.
+
+    Many keys can be given as several arrays in ``keys``.  One is shuffled after the other, and only keys
+    that several items share are kept.
     """
-    rows = items.select("id", F.explode("keys").alias("key"))
-    buckets = stored(rows.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first"),
-                                             F.max("id").alias("last")).where("n > 1"), "buckets")
-    crowded = sized_broadcast(buckets.where("n > 2").select("key", "first"))
-    members = stored(rows.join(crowded, "key").where("id <> first"), "buckets")
+    found = [_shared_keys(items.select("id", F.explode(part).alias("key"))) for part in keys]
+    buckets, members = (reduce(DataFrame.union, tables) for tables in zip(*found))
     sketches = items.select("id", "sketch")
 
     def sketched(pairs: DataFrame) -> DataFrame:

@@ -1,25 +1,22 @@
 """Removing lines that stand almost alike elsewhere in the corpus.
 
 A line is compared as a whole, digits and punctuation included, in lower case and with single
-spaces.  Equal lines are collapsed first.
-The others become candidates when they share a key, and are confirmed by edit similarity.  Of
-each connected group one occurrence stays.
-
-Keys are made of characters, so that an edit spoils only the few that lie around it.  How long
-a run of characters survives one edit in ten depends on the length of the line:
-
-- under 20 characters one edit is allowed, and both lines have a text in common from which one
-  character is left out;
-- under 80 characters a key joins the smallest hashes of runs of three characters, four at a time;
-- longer lines are found by a run of ten characters, the one with the smallest hash.
-
-With edits at random places, as many as are allowed, a shared key is found for 97 of 100 lines or
-more at every length, and for nearly all lines with one replaced word.
+spaces.  Equal lines are collapsed first.  Each other line gets a SimHash of 256 bits, made of its
+runs of characters: single ones in the shortest lines, runs of four in long ones, so that lines at the least
+similarity still agree in most bits while unrelated lines differ in half of them.
+
+The SimHash is cut into 32 blocks.  By the pigeonhole principle differing bits leave some blocks
+untouched, so lines become candidates when they agree in a few blocks at once and are about as long.
+How many blocks a key joins follows from the number of lines, so a line meets about as many
+strangers in a large corpus as in a small one; the number of keys grows with it to keep the chance of a
+meeting.  Candidates whose whole SimHashes are close are confirmed by edit similarity.  Of each connected
+group one occurrence stays.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 
 import numpy as np
@@ -34,14 +31,20 @@ from fleetlens.llm.edit_distance import pair_differences, within_edits
 from fleetlens.llm.shingles import mixed
 from fleetlens.llm.storage import stored
 
-#: Lengths from which lines are called medium and long.  A line up to a tenth shorter has the keys
-#: of both kinds, as its partner may be of the next one.
-MEDIUM, LONG = 20, 80
-MEDIUM_RUN, MEDIUM_KEYS, HASHES_PER_KEY = 3, 32, 4
-LONG_RUN, LONG_KEYS = 10, 16
-#: Medium lines at the least similarity differ in about 26 of the 128 bits of their sketches, unrelated ones in 61.
-MOST_DIFFERING_BITS = 46
-_FACTORS = np.random.default_rng(20240302).integers(1, 2**62, MEDIUM_KEYS * HASHES_PER_KEY, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Lengths from which a line's SimHash is made of runs of one, two, three and four characters.  A line up to
+#: a tenth shorter than the next length has both kinds, as its partner may be of the next one.
+RUN_LENGTHS = (0, 20, 80, 200)
+#: Longs in a SimHash, and its blocks of eight bits.
+WORDS, BLOCKS = 4, 32
+#: Lines at the least similarity differ in up to 60 of the 256 bits, unrelated ones in about 124.
+MOST_DIFFERING_BITS = 72
+#: Keys handled in one step, which bounds the size of a shuffle.
+KEYS_PER_STEP = 8
+#: Lines share a key only if their lengths fall into the same band, whose ends differ by this factor.
+BAND = 1.25
+_BINS = 2048
+_RANDOM = np.random.default_rng(20240302)
+_SIGNS = _RANDOM.permuted(np.tile(np.repeat(np.float32([-1, 1]), _BINS // 2)[:, None], 64 * WORDS), axis=0)
 
 
 def compared(line: str) -> str:
@@ -53,55 +56,77 @@ def _hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-def _smallest_hashes(lines: list[str], run: int, n: int) -> np.ndarray:
-    """For each line the smallest of its runs' hashes, under ``n`` hash functions."""
-    sizes = np.array([len(x) for x in lines])
+def simhashes(lines: list[str], run: int) -> np.ndarray:
+    """The SimHash of each line's runs of ``run`` characters, as rows of longs."""
     chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    hashes = np.zeros(len(chars) - run + 1, np.uint64)
-    for i in range(run):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + chars[i:i + len(hashes)]
-    ends = np.cumsum(sizes)
-    inside = np.ones(len(chars), bool)
-    for i in range(1, run):
-        inside[ends - i] = False
-    hashes = mixed(hashes[inside[:len(hashes)]])
-    starts = ends - sizes - (run - 1) * np.arange(len(lines))
-    return np.stack([np.minimum.reduceat(hashes * f, starts) for f in _FACTORS[:n]], axis=1)
-
-
-def line_keys(lines: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
-    """The keys of each line, and its sketch: the length and 128 bits, which medium lines have."""
+    owners = np.repeat(np.arange(len(lines)), [len(x) for x in lines])
+    counts = np.zeros(len(lines) * _BINS, np.int64)
+    for at in range(0, len(chars) - run + 1, 1_000_000):
+        n = min(1_000_000, len(chars) - run + 1 - at)
+        hashes = np.zeros(n, np.uint64)
+        for i in range(at, at + run):
+            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + chars[i:i + n]
+        first, last = owners[at:at + n], owners[at + run - 1:at + run - 1 + n]
+        bins = first * _BINS + (mixed(hashes) % np.uint64(_BINS)).astype(np.int64)
+        counts += np.bincount(bins[first == last], minlength=len(counts))
+    sums = counts.reshape(-1, _BINS).astype(np.float32) @ _SIGNS
+    return np.packbits(sums > 0, axis=1).view(np.int64)
+
+
+def line_sketches(lines: list[str]) -> list[np.ndarray]:
+    """The length of each line, its SimHash, and the one of the next kind if it is almost long enough."""
     sizes = np.array([len(x) for x in lines], np.int64)
-    keys = [np.zeros(0, np.int64)] * len(lines)
-    sketches = np.zeros((len(lines), 3), np.int64)
-    sketches[:, 0] = sizes
-    for i in np.flatnonzero((sizes >= 9) & (sizes < MEDIUM)):
-        x = lines[i]
-        keys[i] = np.array(sorted({_hash(x)} | {_hash(x[:j] + x[j + 1:]) for j in range(len(x))}), np.int64)
-    medium = np.flatnonzero((sizes >= 0.9 * MEDIUM) & (sizes < LONG))
-    if len(medium):
-        least = mixed(_smallest_hashes([lines[i] for i in medium], MEDIUM_RUN, len(_FACTORS)))
-        sketches[medium, 1:] = np.packbits((least & np.uint64(1)).astype(bool), axis=1).view(np.int64)
-        joined = (least * _FACTORS).reshape(len(medium), MEDIUM_KEYS, HASHES_PER_KEY).sum(axis=2, dtype=np.uint64)
-        for i, own in zip(medium, mixed(joined).view(np.int64)):
-            keys[i] = np.append(keys[i], own)
-    long = np.flatnonzero(sizes >= 0.9 * LONG)
-    if len(long):
-        least = _smallest_hashes([lines[i] for i in long], LONG_RUN, LONG_KEYS)
-        for i, own in zip(long, mixed(least + _FACTORS[:LONG_KEYS]).view(np.int64)):
-            keys[i] = np.append(keys[i], own)
-    return keys, sketches
+    sketches = [sizes[i:i + 1] for i in range(len(lines))]
+    for run, (least, end) in enumerate(zip(RUN_LENGTHS, (*RUN_LENGTHS[1:], math.inf)), 1):
+        own = np.flatnonzero((10 * sizes >= 9 * least) & (sizes < end))
+        for at in range(0, len(own), 1000):
+            part = own[at:at + 1000]
+            for i, found in zip(part, simhashes([lines[i] for i in part], run)):
+                sketches[i] = np.append(sketches[i], found)
+    return sketches
+
+
+def _kind(length: Column) -> Column:
+    return sum(((length >= least).cast("int") for least in RUN_LENGTHS[1:]), F.lit(0))
 
 
 def may_be_alike(x: Column, y: Column) -> Column:
     """Whether the sketches allow an edit similarity of 0.9."""
     longer, shorter = F.greatest(x[0], y[0]), F.least(x[0], y[0])
-    bits = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in (1, 2)), F.lit(0))
-    return (10 * (longer - shorter) <= longer) & ((longer < MEDIUM) | (longer >= LONG) | (bits <= MOST_DIFFERING_BITS))
+
+    def word(sketch: Column, i: int) -> Column:
+        return F.get(sketch, 1 + i + WORDS * (_kind(longer) - _kind(sketch[0])))
+
+    bits = sum((F.bit_count(word(x, i).bitwiseXOR(word(y, i))) for i in range(WORDS)), F.lit(0))
+    return (10 * (longer - shorter) <= longer) & (bits <= MOST_DIFFERING_BITS)
+
+
+def block_keys(sketch: Column, n_lines: int) -> list[Column]:
+    """Arrays of keys, one for each step, by which similar lines among ``n_lines`` meet."""
+    bits = min(max(math.ceil(math.log2(n_lines + 1)) + 2, 8), 56)
+    n_keys = KEYS_PER_STEP * math.ceil(4 * 2 ** (max(bits - 20, 0) / 5))
+    choice = np.random.default_rng(20240303)
+    length = F.greatest(sketch[0], F.lit(1))
+
+    def key(number: int, blocks: list[int], shift: int) -> Column:
+        """Key of the line's own kind, or of the next kind for ``shift`` 1."""
+        joined = F.lit(0).cast("long")
+        for block in blocks:
+            word = F.get(sketch, F.lit(1 + shift * WORDS + block // 8))
+            joined = F.shiftleft(joined, 8).bitwiseOR(F.shiftrightunsigned(word, 8 * (block % 8)).bitwiseAND(F.lit(255)))
+        band = F.floor(F.log(length) / math.log(BAND) + number * 0.618)
+        return F.xxhash64(F.lit(number), _kind(length) + shift, band, F.shiftright(joined, 8 * len(blocks) - bits))
+
+    chosen = [choice.permutation(BLOCKS)[:math.ceil(bits / 8)].tolist() for _ in range(n_keys)]
+    steps = []
+    for at in range(0, n_keys, KEYS_PER_STEP):
+        own, following = (F.array(*[key(i, chosen[i], shift) for i in range(at, at + KEYS_PER_STEP)]) for shift in (0, 1))
+        steps.append(F.when(F.size(sketch) > 1 + WORDS, F.concat(own, following)).otherwise(own))
+    return steps
 
 
 def _signed_lines(rows: DataFrame, min_chars: int) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line`` (a hash of what is compared), ``keys`` and ``sketch`` of lines with enough letters and digits."""
+    """``doc_id``, ``line_no``, ``line`` (a hash of what is compared) and ``sketch`` of lines with enough letters and digits."""
     enough = re.compile(rf"(?:[^\W_][\W_]*){{{min_chars}}}")
 
     def sign(batches):
@@ -113,11 +138,10 @@ def _signed_lines(rows: DataFrame, min_chars: int) -> DataFrame:
                 if not found:
                     continue
                 doc_ids, line_no, lines = zip(*found)
-                keys, sketches = line_keys(lines)
                 yield pd.DataFrame({"doc_id": doc_ids, "line_no": line_no, "line": [_hash(x) for x in lines],
-                                    "keys": keys, "sketch": list(sketches)})
+                                    "sketch": line_sketches(lines)})
 
-    return rows.mapInPandas(sign, "doc_id long, line_no int, line long, keys array<long>, sketch array<long>")
+    return rows.mapInPandas(sign, "doc_id long, line_no int, line long, sketch array<long>")
 
 
 def _alike(similarity: float):
@@ -161,8 +185,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         both = pairs.join(b, "b").join(a, "a").select("a", "b", "line_a", "line_b")
         return both.mapInPandas(_alike(similarity), "a long, b long")
 
-    items = stored(signed.select(F.col("line").alias("id"), "keys", "sketch").dropDuplicates(["id"]), "lines")
-    groups = similar_groups(items, may_be_alike, confirm)
+    items = stored(signed.select(F.col("line").alias("id"), "sketch").dropDuplicates(["id"]), "lines")
+    groups = similar_groups(items, may_be_alike, confirm, keys=block_keys(F.col("sketch"), items.count()))
     grouped = distinct.join(groups.withColumnRenamed("id", "line"), "line", "left")
     grouped = stored(grouped.where("n > 1 or group_id is not null")
                      .select("line", "first", F.coalesce("group_id", "line").alias("group_id")), "lines")
