@@ -90,17 +90,19 @@ def version_entries(history: DataFrame) -> DataFrame:
 
 
 def _diffs(history: DataFrame):
+    # Spark takes leaves to be as small as the compressed documents they come from, and would send
+    # them all through the driver to broadcast them; the hints keep these joins spread out.
     # Entries are read four times below; materialise them so each document is parsed once.
     entries = cut_lineage(version_entries(history))
     pairs = previous_version(history)
     prev_entries = entries.select("object_id", F.col("version").alias("previous_version"), "key")
-    added = (entries.join(pairs, ["object_id", "version"], "inner")
-             .join(prev_entries, ["object_id", "previous_version", "key"], "left_anti")
+    added = (entries.join(pairs.hint("merge"), ["object_id", "version"], "inner")
+             .join(prev_entries.hint("merge"), ["object_id", "previous_version", "key"], "left_anti")
              .select("object_id", "version", "entry"))
     removed = (pairs.where(F.col("previous_version").isNotNull())
-               .join(entries.withColumnRenamed("version", "previous_version"),
+               .join(entries.withColumnRenamed("version", "previous_version").hint("merge"),
                      ["object_id", "previous_version"], "inner")
-               .join(entries.select("object_id", "version", "key"), ["object_id", "version", "key"], "left_anti")
+               .join(entries.select("object_id", "version", "key").hint("merge"), ["object_id", "version", "key"], "left_anti")
                .select("object_id", "version", "entry"))
     return added, removed, pairs
 
@@ -126,9 +128,9 @@ def _or_empty(name: str) -> Column:
 def config_change_log(history: DataFrame) -> DataFrame:
     """Every stored version with its previous version and sorted added and removed entries."""
     added, removed, pairs = _diffs(history)
-    base = history.select("object_id", "version", "change_time").join(pairs, ["object_id", "version"], "left")
-    out = (base.join(_entry_arrays(added, "added"), ["object_id", "version"], "left")
-           .join(_entry_arrays(removed, "removed"), ["object_id", "version"], "left"))
+    base = history.select("object_id", "version", "change_time").join(pairs.hint("merge"), ["object_id", "version"], "left")
+    out = (base.join(_entry_arrays(added, "added").hint("merge"), ["object_id", "version"], "left")
+           .join(_entry_arrays(removed, "removed").hint("merge"), ["object_id", "version"], "left"))
     return out.select("object_id", "version", "previous_version", "change_time",
                       _or_empty("added"), _or_empty("removed"))
 
@@ -263,9 +265,11 @@ def path_churn(history: DataFrame) -> DataFrame:
     leaves = version_leaves(history).select(
         "object_id", "version", name_key("path").alias("p"), F.col("value").isNull().alias("n"),
         F.coalesce(name_key("value"), F.lit("")).alias("v")).distinct()
-    pairs = previous_version(history).where(F.col("previous_version").isNotNull())
+    # As in _diffs, leaves are far larger than Spark estimates, so no join may broadcast them.
+    leaves = cut_lineage(leaves).hint("merge")
+    pairs = previous_version(history).where(F.col("previous_version").isNotNull()).hint("merge")
     cur = leaves.join(pairs, ["object_id", "version"], "inner")
-    prev_side = leaves.withColumnRenamed("version", "previous_version")
+    prev_side = leaves.withColumnRenamed("version", "previous_version").hint("merge")
     only_cur = cur.join(prev_side, ["object_id", "previous_version", "p", "n", "v"], "left_anti")
     prev = pairs.join(prev_side, ["object_id", "previous_version"], "inner")
     only_prev = prev.join(leaves, ["object_id", "version", "p", "n", "v"], "left_anti")

@@ -247,3 +247,15 @@ def test_memory_for_leaves_does_not_grow_with_the_batch():
 
     for function in (json_leaves_module._leaves_udf.func, json_leaves_module._problem_udf.func):
         assert peak(function, 1500) < 2 * peak(function, 200)
+
+
+def test_leaves_are_not_broadcast(spark, tmp_path, capsys):
+    """Stored documents compress well, so their leaves can be far larger than Spark estimates."""
+    docs = [json.dumps({"a": i, "b": [1, 2, i]}) for i in range(5)]
+    history_df(spark, docs).write.parquet(str(tmp_path / "history"))
+    stored = spark.read.schema(CONFIG_HISTORY).parquet(str(tmp_path / "history"))
+    for job in (history.path_churn, history.config_change_log, history.daily_config_changes):
+        job(stored).explain()
+        joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
+        # Only the edges of each object's runs of versions may be broadcast.
+        assert all("_seq_bucket" in line for line in joins), job
