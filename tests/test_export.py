@@ -148,3 +148,20 @@ def test_payload_files(spark):
         assert all("index" in json.loads(x) for x in lines[0::2])
         ids = [json.loads(x)["CollectDate"] for x in lines[1::2]]
         assert ids == sorted(ids)
+
+
+def test_lines_are_built_after_pages_are_brought_together(spark):
+    rows = [(i, "db1\\A", ts(i), "W", Decimal("1.00"), 1) for i in range(1, 6)]
+    planned = export.plan_export_batches(registry.enrich_with_cluster(fleet_df(spark, rows), servers_df(spark)), 0, size=2)
+    moved = []
+
+    def lines(paged):
+        moved.append(paged.columns)
+        return export.bulk_lines(export.export_fields(paged))
+
+    late, early = (tempfile.mkdtemp(prefix="payload-") for _ in range(2))
+    write_bulk_files(planned, late, lines)
+    write_bulk_files(export.bulk_lines(export.export_fields(planned)), early)
+    assert len(moved) == 1 and "record_line" not in moved[0]
+    late, early = (sorted(map(tuple, spark.read.text(path).collect())) for path in (late, early))
+    assert late == early and len(late) == 10
