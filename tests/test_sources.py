@@ -1,9 +1,11 @@
 import tempfile
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fleetlens.operators.consolidate import read_fleet_deltas
+from fleetlens.plans.common import tables
 from fleetlens.schemas import DB_SERVERS, WAIT_DELTAS, WAIT_SAMPLES
 from fleetlens.sources.samples import quarantine_samples, read_counter_snapshots
 from fleetlens.sources.tables import read_server_tables
@@ -62,3 +64,17 @@ def test_unregistered_servers_are_pruned_before_reading(spark):
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "source_server" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert [r.source_server for r in kept.collect()] == ["a"]
+
+
+def test_python_functions_get_a_few_megabytes_at_a_time(spark, tmp_path):
+    polls = spark.range(0, 3000, 1, 1).select(
+        F.col("id").alias("poll_id"), F.lit("instance").alias("object_kind"), F.lit(ts(0)).alias("observed_at"),
+        F.repeat(F.lit("x"), 10_000).alias("payload"))
+    polls.write.parquet(str(tmp_path / "config_polls.parquet"))
+
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    (read,) = tables(spark, str(tmp_path), "config_polls")
+    assert read.select(batch_bytes("payload").alias("b")).agg(F.max("b")).first()[0] < 8_000_000
