@@ -42,3 +42,8 @@ def test_scans_read_only_used_columns(spark, small_dir):
     plan = plan_of(fleet.compare_wait_periods(spark, small_dir))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("wait_count" not in s and "id:" not in s for s in schemas)
+
+
+def test_active_counters_are_not_collected_before_the_shuffle(spark, small_dir):
+    plan = plan_of(waits.active_counters(spark, small_dir))
+    assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
