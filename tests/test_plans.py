@@ -44,6 +44,12 @@ def test_scans_read_only_used_columns(spark, small_dir):
     assert schemas and all("wait_count" not in s and "id:" not in s for s in schemas)
 
 
+def test_collector_health_shuffles_samples_once(spark, small_dir):
+    """Samples are brought together by server and day, and not again for each wait type."""
+    plan = plan_of(waits.collector_health(spark, small_dir))
+    assert not re.search(r"Exchange hashpartitioning\([^\n]*wait_type", plan)
+
+
 def test_active_counters_are_not_collected_before_the_shuffle(spark, small_dir):
     plan = plan_of(waits.active_counters(spark, small_dir))
     assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
