@@ -44,3 +44,15 @@ def test_differing_pairs_never_exceed_four_for_each_edit():
         texts, edited, edits = texts + ["".join(text)], edited + ["".join(other)], edits + [i % 7]
     assert (pair_differences(texts, edited) <= 4 * np.array(edits)).all()
     assert pair_differences(["abcdefgh" * 9], ["stuvwxyz" * 9])[0] > 100
+
+
+def test_runs_of_four_tell_texts_of_the_same_syllables_apart():
+    """Made-up lines of one set of syllables; each is compared with another and with an edited copy."""
+    rng = random.Random(5)
+    syllables = ["".join(rng.choices("aeinorst ", k=rng.randint(2, 4))) for _ in range(40)]
+    lines = ["".join(rng.choices(syllables, k=200)) for _ in range(40)]
+    edited = [x[:50] + "z" + x[51:200] + x[210:] for x in lines]
+    allowed = [len(x) // 10 for x in lines]
+    far = pair_differences(lines, lines[1:] + lines[:1], bins=4096, run=4)
+    assert (far > 8 * np.array(allowed)).all()
+    assert (pair_differences(lines, edited, bins=4096, run=4) <= 8 * 11).all()
