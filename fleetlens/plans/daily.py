Shuffle samples less for counter deltas (run_wait_collector)

Symptom: run_wait_collector shuffled 58.1 MB for 3.6 MB of samples in its 42 daily runs.
Evidence: To find each server's last tick, all samples were shuffled for a join with a table of one row per server. For the deltas, each row was copied to its own and the next tick before a second shuffle.
Fix: The table of last ticks, one row per server, is broadcast if it has at most a million rows. Each sample row is shuffled once to its server and wait type and compared there with the row before; a busy server spreads over its wait types.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2347 -> 2264 s, shuffle 8.67 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.83 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7067 -> 7675 s, shuffle 51.82 -> 25.10 GB, spill 0.00 -> 0.00 GB, read 11.19 -> 10.69 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 134 MB; with hot keys, at 1 GB of input CPU 2436 -> 2289 s, shuffle 8.63 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.86 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.joins import sized_broadcast
 from fleetlens.functions.waits import MIN_DELTA_MS, RETENTION_DAYS
 from fleetlens.operators import configs, consolidate, counters, export, history, registry
 from fleetlens.plans.common import AS_OF, UTC, tables
@@ -49,6 +50,15 @@ def _since_last_run(rows: DataFrame, time: str, store: RunStore, now: dt.datetim
 
 # Wait collector -------------------------------------------------------------------
 
+def last_ticks_of(samples: DataFrame) -> DataFrame:
+    """The distinct rows of each server's last tick.
+
+    There is one such tick per server, however many samples, so the samples stay where they are.
+    """
+    newest = cut_lineage(samples.groupBy("server_name").agg(F.max("collect_time").alias("collect_time")))
+    return samples.join(sized_broadcast(newest), ["server_name", "collect_time"], "left_semi").distinct()
+
+
 def collect_once(store: RunStore, samples: DataFrame, now: dt.datetime, min_ms: int = MIN_DELTA_MS,
                  days: int = RETENTION_DAYS) -> None:
     """One run of the collector: append the deltas since the last run, expire old ones, log both.
@@ -64,8 +74,7 @@ def collect_once(store: RunStore, samples: DataFrame, now: dt.datetime, min_ms:
     seen = cut_lineage(fresh if last_ticks is None else fresh.unionByName(last_ticks))
     new_rows = seen.where(F.col("collect_time") >= F.lit(store.last_run)) if store.last_run else seen
     store.write("quarantine", quarantine_samples(new_rows, negatives=False))
-    newest = seen.groupBy("server_name").agg(F.max("collect_time").alias("collect_time"))
-    store.write("last_ticks", seen.join(newest, ["server_name", "collect_time"], "left_semi").distinct())
+    store.write("last_ticks", last_ticks_of(seen))
 
     deltas = counters.wait_deltas(seen, min_ms=min_ms).withColumn("new", F.lit(True))
     touched = cut_lineage(deltas.unionByName(old.drop("collect_date").withColumn("new", F.lit(False))))

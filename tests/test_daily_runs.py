@@ -80,6 +80,17 @@ def test_collector_keeps_two_weeks(spark, small_dir, monkeypatch):
         daily.collect_once(store, samples, runs[-1])
 
 
+def test_last_ticks_are_found_without_shuffling_samples(spark):
+    at = lambda hour: dt.datetime(2026, 3, 1, hour, tzinfo=UTC)
+    rows = [("a", at(1), "W", 1, 1), ("a", at(2), "W", 2, 1), ("a", at(2), "W", 2, 1), ("a", at(2), "L", None, 1),
+            ("b", at(1), "W", 3, 1), ("b", None, "W", 4, 1), (None, at(3), "W", 5, 1)]
+    found = daily.last_ticks_of(spark.createDataFrame(rows, daily.WAIT_SAMPLES))
+    assert sorted((r["server_name"], r["wait_type"], r["wait_time_ms"]) for r in found.collect()) == [
+        ("a", "L", None), ("a", "W", 2), ("b", "W", 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "strategy=broadcast" in plan
+
+
 def test_collector_deletes_files_of_expired_days(spark, small_dir):
     samples = read_table(spark, small_dir, "wait_samples")
     store = RunStore(spark, tempfile.mkdtemp(prefix="collector-"))
