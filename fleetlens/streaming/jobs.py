@@ -46,6 +46,8 @@ TICKS = "server_name string, collect_time timestamp"
 DATED_TICKS = "server_name string, collect_time timestamp, collect_date date"
 DAY_LAST_TICK = "server_name string, collect_date date, last_tick timestamp"
 PROGRESS = "batch_id long, last_id long"
+# Dates whose files a task writes side by side; a task with more dates sorts the rest of its rows.
+OPEN_DATES = 64
 SAMPLE_KEY = ["server_name", "collect_time", "wait_type"]
 
 
@@ -82,6 +84,12 @@ def newest_rows(landed: DataFrame) -> DataFrame:
             .select(*SAMPLE_KEY, "c.*"))
 
 
+def rows_of_ticks(samples: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The samples of the given ticks.  A task holds its few ticks and not its samples, which it need not sort."""
+    tick_cols = ["server_name", "collect_time"]
+    return samples.join(ticks.select(*tick_cols).hint("shuffle_hash"), tick_cols, "left_semi")
+
+
 def stream_counter_deltas(spark: SparkSession, samples_path: str, root: str, trigger=None,
                           max_files_per_trigger: int | None = None, schema: StructType = WAIT_SAMPLES) -> DataFrame:
     """Continuous counter-delta capture.  Returns the significant deltas produced so far.
@@ -105,6 +113,8 @@ def stream_counter_deltas(spark: SparkSession, samples_path: str, root: str, tri
     dated_schema = with_field(schema, "collect_date", "date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # One open file per date; without this setting each task would first sort all its rows by date.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_DATES)
         (batch.withColumn("collect_date", F.to_date("collect_time"))
          .write.mode("overwrite").partitionBy("collect_date").parquet(f"{store}/batch={batch_id}"))
         rows = spark.read.schema(dated_schema).parquet(f"{store}/batch={batch_id}")
@@ -131,19 +141,21 @@ def stream_counter_deltas(spark: SparkSession, samples_path: str, root: str, tri
                                .unionByName(touched.where(F.col("next_time").isNotNull())
                                             .select("server_name", F.col("next_time").alias("collect_time")))
                                .distinct())
+        # Each affected tick with the one before it.  Both keep only the neighbour to compare with, so
+        # that no other tick is recomputed.
         affected_pairs = paired.join(affected, tick_cols, "left_semi")
-        needed = (affected_pairs.select(*tick_cols)
-                  .unionByName(affected_pairs.where(F.col("prev_time").isNotNull())
-                               .select("server_name", F.col("prev_time").alias("collect_time")))
-                  .distinct())
-        needed = cut_lineage(needed.join(paired, tick_cols, "inner"))
-        window_rows = (spark.read.schema(dated_schema).parquet(store)
-                       .where(F.col("collect_date").isin(_dates(needed))).drop("collect_date")
-                       .join(needed.select(*tick_cols), tick_cols, "left_semi"))
+        none = F.lit(None).cast("timestamp")
+        needed = cut_lineage(
+            affected_pairs.select(*tick_cols, "prev_time", none.alias("next_time"))
+            .unionByName(affected_pairs.where(F.col("prev_time").isNotNull())
+                         .select("server_name", F.col("prev_time").alias("collect_time"), none.alias("prev_time"),
+                                 F.col("collect_time").alias("next_time")))
+            .groupBy(*tick_cols).agg(F.max("prev_time").alias("prev_time"), F.max("next_time").alias("next_time")))
+        stored = spark.read.schema(dated_schema).parquet(store)
+        window_rows = rows_of_ticks(stored.where(F.col("collect_date").isin(_dates(needed))).drop("collect_date"), needed)
         if "file_no" in schema.fieldNames():
             window_rows = newest_rows(window_rows)
         deltas = counters.significant_waits(counters.counter_deltas(window_rows, ticks=needed))
-        deltas = deltas.join(affected, tick_cols, "left_semi")
         gen = F.lit(batch_id).cast("long")
         deltas.withColumn("gen", gen).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         affected.select(*tick_cols, gen.alias("gen")).write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
@@ -158,7 +170,7 @@ def read_stream_deltas(spark: SparkSession, root: str) -> DataFrame:
     ticks = read_or_empty(spark, f"{root}/ticks", TICK_GENERATIONS)
     rows = read_or_empty(spark, f"{root}/deltas", with_field(WAIT_DELTAS, "gen", "long"))
     newest = ticks.groupBy("server_name", "collect_time").agg(F.max("gen").alias("gen"))
-    return (rows.join(newest, ["server_name", "collect_time", "gen"], "inner")
+    return (rows.join(newest.hint("shuffle_hash"), ["server_name", "collect_time", "gen"], "inner")
             .select(*WAIT_DELTAS.fieldNames()))
 
 

@@ -133,6 +133,15 @@ def test_late_split_and_corrected_ticks(spark, data_root):
     assert results == [expected, expected]
 
 
+def test_only_ticks_are_held_to_find_their_samples(spark):
+    samples = spark.range(8).selectExpr("'s' server_name", "timestamp_seconds(id div 2) collect_time", "id")
+    ticks = samples.where("id in (2, 7)").select("server_name", "collect_time")
+    found = jobs.rows_of_ticks(samples, ticks)
+    assert sorted(r["id"] for r in found.collect()) == [2, 3, 6, 7]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_newest_complete_row_counts(spark):
     rows = [(1, "s", "W", 10, 1), (3, "s", "W", None, 9), (2, "s", "W", 30, 2), (1, "s", "V", 5, 5)]
     frame = spark.createDataFrame(rows, "file_no long, server_name string, wait_type string, wait_time_ms long, waiting_tasks_count long")
