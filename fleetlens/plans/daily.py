@@ -20,7 +20,7 @@ from fleetlens.schemas import ACKS, CONFIG_HISTORY, FLEET_WAITS, META_CONFIG, WA
 from fleetlens.session import cut_lineage, run_dir
 from fleetlens.sinks.run_store import RunStore
 from fleetlens.sinks.settings import commit_export_cursor
-from fleetlens.sinks.tables import write_bulk_files
+from fleetlens.sinks.tables import stored_by_day, write_bulk_files
 from fleetlens.sources.samples import quarantine_samples
 
 COLLECTOR_LOG = ("run_time timestamp, server_name string, appended long, expired long, stored long, "
@@ -43,9 +43,16 @@ def _each_day(store: RunStore, first: dt.datetime, last: dt.datetime, run: Calla
 
 
 def _since_last_run(rows: DataFrame, time: str, store: RunStore, now: dt.datetime) -> DataFrame:
-    """Rows with a time before ``now`` that no earlier run has seen."""
+    """Rows with a time before ``now`` that no earlier run has seen.  Of rows stored by ``day``, other days are not opened."""
+    by_day = "day" in rows.columns
     rows = rows.where(F.col(time) < F.lit(now))
-    return rows.where(F.col(time) >= F.lit(store.last_run)) if store.last_run else rows
+    if by_day:
+        rows = rows.where(F.col("day") <= F.lit(now.date()))
+    if store.last_run:
+        rows = rows.where(F.col(time) >= F.lit(store.last_run))
+        if by_day:
+            rows = rows.where(F.col("day") >= F.lit(store.last_run.date()))
+    return rows.drop("day")
 
 
 # Wait collector -------------------------------------------------------------------
@@ -156,14 +163,15 @@ def control_once(store: RunStore, polls: DataFrame, stored: DataFrame, now: dt.d
     """One run: capture versions from new polls, report what is pending and mark it as alerted.
 
     ``stored`` is the version history before the first run.  There is one message for each run that
-    reports something.
+    reports something.  Polls may have been checked before (see ``configs.checked_polls``).
     """
     fresh = _since_last_run(polls, "observed_at", store, now)
     latest = store.latest("objects", configs.LATEST)
     if latest is None:
         latest = cut_lineage(configs.latest_stored(stored))
     store.start(now)
-    fresh = cut_lineage(configs.checked_polls(fresh))   # each payload is checked once
+    if "problem" not in fresh.columns:
+        fresh = cut_lineage(configs.checked_polls(fresh))   # each payload is checked once
     store.write("rejected", configs.rejected_config_polls(fresh))
     new = cut_lineage(configs.new_versions(fresh, latest))
     store.write("objects", configs.advance_latest(latest, new))
@@ -181,8 +189,14 @@ def control_once(store: RunStore, polls: DataFrame, stored: DataFrame, now: dt.d
 def run_change_control(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                        first: dt.datetime = dt.datetime(2026, 3, 16, tzinfo=UTC),
                        last: dt.datetime = AS_OF) -> DataFrame:
-    """Configuration capture and change report at each midnight: the rows of every report with its run."""
+    """Configuration capture and change report at each midnight: the rows of every report with its run.
+
+    The polls of all runs that are due are read and checked once, and stored by day while the runs last.
+    """
     polls, stored = tables(spark, data_dir, "config_polls", "config_history")
     store = RunStore(spark, state_dir or run_dir(spark, "run_change_control"))
-    _each_day(store, first, last, lambda now: control_once(store, polls, stored, now))
+    if store.last_run is None or store.last_run < last:
+        due = configs.checked_polls(_since_last_run(polls, "observed_at", store, last))
+        with stored_by_day(due, "observed_at") as checked:
+            _each_day(store, first, last, lambda now: control_once(store, checked, stored, now))
     return store.read("reports", REPORTS)

@@ -17,7 +17,8 @@ visible files and the table stays as it was.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from fleetlens.schemas import WAIT_DELTAS
-from fleetlens.session import cut_lineage
+from fleetlens.session import cut_lineage, run_dir
 
+OPEN_DAYS = 64
 DELTA_KEY = ["server_name", "collect_time", "wait_type"]
 
 
@@ -104,6 +106,26 @@ def write_bulk_files(rows: DataFrame, path: str, lines: Callable[[DataFrame], Da
      .partitionBy("batch_no").text(path))
 
 
+@contextmanager
+def stored_by_day(rows: DataFrame, time: str) -> Iterator[DataFrame]:
+    """The rows with the UTC ``day`` of ``time``, stored in a folder per day while the context lasts.
+
+    A task writes up to ``OPEN_DAYS`` days side by side; else it would first sort all its rows by day.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    dated, path, before = rows.withColumn("day", F.to_date(time)), run_dir(spark, "by_day"), spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, OPEN_DAYS)
+        try:
+            dated.write.partitionBy("day").parquet(path)
+        finally:
+            spark.conf.set(setting, before)
+        yield spark.read.schema(dated.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write a whole small table as a new snapshot folder and read it back."""
     df.write.parquet(path)

@@ -158,6 +158,27 @@ def test_every_change_is_reported_once(spark, small_dir, monkeypatch):
     assert store.read("outbox", "subject string, body string").count() == len({r["run_time"] for r in got})
 
 
+def test_polls_of_all_due_runs_are_read_and_checked_once(spark, small_dir, monkeypatch):
+    """Each run gets the polls since the run before, from a table of its days; one table serves all runs."""
+    seen, once = [], daily.control_once
+
+    def noting(store, polls, stored, now):
+        rows = daily._since_last_run(polls, "observed_at", store, now)
+        seen.append((set(polls.inputFiles()), {r["poll_id"] for r in rows.collect()}, "problem" in rows.columns, "day" in rows.columns))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(day" in plan
+        once(store, polls, stored, now)
+
+    monkeypatch.setattr(daily, "control_once", noting)
+    daily.run_change_control(spark, small_dir, None, day(4, 9), day(4, 11))
+    files, polls, checked, dated = zip(*seen)
+    raw = read_table(spark, small_dir, "config_polls")
+    expected = [r["poll_id"] for r in raw.where(F.col("observed_at") < F.lit(day(4, 11))).collect()]
+    assert sorted(p for ids in polls for p in ids) == sorted(expected) and len(seen) == 3
+    assert all(checked) and not any(dated)
+    assert files[0] == files[1] == files[2] and not files[0] & set(raw.inputFiles())
+
+
 def test_second_call_adds_nothing(spark, small_dir):
     for job, first in ((daily.run_wait_collector, day(4, 10)), (daily.run_fleet_export, day(4, 11)),
                        (daily.run_change_control, day(4, 11))):
